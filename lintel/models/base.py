@@ -8,7 +8,6 @@ from typing import Protocol
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from lintel.functions.missing import finite
 from lintel.functions.sql import col, named
@@ -20,8 +19,6 @@ FEATURES = "_features"
 LABEL = "_label"
 ROWS_PER_TASK = (15_000, 250_000)
 
-_BINARY = {"ml_attr": {"type": "nominal", "num_vals": 2}}
-
 
 @dataclass(frozen=True)
 class Examples:
@@ -54,9 +51,9 @@ class Examples:
         return replace(self, concurrent_fits=self.concurrent_fits * fits)
 
     def vectors(self) -> DataFrame:
-        """The rows of a 0/1 target as MLlib takes them."""
+        """The rows as MLlib takes them."""
         rows = self.rows.coalesce(task_count(self.rows, self.n_rows, self.concurrent_fits))
-        return rows.select(array_to_vector(FEATURES).alias(FEATURES), F.col(LABEL).alias(LABEL, metadata=_BINARY))
+        return rows.select(array_to_vector(FEATURES).alias(FEATURES), LABEL)
 
 
 class Model(Protocol):

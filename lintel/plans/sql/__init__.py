@@ -2,6 +2,8 @@
 
 ``<job>.sql`` reads views named after the tables. Steps that several statements share lie in
 ``shared/``, and ``{{step}}`` stands for such a step or for another job, as a subquery.
+
+They test for NaN with ``isfinite``, because DuckDB 2.0 can miss it with ``isnan`` on Parquet columns.
 """
 
 from __future__ import annotations

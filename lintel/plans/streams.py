@@ -28,7 +28,7 @@ from lintel.sources.scratch import materialize
 from lintel.sources.store import Store
 from lintel.sources.tables import read_table, small_frame, table_path, union_all
 from lintel.streaming.feeds import first_arrivals, read_feed
-from lintel.streaming.sinks import append_rows, catch_up, keep_report, route_rows, state_on_disk
+from lintel.streaming.sinks import DISK_STATE, append_rows, catch_up, keep_report, route_rows
 from lintel.streaming.upsert import UpsertTable
 
 
@@ -47,8 +47,7 @@ def stream_clean_listings(spark: SparkSession, data_dir: str, output_dir: str |
     repairs = {name: fills.pop(name) for name in NUMBERS_AS_TEXT}
     records = cleaning.fill_gaps(listings.drop(*DELIVERY), fills)
     cleaned = cleaning.coerce_numeric(first_arrivals(records, records.columns), NUMBERS_AS_TEXT, repairs, as_int=True)
-    with state_on_disk(spark):
-        return append_rows(cleaned, store, "cleaned_listings")
+    return append_rows(cleaned, store, "cleaned_listings", DISK_STATE)
 
 
 def stream_merge_listings(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -125,8 +124,7 @@ def stream_validate_replies(spark: SparkSession, data_dir: str, output_dir: str
         "valid_replies": lambda batch: batch.where("status = 'pass'").drop("reply_text"),
         "faulty_replies": lambda batch: batch.where("status != 'pass'").drop(*REPLY_FIELDS),
     }
-    with state_on_disk(spark):
-        route_rows(checked, store, "checked_replies", routes)
+    route_rows(checked, store, "checked_replies", routes, DISK_STATE)
     replies = union_all(store.read_appended(name).select("replied_at", "status") for name in routes)
     counts = replies.groupBy(utc_day("replied_at").alias("replied_day"), "status").agg(*named(n_replies="count(*)"))
     return counts.select("*", *named(day_pct=percent("n_replies", "sum(n_replies) OVER (PARTITION BY replied_day)")))

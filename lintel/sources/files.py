@@ -15,6 +15,11 @@ class Files:
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._system = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
 
+    @property
+    def scheme(self) -> str:
+        """The kind of file system, such as 'file', 'hdfs' or 's3a'."""
+        return self._system.getUri().getScheme()
+
     def folders_with(self, parent: str, file_name: str, prefix: str = "") -> list[str]:
         """The names of the folders in ``parent`` that start with ``prefix`` and hold ``file_name``."""
         escaped = re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", parent)

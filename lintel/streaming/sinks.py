@@ -14,32 +14,48 @@ from pyspark.sql.streaming import DataStreamWriter
 from lintel.concurrency import map_jobs
 from lintel.sources.store import Store
 
+_STREAMING = "spark.sql.streaming"
+_CLASSES = "org.apache.spark.sql.execution.streaming"
+
 # Deduplication state grows with the data, so it belongs on disk rather than on the executors' heaps.
 DISK_STATE = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    f"{_STREAMING}.stateStore.providerClass": f"{_CLASSES}.state.RocksDBStateStoreProvider",
+    f"{_STREAMING}.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+# A mounted file system renames atomically and Hadoop checksums its files already. Spark's defaults
+# would start several shell commands for each progress file there.
+_MOUNTED_PROGRESS = {
+    f"{_STREAMING}.checkpointFileManagerClass": f"{_CLASSES}.checkpointing.FileSystemBasedCheckpointFileManager",
+    f"{_STREAMING}.checkpoint.fileChecksum.enabled": "false",
 }
 
 
-def catch_up(writer: DataStreamWriter, store: Store, name: str) -> None:
-    """Process everything that the source holds now, then return."""
-    query = writer.option("checkpointLocation", store.path(f"_progress/{name}")).trigger(availableNow=True).start()
+def catch_up(writer: DataStreamWriter, store: Store, name: str, settings: Mapping[str, str] | None = None) -> None:
+    """Process everything that the source holds now, then return. ``settings`` apply to this stream only."""
+    defaults = {**(_MOUNTED_PROGRESS if store.files.scheme == "file" else {}), **(settings or {})}
+    with _session_defaults(store.spark, defaults):
+        query = writer.option("checkpointLocation", store.path(f"_progress/{name}")).trigger(availableNow=True).start()
     try:
         query.awaitTermination()
     finally:
         query.stop()
 
 
-def append_rows(stream: DataFrame, store: Store, name: str) -> DataFrame:
+def append_rows(stream: DataFrame, store: Store, name: str, settings: Mapping[str, str] | None = None) -> DataFrame:
     """Append the stream to a Parquet table, each row exactly once, and return that table."""
     path = store.path(name)
-    catch_up(stream.writeStream.format("parquet").option("path", path), store, name)
+    catch_up(stream.writeStream.format("parquet").option("path", path), store, name, settings)
     return store.spark.read.schema(stream.schema).parquet(path)
 
 
-def route_rows(stream: DataFrame, store: Store, name: str, routes: Mapping[str, Callable[[DataFrame], DataFrame]]) -> None:
+def route_rows(
+    stream: DataFrame,
+    store: Store,
+    name: str,
+    routes: Mapping[str, Callable[[DataFrame], DataFrame]],
+    settings: Mapping[str, str] | None = None,
+) -> None:
     """Append each batch to several tables, read with ``Store.read_appended``. A replayed batch is not added twice."""
 
     def deliver(batch: DataFrame, batch_id: int) -> None:
@@ -51,7 +67,7 @@ def route_rows(stream: DataFrame, store: Store, name: str, routes: Mapping[str,
         finally:
             batch.unpersist()
 
-    catch_up(stream.writeStream.foreachBatch(deliver), store, name)
+    catch_up(stream.writeStream.foreachBatch(deliver), store, name, settings)
 
 
 def keep_report(aggregate: DataFrame, store: Store, name: str) -> DataFrame:
@@ -62,11 +78,11 @@ def keep_report(aggregate: DataFrame, store: Store, name: str) -> DataFrame:
 
 
 @contextmanager
-def state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Have the streams started in this block keep their state in RocksDB, unless the session has chosen."""
-    unset = [key for key in DISK_STATE if spark.conf.get(key, None) is None]
+def _session_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
+    """Lend the session those settings that it does not have. A stream copies them when it starts."""
+    unset = [key for key in defaults if spark.conf.get(key, None) is None]
     for key in unset:
-        spark.conf.set(key, DISK_STATE[key])
+        spark.conf.set(key, defaults[key])
     try:
         yield
     finally:
