@@ -49,7 +49,8 @@ class Encoder:
     """Median filling, category indicators and scaling as one projection of learned constants.
 
     Applying it needs no join and no statistics of the new rows, so it works on streams, and a row's
-    features never depend on other rows. Nulls and unseen levels switch no indicator on.
+    features never depend on other rows. Nulls and unseen levels switch no indicator on. The numeric
+    features come first, then the indicators column by column.
     """
 
     features: tuple[Feature, ...]
@@ -119,14 +120,15 @@ class Encoder:
 
     def encode(self, df: DataFrame, name: str = "features") -> DataFrame:
         """Add the features as an ``array<double>`` column."""
-        values = {feature: feature.scaled_sql for feature in self.numbers}
+        parts = [f"array({', '.join(feature.scaled_sql for feature in self.numbers)})"]
         active = []
         for i, (column, features) in enumerate(self.indicators.items()):
+            off, on = ([feature.scale(value) for feature in features] for value in (0, 1))
             active.append(f"{self.active_indicator(column)} AS _active{i}")
-            for place, each in enumerate(features, start=1):
-                values[each] = f"IF(_active{i} = {place}, {literal(each.scale(1))}, {literal(each.scale(0))})"
-        vector = f"array({', '.join(values[feature] for feature in self.features)}) AS {quote(name)}"
-        return df.selectExpr("*", *active).selectExpr(*map(quote, df.columns), vector)
+            parts.append(f"transform({literal(off)}, (off, at) -> IF(at + 1 = _active{i}, {pick(on, 'at')}, off))")
+        # Generating the positions keeps them from being looked up anew for every indicator.
+        located = df.selectExpr("*", f"inline(array(struct({', '.join(active)})))") if active else df
+        return located.selectExpr(*map(quote, df.columns), f"concat({', '.join(parts)}) AS {quote(name)}")
 
     def standardize(self, df: DataFrame) -> DataFrame:
         """Fill and scale the numeric columns in place."""

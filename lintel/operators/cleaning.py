@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from lintel.functions.missing import SPARSE_PCT, gap_policy, is_missing, without_nan
 from lintel.functions.numbers import parse_decimal
 from lintel.functions.sql import col, literal, named, percent, pick, quote
-from lintel.operators.columns import columns_of_kind, nan_to_null, replace_columns
+from lintel.operators.columns import columns_of_kind, nan_to_null, with_columns
 from lintel.operators.ordering import rank_report, with_row_position
 from lintel.operators.quantiles import OrderStatistics
 from lintel.sources.scratch import materialize
@@ -70,13 +70,13 @@ def fill_gaps(df: DataFrame, fills: Mapping[str, float | None]) -> DataFrame:
     """Replace the missing values of numeric columns; a filled column becomes double."""
     fields = {field.name: field for field in df.schema}
     filled = {name: f"coalesce(double({without_nan(fields[name])}), {literal(fill)})" for name, fill in fills.items()}
-    return replace_columns(df, filled)
+    return with_columns(df, filled)
 
 
 def impute_median(df: DataFrame, columns: Sequence[str] | None = None, threshold: float = SPARSE_PCT) -> DataFrame:
     """Fill numeric columns with their exact medians, unless over ``threshold`` percent is missing."""
-    statistics = OrderStatistics.of(df, columns_of_kind(df, "numeric") if columns is None else columns)
-    return fill_gaps(nan_to_null(df), _median_fills(statistics, threshold))
+    fills, _ = _median_fills(df, columns_of_kind(df, "numeric") if columns is None else columns, threshold)
+    return fill_gaps(nan_to_null(df), fills)
 
 
 def drop_duplicates(df: DataFrame) -> DataFrame:
@@ -110,12 +110,12 @@ def duplicate_report(df: DataFrame) -> DataFrame:
 
 def parse_numbers(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Read text columns as doubles; whatever is not a decimal number becomes null."""
-    return replace_columns(df, {name: parse_decimal(f"string({quote(name)})", LARGEST_COERCED) for name in columns})
+    return with_columns(df, {name: parse_decimal(f"string({quote(name)})", LARGEST_COERCED) for name in columns})
 
 
 def truncate(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Make numeric columns whole, cutting toward zero."""
-    return replace_columns(df, {name: f"bigint({quote(name)})" for name in columns})
+    return with_columns(df, {name: f"bigint({quote(name)})" for name in columns})
 
 
 def coerce_numeric(
@@ -158,17 +158,16 @@ def clean_table(df: DataFrame, coerce: Sequence[str] = (), threshold: float = SP
     The order matters: the first medians count repeated rows and the last ones do not. Empty text
     becomes null. The rows are stored after the one shuffle, so they are cheap to read repeatedly.
     """
-    raw = OrderStatistics.of(df, columns_of_kind(df, "numeric"))
-    fills = _median_fills(raw, threshold)
+    fills, rows_before = _median_fills(df, columns_of_kind(df, "numeric"), threshold)
     blanks = {name: f"nullif({quote(name)}, '')" for name in columns_of_kind(df, "categorical", exclude=coerce)}
-    distinct = materialize(parse_numbers(replace_columns(drop_duplicates(fill_gaps(df, fills)), blanks), coerce))
-    repairs = OrderStatistics.of(distinct, coerce).medians() if coerce else {}
-    return CleanedTable(truncate(fill_gaps(distinct, repairs), coerce), fills | repairs, raw.n_rows)
+    distinct = materialize(parse_numbers(with_columns(drop_duplicates(fill_gaps(df, fills)), blanks), coerce))
+    repairs = OrderStatistics.of(distinct, coerce).medians()
+    return CleanedTable(truncate(fill_gaps(distinct, repairs), coerce), fills | repairs, rows_before)
 
 
-def _median_fills(statistics: OrderStatistics, threshold: float) -> dict[str, float | None]:
-    """The medians of the columns that have gaps, but not too many."""
-    n_rows = statistics.n_rows
-    return statistics.medians(
-        [name for name in statistics.columns if 0 < 100 * (n_rows - statistics.count(name)) <= threshold * n_rows]
-    )
+def _median_fills(df: DataFrame, columns: Sequence[str], threshold: float) -> tuple[dict[str, float | None], int]:
+    """The medians of the columns that have gaps, but not too many, and the table's row count."""
+    schema = df.schema
+    n_rows, *gaps = df.selectExpr("count(*)", *(f"count_if({is_missing(schema[name])})" for name in columns)).first()
+    fillable = [name for name, n in zip(columns, gaps, strict=True) if 0 < 100 * n <= threshold * n_rows]
+    return OrderStatistics.of(df, fillable).medians(), n_rows

@@ -34,14 +34,14 @@ def drop_columns(df: DataFrame, names: Collection[str]) -> DataFrame:
     return df.select(*(col(name) for name in df.columns if name not in names))
 
 
-def replace_columns(df: DataFrame, expressions: Mapping[str, str]) -> DataFrame:
-    """The table with the named columns replaced, in place, by SQL expressions."""
+def with_columns(df: DataFrame, expressions: Mapping[str, str]) -> DataFrame:
+    """The table with columns added, or replaced in place, from SQL expressions."""
     return df.withColumns({name: F.expr(text) for name, text in expressions.items()}) if expressions else df
 
 
 def nan_to_null(df: DataFrame) -> DataFrame:
     """The table with null as its only missing value."""
-    return replace_columns(df, {field.name: without_nan(field) for field in df.schema if is_floating(field)})
+    return with_columns(df, {field.name: without_nan(field) for field in df.schema if is_floating(field)})
 
 
 def stack_numbers(df: DataFrame, columns: Sequence[str], *keep: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql.types import BinaryType, StringType
 
 from lintel.functions.sql import col, named, quote
 
-BROADCAST_BYTES = 32 * 2**20
+BROADCAST_BYTES = 64 * 2**20
 BYTES_PER_FIELD = 16
 ROWS_PER_SALT = 100_000
 MAX_SALTED_KEYS = 10_000

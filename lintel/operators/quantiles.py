@@ -7,8 +7,9 @@ relatives never interpolate: they put the median of 1, 2, 3, 10 at 2 instead of
 from __future__ import annotations
 
 import math
+from collections import Counter
 from collections.abc import Collection, Mapping, Sequence
-from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
@@ -16,50 +17,56 @@ from pyspark.sql import functions as F
 
 from lintel.functions.missing import finite
 from lintel.functions.sql import col, literal, named, pick, quote
-from lintel.operators.columns import replace_columns
+from lintel.operators.columns import with_columns
 from lintel.operators.ordering import running_totals
 from lintel.sources.tables import small_frame
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 BINS_PER_PASS = 2048
 
-_WIDEST_SPAN = {int: 2**63 - 1, float: 1e308}
+# The bins of the first scan: for 64-bit integers 1024 even ones, for doubles ones that widen by 1%.
+_LEADING_BITS = "shiftright(value, 54)"
+_SIGN_AND_MAGNITUDE = "IF(value = 0, 0L, IF(value < 0, -1L, 1L) * floor(100 * ln(abs(value)) + 80000))"
+_NULL_BIN = -(2**40)
 
 
-@dataclass(frozen=True)
-class _Span:
-    """The ``count`` sorted values of a column from position ``first`` on, running ``low`` to ``high``."""
+class _Span(NamedTuple):
+    """The ``size`` sorted values of a column from position ``first`` on, running ``low`` to ``high``."""
 
     column: str
     first: int
-    count: int
+    size: int
     low: float
     high: float
 
     def holds(self, position: int) -> bool:
-        return self.first <= position < self.first + self.count
+        return self.first <= position < self.first + self.size
 
     def known_value(self, position: int) -> float | None:
         if position == self.first or self.low == self.high:
             return self.low
-        return self.high if position == self.first + self.count - 1 else None
+        return self.high if position == self.first + self.size - 1 else None
 
 
 class OrderStatistics:
     """The values at given positions of sorted columns, found without sorting or shuffling rows.
 
-    Each scan counts the values around a wanted position in equal bins and keeps the bin that holds
-    it, which narrows the search about two-thousandfold. All columns share the scans, and only the
-    bin counts are collected.
+    The first scan counts each column in bins that need no knowledge of its range. Every further scan
+    subdivides just the bins that hold a wanted position, which narrows the search about
+    two-thousandfold. All columns share the scans, and only bin counts are collected.
     """
 
     def __init__(self, values: DataFrame):
         """``values`` has only finite double columns, or only bigint columns; nulls are skipped."""
         self._values = values
         self.columns = values.columns
-        ranges = (f"struct(count({name}), min({name}), max({name}))" for name in map(quote, values.columns))
-        self.n_rows, *found = values.selectExpr("count(*)", *ranges).first()
-        self._whole = {name: _Span(name, 0, *span) for name, span in zip(values.columns, found, strict=True)}
+        whole_numbers = all(data_type == "bigint" for _, data_type in values.dtypes)
+        coarse = _LEADING_BITS if whole_numbers else _SIGN_AND_MAGNITUDE
+        cells = [(name, 0, quote(name)) for name in self.columns]
+        self._spans, self.n_rows = self._count_bins(cells, coarse) if cells else ([], None)
+        self._counts = Counter()
+        for span in self._spans:
+            self._counts[span.column] += span.size
 
     @classmethod
     def of(cls, df: DataFrame, columns: Sequence[str]) -> OrderStatistics:
@@ -68,12 +75,12 @@ class OrderStatistics:
 
     def count(self, column: str) -> int:
         """How many values the column has."""
-        return self._whole[column].count
+        return self._counts[column]
 
     def values_at(self, positions: Mapping[str, Collection[int]]) -> dict[str, dict[int, float]]:
         """Per column, the value at each of the zero-based positions of its sorted values."""
         found: dict[str, dict[int, float]] = {column: {} for column in positions}
-        spans = [self._whole[column] for column in positions]
+        spans = [span for span in self._spans if span.column in positions]
         while spans:
             unsettled = []
             for span in spans:
@@ -107,29 +114,31 @@ class OrderStatistics:
         return {name: median for name, (median,) in self.quantiles([0.5], columns).items()}
 
     def _subdivide(self, spans: Sequence[_Span]) -> list[_Span]:
-        """Cut all spans into bins in one scan. A span's two ends always land in different bins."""
-        inside = ", ".join(
-            f"IF({quote(s.column)} >= {literal(s.low)} AND {quote(s.column)} <= {literal(s.high)}, {quote(s.column)}, NULL)"
-            for s in spans
-        )
-        value, lows, widths = "value", [s.low for s in spans], [s.high - s.low for s in spans]
-        if any(width > _WIDEST_SPAN[type(width)] for width in widths):
-            value, lows, widths = "value / 2", [s.low / 2 for s in spans], [s.high / 2 - s.low / 2 for s in spans]
-        bin_no = f"floor(try_divide({value} - {pick(lows, 'span')}, {pick(widths, 'span')}) * {BINS_PER_PASS})"
+        """Cut all spans into even bins. A span's two ends always land in different ones."""
+        cells = []
+        for span in spans:
+            value = quote(span.column)
+            inside = f"{value} >= {literal(span.low)} AND {value} <= {literal(span.high)}"
+            cells.append((span.column, span.first, f"IF({inside}, {value}, NULL)"))
+        low, width = pick([s.low for s in spans], "cell"), pick([s.high - s.low for s in spans], "cell")
+        parts, _ = self._count_bins(cells, f"floor((value - {low}) / {width} * {BINS_PER_PASS})")
+        return parts
+
+    def _count_bins(self, cells: Sequence[tuple[str, int, str]], bin_no: str) -> tuple[list[_Span], int]:
+        """In one scan, bin each ``(column, first position, values)``. Returns the bins and the row count."""
         bins = (
-            self._values.selectExpr(f"posexplode(array({inside})) AS (span, value)")
-            .where("value IS NOT NULL")
-            .groupBy("span", F.expr(bin_no))
-            .agg(*named(low="min(value)", high="max(value)", n="count(*)"))
-            .select("span", "low", "high", "n")
+            self._values.selectExpr(f"posexplode(array({', '.join(values for *_, values in cells)})) AS (cell, value)")
+            .groupBy("cell", F.expr(f"coalesce({bin_no}, {_NULL_BIN})"))
+            .agg(*named(low="min(value)", high="max(value)", size="count(*)"))
+            .select("cell", "low", "high", "size")
             .collect()
         )
-        next_position = [span.first for span in spans]
-        parts = []
-        for index, low, high, count in sorted(bins):
-            parts.append(_Span(spans[index].column, next_position[index], count, low, high))
-            next_position[index] += count
-        return parts
+        next_position = [first for _, first, _ in cells]
+        spans = []
+        for cell, low, high, size in sorted(row for row in bins if row[1] is not None):
+            spans.append(_Span(cells[cell][0], next_position[cell], size, low, high))
+            next_position[cell] += size
+        return spans, sum(size for cell, _, _, size in bins if cell == 0)
 
 
 def quantiles(df: DataFrame, columns: Sequence[str], percents: Sequence[float]) -> DataFrame:
@@ -206,6 +215,6 @@ def with_quantile_bins(df: DataFrame, bin_of: Mapping[str, str], bins: int, cut_
             if cut > splits[-1]:
                 splits += [cut + 0.0, math.nextafter(cut, math.inf)]
         all_splits.append([*splits, math.inf])
-    unsigned_zeros = replace_columns(df, {name: f"{quote(name)} + 0D" for name in bin_of})
+    unsigned_zeros = with_columns(df, {name: f"{quote(name)} + 0D" for name in bin_of})
     binner = Bucketizer(splitsArray=all_splits, inputCols=list(bin_of), outputCols=list(bin_of.values()))
     return binner.transform(unsigned_zeros)
