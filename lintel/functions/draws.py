@@ -10,13 +10,12 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
-from itertools import accumulate
 from typing import Any
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from lintel.functions.sql import col
+from lintel.functions.sql import col, literal
 
 SEED = 42
 
@@ -72,23 +71,14 @@ def integers(low: int, high: int) -> Distribution:
     return lambda draws: F.floor(draws.uniform() * (high - low + 1)) + low
 
 
-def weighted_choice(weights: Mapping[Any, float]) -> Distribution:
-    """The keys of ``weights``, each as likely as its share of the total weight."""
-    values = list(weights)
-    *limits, total = accumulate(weights.values())
-
-    def draw(draws: Draws) -> Column:
-        point = draws.uniform() * total
-        index = sum(((point >= limit).cast("int") for limit in limits), F.lit(0))
-        chosen = F.lit(values)[index]
-        return chosen.cast("bigint") if all(type(value) is int for value in values) else chosen
-
-    return draw
-
-
 def choice(values: Sequence[Any]) -> Distribution:
     """The given values, all equally likely."""
-    return weighted_choice(dict.fromkeys(values, 1))
+    return lambda draws: F.expr(literal(values))[integers(0, len(values) - 1)(draws)]
+
+
+def weighted_choice(weights: Mapping[Any, int]) -> Distribution:
+    """The keys of ``weights``, as likely as their small whole-number weights, such as percentages."""
+    return choice([value for value, weight in weights.items() for _ in range(weight)])
 
 
 def zero_inflated(share: float, rest: Distribution) -> Distribution:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 
 from lintel.concurrency import run_jobs
 from lintel.functions.missing import finite
-from lintel.functions.sql import literal, quote
+from lintel.functions.sql import literal, pick, quote
 from lintel.operators.columns import columns_of_kind
 from lintel.operators.encoding import learn_indicators
 from lintel.operators.profiling import moments

@@ -142,7 +142,9 @@ def feature_ablation(task: Task, forest: Forest, drop: int = 5) -> DataFrame:
     return summary.selectExpr("*", "auc_full - auc_reduced AS auc_difference")
 
 
-def learning_curve(task: Task, learner: Learner, percents: Sequence[int] = CURVE_PERCENTS, seed: int = SEED) -> DataFrame:
+def learning_curve(
+    task: Task, learner: Learner, percents: Sequence[int] = CURVE_PERCENTS, seed: int = SEED
+) -> DataFrame:
     """Refit on growing, nested random shares of the training rows; the ROC area on them and on the test rows."""
     spark = task.rows.sparkSession
     lottery = Lottery(task.train, task.key, ["curve"], seed)

@@ -19,11 +19,16 @@ def fits_broadcast(n_rows: int, n_columns: int, text_bytes: int = 0) -> bool:
     return n_rows * n_columns * BYTES_PER_FIELD + text_bytes <= BROADCAST_BYTES
 
 
-def lookup_join(rows: DataFrame, table: DataFrame, on: str, how: str = "inner") -> DataFrame:
-    """Join ``rows`` to a flat table with one row per key: broadcast if it measures small, else salted."""
+def measures_small(table: DataFrame) -> bool:
+    """Whether a flat table fits a broadcast, by a scan rather than by the planner's estimate."""
     texts = [quote(field.name) for field in table.schema if isinstance(field.dataType, (StringType, BinaryType))]
     n_rows, *sizes = table.selectExpr("count(*)", *(f"coalesce(sum(octet_length({t})), 0)" for t in texts)).first()
-    if fits_broadcast(n_rows, len(table.columns), sum(sizes)):
+    return fits_broadcast(n_rows, len(table.columns), sum(sizes))
+
+
+def lookup_join(rows: DataFrame, table: DataFrame, on: str, how: str = "inner") -> DataFrame:
+    """Join ``rows`` to a flat table with one row per key: broadcast if it measures small, else salted."""
+    if measures_small(table):
         return rows.join(F.broadcast(table), on, how)
     return salted_join(rows, table, on, how)
 
@@ -52,6 +57,8 @@ def salted_join(
         matched = side.join(salts, F.expr(f"{quote(on)} <=> _key"), "left")
         return matched.selectExpr(*map(quote, side.columns), f"{salt} AS _salt")
 
-    dealt = with_salt(rows, f"coalesce(pmod(xxhash64({', '.join(map(quote, rows.columns))}), _salts), 0L)")
+    # The partition spreads identical rows too, and unlike a random salt it is the same on a retry.
+    spread = f"xxhash64(spark_partition_id(), {', '.join(map(quote, rows.columns))})"
+    dealt = with_salt(rows, f"coalesce(pmod({spread}, _salts), 0L)")
     replicated = with_salt(table, "explode(sequence(0L, coalesce(_salts, 1L) - 1))")
     return dealt.join(replicated, [on, "_salt"], how).drop("_salt")

@@ -83,7 +83,9 @@ def running_totals(counts: DataFrame, by: Sequence[str], order_by: Order, column
             f"{name}_total",
             f"coalesce(lead({name}) {within}, {name}_next) AS {name}_next",
         ]
-    return rows.join(blocks.selectExpr(BLOCK, *carried), BLOCK).selectExpr(*map(quote, counts.columns), *added)
+    # The join and the window then share one shuffle.
+    offsets = blocks.selectExpr(BLOCK, *carried).hint("shuffle_hash")
+    return rows.join(offsets, BLOCK).selectExpr(*map(quote, counts.columns), *added)
 
 
 def head_rows(df: DataFrame, order_by: Order, n: int = 5, name: str = "row_pos") -> DataFrame:

@@ -116,7 +116,8 @@ def imputation_comparison(profile: DataFrame, top: int = 2) -> DataFrame:
     Skew drags the mean toward the tail, which is why the strategy is always the median.
     """
     chosen = rank_by_skew(profile.where("skewness IS NOT NULL")).where(F.col("skew_rank") <= top)
-    return chosen.selectExpr("column_name", "skew_rank", "skewness", "mean", "median", "n_missing", "'median' AS strategy")
+    figures = ("skew_rank", "skewness", "mean", "median", "n_missing")
+    return chosen.selectExpr("column_name", *figures, "'median' AS strategy")
 
 
 def group_stats(df: DataFrame, by: str, value: str, **more: str) -> DataFrame:
@@ -150,7 +151,9 @@ def group_extremes(df: DataFrame, by: Sequence[str], value: str) -> DataFrame:
     )
 
 
-def class_balance(df: DataFrame, label: str, classes: Sequence[int] = (0, 1), rare_pct: float = RARE_CLASS_PCT) -> DataFrame:
+def class_balance(
+    df: DataFrame, label: str, classes: Sequence[int] = (0, 1), rare_pct: float = RARE_CLASS_PCT
+) -> DataFrame:
     """Each class's rows and share of the labelled rows, and whether that is below ``rare_pct``."""
     tallies = ", ".join(f"struct({c} AS label, count_if({quote(label)} = {c}) AS n_rows)" for c in classes)
     share = percent("n_rows", "n_labelled")

@@ -199,7 +199,9 @@ def approx_group_quantiles(
     )
 
 
-def with_quantile_bins(df: DataFrame, bin_of: Mapping[str, str], bins: int, cut_on: DataFrame | None = None) -> DataFrame:
+def with_quantile_bins(
+    df: DataFrame, bin_of: Mapping[str, str], bins: int, cut_on: DataFrame | None = None
+) -> DataFrame:
     """Add the ordered bin number of each double column in ``bin_of`` under the name it maps to.
 
     Bins are cut at sketched quantiles of ``cut_on`` (by default ``df``). An odd bin holds a single

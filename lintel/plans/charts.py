@@ -35,8 +35,8 @@ def approx_density_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Draw the densities of price and lot size, which have very many distinct values, to within 1%."""
     columns = [TARGET, "lot_area"]
     homes = checkpoint(unique_homes(spark, data_dir, *columns).drop(KEY))
-    curves = (charts.density_curve(homes, summary, exact=False) for summary in profiling.moments(homes, columns).collect())
-    return union_all(curves)
+    summaries = profiling.moments(homes, columns).collect()
+    return union_all(charts.density_curve(homes, summary, exact=False) for summary in summaries)
 
 
 def scatter_points(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,7 +48,7 @@ def scatter_points(spark: SparkSession, data_dir: str) -> DataFrame:
 def box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give quartiles, whiskers and outlier counts of price per building type: the box chart."""
     boxes = _price_boxes(spark, data_dir).stats().withColumnRenamed("n_values", "n_homes")
-    return boxes.select("bldg_type", "box_rank", "n_homes", "whisker_low", "q1", "median", "q3", "whisker_high", "n_fliers")
+    return boxes.selectExpr("bldg_type", "box_rank", "* EXCEPT (bldg_type, box_rank)")
 
 
 def box_fliers(spark: SparkSession, data_dir: str) -> DataFrame:

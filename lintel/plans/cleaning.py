@@ -9,7 +9,7 @@ from lintel.concurrency import run_jobs
 from lintel.operators import cleaning, encoding, profiling
 from lintel.plans.housing import CATEGORIES, DELIVERY, KEY, ROLES, clean, measures, unique_homes
 from lintel.sources.csv import read_written_csv, write_csv
-from lintel.sources.scratch import materialize
+from lintel.sources.scratch import checkpoint, materialize
 from lintel.sources.store import Store
 from lintel.sources.tables import read_table, union_all
 
@@ -74,10 +74,9 @@ def null_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def coerce_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn each home's condition from text into a whole rating, giving unreadable text the median."""
-    homes = unique_homes(spark, data_dir, "overall_cond")
-    parsed = cleaning.parse_numbers(homes.selectExpr(KEY, "overall_cond AS raw_text", "raw_text AS parsed"), ["parsed"])
-    ratings = materialize(parsed).selectExpr("*", "parsed AS rating")
-    return cleaning.truncate(cleaning.impute_median(ratings, ["rating"], threshold=100), ["rating"])
+    homes = checkpoint(unique_homes(spark, data_dir, "overall_cond"))
+    texts = homes.selectExpr(KEY, *(f"overall_cond AS {name}" for name in ("raw_text", "parsed", "rating")))
+    return cleaning.coerce_numeric(cleaning.parse_numbers(texts, ["parsed"]), ["rating"], fill="median", as_int=True)
 
 
 def category_levels(spark: SparkSession, data_dir: str) -> DataFrame:

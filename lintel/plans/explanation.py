@@ -68,8 +68,7 @@ def complete_prompts(
     The ``endpoint`` defaults to the recorded answers. Stored replies are not asked for again.
     """
     endpoint = endpoint or _recorded_endpoint(spark, data_dir)
-    store = Store(spark, output_dir)
-    return completion.store_replies(_requests(spark, data_dir), "request_id", store, "replies", endpoint).drop("temperature")
+    return _stored_replies(Store(spark, output_dir), data_dir, "replies", endpoint)
 
 
 def complete_prompts_live(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -80,8 +79,7 @@ def complete_prompts_live(spark: SparkSession, data_dir: str, output_dir: str |
     """
     endpoint = HttpEndpoint.from_environment()
     name = "live_replies" if endpoint else "offline_replies"
-    store = Store(spark, output_dir)
-    return completion.store_replies(_requests(spark, data_dir), "request_id", store, name, endpoint).drop("temperature")
+    return _stored_replies(Store(spark, output_dir), data_dir, name, endpoint)
 
 
 def validate_replies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,7 +98,8 @@ def explanation_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gate, complete and validate every prompt at both temperatures, and count how each call ended."""
     endpoint = _recorded_endpoint(spark, data_dir)
     calls = completion.complete_prompts(_requests(spark, data_dir), endpoint, completion.TEMPERATURES)
-    outcomes = completion.check_replies(calls).groupBy("temperature", "source", "status").agg(*named(n_calls="count(*)"))
+    checked = completion.check_replies(calls)
+    outcomes = checked.groupBy("temperature", "source", "status").agg(*named(n_calls="count(*)"))
     return outcomes.select("*", *named(call_pct=percent("n_calls", "sum(n_calls) OVER (PARTITION BY temperature)")))
 
 
@@ -108,5 +107,10 @@ def _requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "explain_requests").select("request_id", "system_prompt", "user_prompt")
 
 
+def _stored_replies(store: Store, data_dir: str, name: str, endpoint: Endpoint | None) -> DataFrame:
+    requests = _requests(store.spark, data_dir)
+    return completion.store_replies(requests, "request_id", store, name, endpoint).drop("temperature")
+
+
 def _recorded_endpoint(spark: SparkSession, data_dir: str) -> RecordedEndpoint:
     return RecordedEndpoint(first_answers(read_table(spark, data_dir, "endpoint_responses")))

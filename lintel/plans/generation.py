@@ -38,7 +38,13 @@ HOME_DISTRIBUTIONS = {
 # The true price: a base, dollars per unit of each column, and 300 off for each year of age in 2023.
 PRICE_RULE = {
     "intercept": 50_000 - 300 * 2023,
-    "weights": {"overall_qual": 18_000, "gr_liv_area": 75, "total_bsmt_sf": 30, "garage_cars": 8_000, "year_built": 300},
+    "weights": {
+        "overall_qual": 18_000,
+        "gr_liv_area": 75,
+        "total_bsmt_sf": 30,
+        "garage_cars": 8_000,
+        "year_built": 300,
+    },
     "noise_sd": 15_000,
     "bounds": (50_000, 800_000),
 }
@@ -52,7 +58,13 @@ GENERATED_GAPS = {
     "lot_area": 0.03,
     "alley": 0.93,
 }
-INJECTED_GAPS = {"overall_qual": 0.05, "gr_liv_area": 0.08, "year_built": 0.03, "full_bath": 0.06, "bedroom_abv_gr": 0.04}
+INJECTED_GAPS = {
+    "overall_qual": 0.05,
+    "gr_liv_area": 0.08,
+    "year_built": 0.03,
+    "full_bath": 0.06,
+    "bedroom_abv_gr": 0.04,
+}
 COPIES = 30
 
 

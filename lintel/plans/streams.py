@@ -7,6 +7,7 @@ Each job catches up with its feed and returns the stored result. Run again with
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lintel.concurrency import run_jobs
 from lintel.explain.completion import check_replies, complete_prompts
@@ -88,7 +89,8 @@ def stream_model_monitor(spark: SparkSession, data_dir: str, output_dir: str | N
     store = Store(spark, output_dir)
     log = _feed(store, data_dir, "score_log").where("outcome IN (0, 1)").withColumn("scored_day", utc_day("scored_at"))
     scores = metrics.stack_models(log, housing.LOGGED_PROBABILITIES, "scored_day", "outcome").where("score IS NOT NULL")
-    return keep_report(metrics.binary_metrics(scores, "outcome", "score", ["model", "scored_day"]), store, "daily_metrics")
+    daily = metrics.binary_metrics(scores, "outcome", "score", ["model", "scored_day"])
+    return keep_report(daily, store, "daily_metrics")
 
 
 def stream_explain_requests(
@@ -103,13 +105,20 @@ def stream_explain_requests(
     """
     store = Store(spark, output_dir)
 
-    def recorded() -> Endpoint:
+    def recorded(batch: DataFrame) -> Endpoint:
+        """Only the answers in the batch's range of ids, so that a batch need not read the whole archive."""
+        low, high = batch.selectExpr("min(request_id)", "max(request_id)").first()
         responses = read_table(spark, data_dir, "endpoint_responses").where("temperature = 0")
-        return RecordedEndpoint(materialize(first_answers(responses)))
+        return RecordedEndpoint(first_answers(responses.where(F.col("request_id").between(low, high))))
 
-    service, requests = run_jobs(spark, lambda: endpoint or recorded(), lambda: _feed(store, data_dir, "explain_requests"))
-    checked = check_replies(complete_prompts(requests, service)).select("request_id", "source", "status", *REPLY_FIELDS)
-    stored = append_rows(checked, store, "request_explanations")
+    def explain(batch: DataFrame) -> DataFrame:
+        checked = check_replies(complete_prompts(batch, endpoint or recorded(batch)))
+        return checked.select("request_id", "source", "status", *REPLY_FIELDS)
+
+    name = "request_explanations"
+    requests = _feed(store, data_dir, "explain_requests").select("request_id", "system_prompt", "user_prompt")
+    catch_up(requests.writeStream.foreachBatch(lambda batch, n: store.append(name, explain(batch), n)), store, name)
+    stored = store.read_appended(name)
     return stored.select("request_id", "source", "status", "prediction_label", "confidence_level")
 
 

@@ -6,8 +6,10 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from lintel.functions.sql import col, named, quote
+from lintel.operators.joins import measures_small
 from lintel.sources.store import Store
 
 COMPACT_AT_SHARE = 0.25
@@ -46,7 +48,12 @@ class UpsertTable:
         stored = self.store.spark.read.parquet(snapshot)
         if not changes:
             return stored
-        return self._newest(self.store.spark.read.schema(stored.schema).parquet(snapshot, *changes.values()))
+        changed = self.store.spark.read.schema(stored.schema).parquet(*changes.values())
+        keys = changed.select(col(self.key))
+        keys = F.broadcast(keys) if measures_small(keys) else keys
+        contested = stored.join(keys, self.key, "left_semi").unionByName(changed)
+        current = stored.join(keys, self.key, "left_anti").unionByName(self._newest(contested))
+        return current.select(*map(col, stored.columns))
 
     @property
     def _snapshots(self) -> str:

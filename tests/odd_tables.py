@@ -149,9 +149,10 @@ def tables():
     ]
     draw.shuffle(responses)
     replies = [(reply_id, moment(), text) for reply_id, text in enumerate(REPLIES)]
+    lines = [(i, ["a b.csv", "c/d=e.csv"][i % 2], i // 2 + 1, text) for i, text in enumerate([HEADER, *CSV_LINES])]
     return {
         "homes": homes + homes[:7] + [homes[11]] * 60,
-        "home_csv_lines": [(i, ["a b.csv", "c/d=e.csv"][i % 2], i // 2, text) for i, text in enumerate([HEADER] + CSV_LINES)],
+        "home_csv_lines": lines,
         "listing_feed": [(i, moment(), *record) for i, record in enumerate(draw.sample(deliveries, len(deliveries)))],
         "score_log": [score(score_id) for score_id in range(300)],
         "explain_requests": [(i, None, moment(), "Mail help@example.com", text) for i, text in enumerate(prompts)],

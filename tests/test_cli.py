@@ -1,4 +1,6 @@
-"""The command line."""
+"""The command line and the documented example."""
+
+from pathlib import Path
 
 import pytest
 
@@ -23,3 +25,10 @@ def test_going_live_needs_a_configured_service(monkeypatch, capsys):
     with pytest.raises(SystemExit):
         cli.main(["stages", "--input", "in", "--output", "out", "--live"])
     assert "LLM_API_KEY" in capsys.readouterr().err
+
+
+def test_the_readme_example_runs(spark, sample_dir, store):
+    readme = (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
+    example = readme.partition("```python")[2].partition("```")[0]
+    exec(example, {"spark": spark, "data_dir": sample_dir, "output_dir": store.root})
+    assert store.read("explained").where("status = 'pass'").count() == 300

@@ -20,7 +20,7 @@ from tests import odd_tables
 from tests.support import expected_frame, physical_plan, run_sql
 
 REQUESTS = "request_id bigint, system_prompt string, user_prompt string"
-IN_BULK = settings(max_examples=8, deadline=None, database=None, derandomize=True, suppress_health_check=list(HealthCheck))
+NEAR_MISSES = st.lists(st.sampled_from(["555", "1234", "٣٣٣", *"7-. \n\xa0_aé²@+("]), max_size=9).map("".join)
 
 
 def verdict(text, keys):
@@ -64,8 +64,8 @@ def test_validation_agrees_with_python_on_every_one_character_slip(frame):
         assert tuple(found) == verdict(text, ["a", "b"]), text
 
 
-@IN_BULK
-@given(st.lists(st.lists(st.sampled_from(["555", "1234", "٣٣٣", *"7-. \n\xa0_aé²@+("]), max_size=9).map("".join), min_size=150))
+@settings(max_examples=8, deadline=None, database=None, derandomize=True, suppress_health_check=list(HealthCheck))
+@given(st.lists(NEAR_MISSES, min_size=150))
 def test_the_gate_agrees_with_python_word_boundaries(frame, texts):
     for row in prompts.pii_gate(frame("t string", [(text,) for text in texts]), "t").collect():
         assert row.has_phone == bool(re.search(r"(?<!\w)(\d{10}|(\d{3}[\s.-]){2}\d{4})(?!\w)", row.t)), row.t
@@ -79,7 +79,8 @@ def test_prompts_carry_the_raw_features_and_the_prediction(spark, request, table
     homes = homes.astype(object).where(homes.notna(), None)
     log = run_sql(data_dir, "SELECT * FROM score_log").df().set_index("score_id")
     built = explanation.build_prompts(spark, data_dir).collect()
-    assert sorted(row.score_id for row in built) == sorted(log.index[log.prob_a.between(0, 1) & log.home_id.isin(homes.index)])
+    explainable = log.index[log.prob_a.between(0, 1) & log.home_id.isin(homes.index)]
+    assert sorted(row.score_id for row in built) == sorted(explainable)
     for row in built:
         p = abs(log.prob_a[row.score_id])
         assert list(json.loads(row.features_json).items()) == list(homes.loc[row.home_id].items())

@@ -80,7 +80,8 @@ def test_listings_are_priced_with_the_training_statistics(spark, homes):
 def test_logistic_probabilities_are_those_of_the_optimum(spark, homes):
     found = indexed(classification.logistic_probabilities(spark, homes.dir))
     for column, c in (("prob_baseline", 1), ("prob_strong", 0.01)):
-        np.testing.assert_allclose(found[column], newton_logistic(homes.features, homes.label, c)(homes.features), atol=2e-4)
+        optimum = newton_logistic(homes.features, homes.label, c)
+        np.testing.assert_allclose(found[column], optimum(homes.features), atol=2e-4)
 
 
 @BOTH

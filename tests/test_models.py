@@ -25,7 +25,8 @@ def task(spark):
     draw = np.random.default_rng(11)
     signal = draw.normal(size=400)
     noise = np.where(draw.random(400) < 0.3, np.nan, draw.normal(size=400))
-    columns = range(400), signal, noise, draw.choice(["a", "b.c", "B'", None], 400), signal + draw.normal(0, 0.4, 400) > 0
+    kind = draw.choice(["a", "b.c", "B'", None], 400)
+    columns = range(400), signal, noise, kind, signal + draw.normal(0, 0.4, 400) > 0
     table = small_frame(spark, zip(*columns), "id bigint, signal double, `no.ise` double, kind string, label boolean")
     table = checkpoint(train_test_split(table.withColumn("label", table.label.cast("int")).coalesce(2), "id"))
     return Task(table, Encoder.discover(table, exclude=["id", "label", "split"]), "id")
@@ -43,7 +44,8 @@ def test_the_encoder_fills_scales_and_ignores_what_it_never_saw(spark, frame):
 
 
 def test_least_squares_shares_a_coefficient_among_identical_features(frame):
-    df = frame("id int, a int, b int, flat int, y double", [(i, i, 10 * i, 1, 4.0 * i + 3) for i in range(9)] + [(9, 4, 40, 1, None)])
+    line = [(i, i, 10 * i, 1, 4.0 * i + 3) for i in range(9)]
+    df = frame("id int, a int, b int, flat int, y double", [*line, (9, 4, 40, 1, None)])
     model = fit_model(LeastSquares(), Encoder.discover(df, exclude=["id", "y"]), df, "id", "y")
     assert model.coefficients[0] == pytest.approx(model.coefficients[1])
     assert model.coefficients[2] == 0

@@ -131,7 +131,8 @@ class TestApproximateJobs:
         data_dir = request.getfixturevalue(tables)
         homes = expected_frame(data_dir, "tidy_homes")
         report = exploration.approx_group_quartiles(spark, data_dir).collect()
-        assert len(report) == (homes.groupby("neighborhood")[["sale_price", "gr_liv_area", "lot_area"]].count() > 0).sum().sum()
+        counts = homes.groupby("neighborhood")[["sale_price", "gr_liv_area", "lot_area"]].count()
+        assert len(report) == np.count_nonzero(counts)
         for row in report:
             values = homes.loc[homes.neighborhood == row.neighborhood, row.column_name].dropna()
             assert row.n_values == len(values)
