@@ -9,6 +9,7 @@ from typing import Protocol
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 
+from lintel.concurrency import run_jobs
 from lintel.functions.missing import finite
 from lintel.functions.sql import col, named
 from lintel.models.features import Encoder
@@ -17,7 +18,7 @@ from lintel.sources.scratch import checkpoint
 
 FEATURES = "_features"
 LABEL = "_label"
-ROWS_PER_TASK = (15_000, 250_000)
+ROWS_PER_TASK = (30_000, 250_000)
 
 
 @dataclass(frozen=True)
@@ -36,8 +37,9 @@ class Examples:
     @classmethod
     def build(cls, features: Encoder, train: DataFrame, key: str, target: str) -> Examples:
         """Fit the filling and scaling of ``features`` on ``train``, and encode it."""
-        encoder = features.fit(train)
-        rows, n_rows = _arranged(train, key, target)
+        encoder, (rows, n_rows) = run_jobs(
+            train.sparkSession, lambda: features.fit(train), lambda: _arranged(train, key, target)
+        )
         return cls(encoder, checkpoint(encoder.encode(rows, FEATURES).select(FEATURES, LABEL)), n_rows)
 
     @classmethod

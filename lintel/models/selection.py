@@ -26,7 +26,7 @@ from lintel.sources.tables import union_all
 CURVE_PERCENTS = (20, 40, 60, 80, 100)
 
 # A forest is several fits already, and a deep one takes much memory, so few are grown at a time.
-_FORESTS_AT_ONCE = 3
+_FORESTS_AT_ONCE = 4
 
 
 @dataclass(frozen=True)
@@ -101,7 +101,7 @@ def cross_validate(task: Task, learners: Mapping[str, Learner], k: int = FOLDS,
         scored = _fit_and_score(by_column, examples[fold], folded.where(f"fold = {fold}"))
         return checkpoint(stack_models(scored, columns, "fold", task.label))
 
-    jobs = [(family, fold) for family in _families(learners) for fold in range(k)]
+    jobs = [(family, fold) for fold in range(k) for family in _families(learners)]
     only_forests = all(isinstance(learner, Forest) for learner in learners.values())
     scores = union_all(map_jobs(spark, validate, jobs, _FORESTS_AT_ONCE if only_forests else CONCURRENT_JOBS))
     areas = ", ".join(f"max(IF(fold = {fold}, auc, NULL))" for fold in range(k))

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lintel.concurrency import run_jobs
 from lintel.functions.missing import SPARSE_PCT, gap_policy, is_missing, without_nan
 from lintel.functions.numbers import parse_decimal
 from lintel.functions.sql import col, literal, named, percent, pick, quote
@@ -17,6 +18,9 @@ from lintel.operators.quantiles import OrderStatistics
 from lintel.sources.scratch import materialize
 from lintel.sources.tables import small_frame
 
+# The value that fills each column's gaps; None leaves them as they are.
+Fills = dict[str, float | None]
+
 # Text is read as a number only below this magnitude, so that truncating it always fits a bigint.
 LARGEST_COERCED = 1e18
 
@@ -66,7 +70,7 @@ def null_drift(before: DataFrame, after: DataFrame, places: int = 4) -> DataFram
     return both.select("*", *named(pct_change=f"bround(pct_after - pct_before, {places})")).where("pct_change != 0")
 
 
-def fill_gaps(df: DataFrame, fills: Mapping[str, float | None]) -> DataFrame:
+def fill_gaps(df: DataFrame, fills: Fills) -> DataFrame:
     """Replace the missing values of numeric columns; a filled column becomes double."""
     fields = {field.name: field for field in df.schema}
     filled = {name: f"coalesce(double({without_nan(fields[name])}), {literal(fill)})" for name, fill in fills.items()}
@@ -121,7 +125,7 @@ def truncate(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 def coerce_numeric(
     df: DataFrame,
     columns: Sequence[str],
-    fill: Mapping[str, float | None] | str | None = None,
+    fill: Fills | str | None = None,
     as_int: bool = False,
 ) -> DataFrame:
     """Repair numbers held as text.
@@ -141,7 +145,7 @@ class CleanedTable:
     """The outcome of :func:`clean_table`."""
 
     rows: DataFrame
-    fill_values: Mapping[str, float | None]
+    fill_values: Fills
     rows_before: int
 
     def report(self) -> DataFrame:
@@ -152,20 +156,35 @@ class CleanedTable:
         return small_frame(self.rows.sparkSession, rows, schema)
 
 
-def clean_table(df: DataFrame, coerce: Sequence[str] = (), threshold: float = SPARSE_PCT) -> CleanedTable:
+def clean_table(
+    df: DataFrame, coerce: Sequence[str] = (), threshold: float = SPARSE_PCT, keyed: bool = False
+) -> CleanedTable:
     """Fill gaps with medians, drop repeated rows, then make the ``coerce`` columns whole numbers.
 
     The order matters: the first medians count repeated rows and the last ones do not. Empty text
     becomes null. The rows are stored after the one shuffle, so they are cheap to read repeatedly.
+
+    In a ``keyed`` table, rows that differ also differ in an id. Filling then cannot turn them into
+    copies, so the shuffle need not wait for the medians.
     """
-    fills, rows_before = _median_fills(df, columns_of_kind(df, "numeric"), threshold)
     blanks = {name: f"nullif({quote(name)}, '')" for name in columns_of_kind(df, "categorical", exclude=coerce)}
-    distinct = materialize(parse_numbers(with_columns(drop_duplicates(fill_gaps(df, fills)), blanks), coerce))
-    repairs = OrderStatistics.of(distinct, coerce).medians()
-    return CleanedTable(truncate(fill_gaps(distinct, repairs), coerce), fills | repairs, rows_before)
+
+    def learn_fills() -> tuple[Fills, int]:
+        return _median_fills(df, columns_of_kind(df, "numeric"), threshold)
+
+    def deduplicate(rows: DataFrame) -> tuple[DataFrame, Fills]:
+        distinct = materialize(parse_numbers(with_columns(drop_duplicates(rows), blanks), coerce))
+        return distinct, OrderStatistics.of(distinct, coerce).medians()
+
+    if keyed:
+        (fills, rows_before), (distinct, repairs) = run_jobs(df.sparkSession, learn_fills, lambda: deduplicate(df))
+    else:
+        fills, rows_before = learn_fills()
+        distinct, repairs = deduplicate(fill_gaps(df, fills))
+    return CleanedTable(truncate(fill_gaps(distinct, fills | repairs), coerce), fills | repairs, rows_before)
 
 
-def _median_fills(df: DataFrame, columns: Sequence[str], threshold: float) -> tuple[dict[str, float | None], int]:
+def _median_fills(df: DataFrame, columns: Sequence[str], threshold: float) -> tuple[Fills, int]:
     """The medians of the columns that have gaps, but not too many, and the table's row count."""
     schema = df.schema
     n_rows, *gaps = df.selectExpr("count(*)", *(f"count_if({is_missing(schema[name])})" for name in columns)).first()

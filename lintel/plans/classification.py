@@ -6,16 +6,18 @@ from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lintel.concurrency import run_jobs
 from lintel.functions.sql import literal, pick
 from lintel.models import selection
-from lintel.models.base import Learner, classify
+from lintel.models.base import Learner, Model, classify
 from lintel.models.linear import Logistic
 from lintel.models.selection import Task
 from lintel.models.storage import load_model, save_model
-from lintel.models.trees import Boosting, Forest, Tree
+from lintel.models.trees import Boosting, Forest, Tree, TreeModel
 from lintel.operators import metrics, profiling, roc
 from lintel.operators.bootstrap import bootstrap_auc_difference
 from lintel.plans.housing import KEY, clean, readable, value_task
+from lintel.sources.scratch import checkpoint
 from lintel.sources.store import Store
 from lintel.sources.tables import read_table
 
@@ -26,7 +28,7 @@ CONTROLLED_TREE = Tree(max_depth=5, min_split=20)
 FOREST = Forest(n_trees=100, max_depth=10)
 BOOSTING = Boosting(n_trees=100, learning_rate=0.1, max_depth=3)
 TUNED_FOREST = Forest(n_trees=200, max_depth=None, min_leaf=1)
-FOREST_GRID = tuple(Forest(*setting) for setting in product((50, 100, 200), (5, 10, None), (1, 5)))
+FOREST_GRID = tuple(Forest(*setting) for setting in product((50, 100, 200), (None, 10, 5), (1, 5)))
 TREE_MODELS = {
     "tree_full": Tree(),
     "tree_controlled": CONTROLLED_TREE,
@@ -83,10 +85,7 @@ def tune_and_save_forest(spark: SparkSession, data_dir: str, output_dir: str | N
     store = Store(spark, output_dir)
     task = _task(spark, data_dir)
     report, best = selection.grid_search(task, FOREST_GRID)
-    save_model(best, store, VALUE_MODEL)
-    scores = selection.score_models({"fitted": best, "reloaded": load_model(store, VALUE_MODEL)}, task.test)
-    if changed := scores.where("NOT (fitted <=> reloaded)").count():
-        raise RuntimeError(f"The reloaded model scores {changed} test homes differently.")
+    _save_and_verify(best, task.test, store)
     settings = {
         "n_trees": [forest.n_trees for forest in FOREST_GRID],
         "max_depth": [forest.max_depth or 0 for forest in FOREST_GRID],
@@ -161,5 +160,20 @@ def _task(spark: SparkSession, data_dir: str, hold_out: bool = True) -> Task:
     return value_task(clean(spark, data_dir).rows, hold_out)
 
 
+def _save_and_verify(model: TreeModel, test: DataFrame, store: Store) -> None:
+    """Save the model, and fail unless the reloaded one gives every test home the same score."""
+
+    def scores(scorer: Model) -> DataFrame:
+        return checkpoint(scorer.score(test, "probability").select(KEY, "probability"))
+
+    def scores_after_reload() -> DataFrame:
+        save_model(model, store, VALUE_MODEL)
+        return scores(load_model(store, VALUE_MODEL))
+
+    before, after = run_jobs(store.spark, lambda: scores(model), scores_after_reload)
+    if changed := before.exceptAll(after).count():
+        raise RuntimeError(f"The reloaded model scores {changed} test homes differently.")
+
+
 def _score_all_homes(task: Task, learner: Learner) -> DataFrame:
     return classify(task.fit(learner), task.rows).select(KEY, "split", "label", "probability", "predicted_class")

@@ -67,7 +67,7 @@ def unique_measures(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean(spark: SparkSession, data_dir: str) -> CleanedTable:
     """The homes with gaps filled, each once, and with the condition as a whole number."""
-    return clean_table(read_table(spark, data_dir, "homes"), coerce=NUMBERS_AS_TEXT)
+    return clean_table(read_table(spark, data_dir, "homes"), coerce=NUMBERS_AS_TEXT, keyed=True)
 
 
 def home_features(cleaned: DataFrame) -> Encoder:

@@ -27,7 +27,7 @@ from lintel.plans.classification import LOGISTIC_MODELS
 from lintel.plans.housing import DELIVERY, KEY, NUMBERS_AS_TEXT
 from lintel.sources.scratch import materialize
 from lintel.sources.store import Store
-from lintel.sources.tables import read_table, small_frame, table_path, union_all
+from lintel.sources.tables import read_table, small_frame, table_path
 from lintel.streaming.feeds import first_arrivals, read_feed
 from lintel.streaming.sinks import DISK_STATE, append_rows, catch_up, keep_report, route_rows
 from lintel.streaming.upsert import UpsertTable
@@ -125,17 +125,18 @@ def stream_explain_requests(
 def stream_validate_replies(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Validate replies as they arrive, set faulty ones aside, and report each day's share of every status.
 
-    Sound replies go to ``valid_replies`` with their fields, faulty ones to ``faulty_replies`` with their text.
+    Sound replies go to ``valid_replies`` with their fields, and faulty ones to ``faulty_replies`` with
+    their text. Each batch also adds its tallies to ``reply_counts``, so the report never rereads a reply.
     """
     store = Store(spark, output_dir)
     checked = validate_json(first_arrivals(_feed(store, data_dir, "reply_archive"), ["reply_id"]))
     routes = {
         "valid_replies": lambda batch: batch.where("status = 'pass'").drop("reply_text"),
         "faulty_replies": lambda batch: batch.where("status != 'pass'").drop(*REPLY_FIELDS),
+        "reply_counts": lambda batch: batch.groupBy(utc_day("replied_at").alias("replied_day"), "status").count(),
     }
     route_rows(checked, store, "checked_replies", routes, DISK_STATE)
-    replies = union_all(store.read_appended(name).select("replied_at", "status") for name in routes)
-    counts = replies.groupBy(utc_day("replied_at").alias("replied_day"), "status").agg(*named(n_replies="count(*)"))
+    counts = store.read_appended("reply_counts").groupBy("replied_day", "status").agg(*named(n_replies="sum(count)"))
     return counts.select("*", *named(day_pct=percent("n_replies", "sum(n_replies) OVER (PARTITION BY replied_day)")))
 
 

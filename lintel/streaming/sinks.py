@@ -5,6 +5,7 @@ Progress is kept in the store too, so running the same job again continues where
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 
@@ -30,11 +31,13 @@ _MOUNTED_PROGRESS = {
     f"{_STREAMING}.checkpoint.fileChecksum.enabled": "false",
 }
 
+_STARTING = threading.Lock()
+
 
 def catch_up(writer: DataStreamWriter, store: Store, name: str, settings: Mapping[str, str] | None = None) -> None:
     """Process everything that the source holds now, then return. ``settings`` apply to this stream only."""
     defaults = {**(_MOUNTED_PROGRESS if store.files.scheme == "file" else {}), **(settings or {})}
-    with _session_defaults(store.spark, defaults):
+    with _STARTING, _session_defaults(store.spark, defaults):
         query = writer.option("checkpointLocation", store.path(f"_progress/{name}")).trigger(availableNow=True).start()
     try:
         query.awaitTermination()
@@ -73,7 +76,7 @@ def route_rows(
 def keep_report(aggregate: DataFrame, store: Store, name: str) -> DataFrame:
     """Store a small streaming aggregate anew after every batch, and return its final state."""
     writer = aggregate.writeStream.outputMode("complete")
-    catch_up(writer.foreachBatch(lambda report, _: store.publish(name, report.write.parquet)), store, name)
+    catch_up(writer.foreachBatch(lambda report, n: store.publish(name, report.write.parquet, n)), store, name)
     return store.read(name)
 
 

@@ -93,6 +93,16 @@ CSV_LINES = [
     )),
 ]
 
+BARE = {
+    "homes": [(i, None, None, None, 5, None, 1990, None, 1000, 1, 2, *[None] * 6, 100_000) for i in (1, 1, 2)],
+    "home_csv_lines": [(1, "", 1, HEADER)],
+    "listing_feed": [(1, START, START, 7, *[None] * 17)],
+    "score_log": [(1, 1, START, *[None] * 6)],
+    "explain_requests": [(1, None, START, "", None)],
+    "endpoint_responses": [(1, 1, 0.0, START, None, None)],
+    "reply_archive": [(1, START, None)],
+}
+
 
 def home(home_id, draw):
     """A home in which one column is constant, one empty, one too sparse to fill, and two are the same."""

@@ -31,18 +31,18 @@ def rows(df):
     return sorted(map(tuple, df.collect()), key=_sort_key)
 
 
-def assert_same_rows(actual, expected):
+def assert_same_rows(actual, expected, source=""):
     """Both hold the same rows equally often, floats to nine digits."""
     actual, expected = (sorted((_plain(row) for row in side), key=_sort_key) for side in (actual, expected))
-    assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
+    assert len(actual) == len(expected), f"{source} {len(actual)} rows instead of {len(expected)}"
     for got, wanted in zip(actual, expected, strict=True):
-        assert len(got) == len(wanted) and all(map(_close, got, wanted)), f"{got} instead of {wanted}"
+        assert len(got) == len(wanted) and all(map(_close, got, wanted)), f"{source} {got} instead of {wanted}"
 
 
 def assert_matches_sql(df, data_dir, name):
     expected = run_sql(data_dir, sql.statement(name))
     assert df.columns == expected.columns
-    assert_same_rows(df.collect(), expected.fetchall())
+    assert_same_rows(df.collect(), expected.fetchall(), data_dir)
 
 
 def pairwise_auc(labels, scores, weights=None):

@@ -29,6 +29,11 @@ def test_the_first_medians_count_copies_and_the_last_one_does_not(frame):
     assert_same_rows(cleaned.report().collect(), [("id", None, 8, 4), ("a.b", 0.0, 8, 4), ("c d", 5.0, 8, 4)])
 
 
+def test_rows_that_filling_makes_equal_become_one(frame):
+    df = frame("x double", [(1.0,), (2.0,), (2.0,), (3.0,), (None,)])
+    assert rows(cleaning.clean_table(df).rows) == [(1.0,), (2.0,), (3.0,)]
+
+
 def test_nan_and_null_make_the_same_copy(frame):
     df = frame("x double, t string", [(NAN, "a"), (None, "a"), (None, "A"), (None, "a ")])
     assert tuple(cleaning.duplicate_report(df).first()) == (4, 1, 3)

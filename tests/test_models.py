@@ -3,9 +3,11 @@
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml.classification import DecisionTreeClassifier
+from pyspark.ml.functions import array_to_vector
 
 from lintel.models import selection
-from lintel.models.base import classify, fit_model
+from lintel.models.base import FEATURES, LABEL, classify, fit_model
 from lintel.models.features import Encoder
 from lintel.models.linear import LeastSquares, Logistic
 from lintel.models.selection import Task
@@ -68,6 +70,16 @@ def test_a_single_class_predicts_that_class(task, learner):
     assert {row.predicted_class for row in classify(model, task.test).collect()} == {0}
 
 
+def test_a_tree_splits_like_the_gini_classifier_and_keeps_finer_leaves(task):
+    examples = task.examples()
+    tree = Tree(max_depth=3, min_split=40).fit(examples)
+    gini = DecisionTreeClassifier(featuresCol=FEATURES, labelCol=LABEL, maxDepth=3, minInstancesPerNode=20)
+    vectors = tree.score(tree.encoder.encode(task.train), "p").withColumn(FEATURES, array_to_vector("features"))
+    fitted = gini.fit(examples.vectors())
+    assert fitted.transform(vectors).where("prediction != int(p > 0.5)").count() == 0
+    assert tree.members[0].numNodes > fitted.numNodes
+
+
 def test_a_forest_repeats_whatever_the_row_order(task):
     shuffled = task.train.orderBy("signal").repartition(5)
     first, second = (Forest(8, None).fit(task.examples(train)) for train in (task.train, shuffled))
