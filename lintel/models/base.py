@@ -26,7 +26,7 @@ class Examples:
     """Training rows, encoded once and checkpointed for any number of fits.
 
     Rows are partitioned and sorted by key, because the resampling of a seeded forest follows their
-    layout. A fit thus repeats whatever order the input came in, and after the loss of an executor.
+    layout. A fit thus depends neither on the order of the input nor on the loss of an executor.
     """
 
     encoder: Encoder
@@ -40,22 +40,21 @@ class Examples:
         encoder, (rows, n_rows) = run_jobs(
             train.sparkSession, lambda: features.fit(train), lambda: _arranged(train, key, target)
         )
-        return cls(encoder, checkpoint(encoder.encode(rows, FEATURES).select(FEATURES, LABEL)), n_rows)
+        return cls(encoder, _as_vectors(encoder.encode(rows, FEATURES), FEATURES), n_rows)
 
     @classmethod
     def from_encoded(cls, encoder: Encoder, train: DataFrame, key: str, target: str, column: str) -> Examples:
         """Examples from rows whose ``column`` already holds the features of ``encoder``."""
         rows, n_rows = _arranged(train, key, target)
-        return cls(encoder, checkpoint(rows.select(col(column).alias(FEATURES), LABEL)), n_rows)
+        return cls(encoder, _as_vectors(rows, column), n_rows)
 
     def shared_by(self, fits: int) -> Examples:
         """The same examples for one of ``fits`` that run together and so divide the cores between them."""
         return replace(self, concurrent_fits=self.concurrent_fits * fits)
 
     def vectors(self) -> DataFrame:
-        """The rows as MLlib takes them."""
-        rows = self.rows.coalesce(task_count(self.rows, self.n_rows, self.concurrent_fits))
-        return rows.select(array_to_vector(FEATURES).alias(FEATURES), LABEL)
+        """The feature vectors and labels, in no more partitions than this fit can use."""
+        return self.rows.coalesce(task_count(self.rows, self.n_rows, self.concurrent_fits))
 
 
 class Model(Protocol):
@@ -102,3 +101,7 @@ def _arranged(train: DataFrame, key: str, target: str) -> tuple[DataFrame, int]:
     if n_rows == 0:
         raise ValueError(f"There are no rows with a '{target}' to train on.")
     return labelled.repartition(task_count(train, n_rows), col(key)).sortWithinPartitions(col(key)), n_rows
+
+
+def _as_vectors(rows: DataFrame, features: str) -> DataFrame:
+    return checkpoint(rows.select(array_to_vector(col(features)).alias(FEATURES), LABEL))

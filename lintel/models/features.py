@@ -9,13 +9,13 @@ from dataclasses import astuple, dataclass, replace
 from pyspark.sql import DataFrame, Row, SparkSession
 
 from lintel.concurrency import run_jobs
+from lintel.frames import small_frame
 from lintel.functions.missing import finite
 from lintel.functions.sql import literal, pick, quote
 from lintel.operators.columns import columns_of_kind
 from lintel.operators.encoding import learn_indicators
 from lintel.operators.profiling import moments
 from lintel.operators.quantiles import OrderStatistics
-from lintel.sources.tables import small_frame
 
 _TABLE_SCHEMA = (
     "position int, feature string, column_name string, level string, fill double, mean double, deviation double"

@@ -8,13 +8,14 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lintel.frames import small_frame
 from lintel.functions.sql import literal, pick
 from lintel.models.base import FEATURES, LABEL, Examples, with_label
 from lintel.models.features import Encoder
-from lintel.sources.tables import small_frame
 from lintel.workers import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -62,12 +63,12 @@ class NormalEquations:
     """
 
     def __init__(self, encoder: Encoder, rows: DataFrame):
-        """``rows`` holds the encoded features and the label, as ``Examples.rows`` does."""
+        """``rows`` holds the encoded features, as an array, and the label."""
         self._encoder = encoder
         width = len(encoder.features) + 2
         augmented = rows.selectExpr(f"concat(array(1D), {FEATURES}, array({LABEL})) AS values")
         cells = augmented.mapInArrow(_cross_products, "cell bigint, total double").groupBy("cell").sum("total")
-        sums = np.array([total for _, total in sorted(cells.collect())])
+        sums = cells.toArrow().sort_by("cell")["sum(total)"].to_numpy()
         if not sums.size:
             raise ValueError("There are no rows to train on.")
         sums = sums.reshape(width, width)
@@ -100,7 +101,8 @@ class LeastSquares:
 
     def fit(self, examples: Examples) -> LinearModel:
         """Solve the normal equations."""
-        return NormalEquations(examples.encoder, examples.rows).solve(self.alpha)
+        arrays = examples.rows.withColumn(FEATURES, vector_to_array(FEATURES))
+        return NormalEquations(examples.encoder, arrays).solve(self.alpha)
 
 
 @dataclass(frozen=True)

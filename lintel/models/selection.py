@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lintel.concurrency import CONCURRENT_JOBS, map_jobs
+from lintel.frames import union_all
 from lintel.functions.draws import SEED
 from lintel.functions.sql import col, literal, named
 from lintel.models.base import Examples, Learner, Model, fit_model
@@ -21,7 +22,6 @@ from lintel.operators.metrics import stack_models
 from lintel.operators.roc import classifier_metrics, roc_auc
 from lintel.operators.sampling import FOLDS, Lottery, stratified_folds
 from lintel.sources.scratch import checkpoint
-from lintel.sources.tables import union_all
 
 CURVE_PERCENTS = (20, 40, 60, 80, 100)
 

@@ -9,14 +9,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lintel.concurrency import run_jobs
+from lintel.frames import small_frame, with_columns
 from lintel.functions.missing import SPARSE_PCT, gap_policy, is_missing, without_nan
 from lintel.functions.numbers import parse_decimal
 from lintel.functions.sql import col, literal, named, percent, pick, quote
-from lintel.operators.columns import columns_of_kind, nan_to_null, with_columns
+from lintel.operators.columns import columns_of_kind, nan_to_null
 from lintel.operators.ordering import rank_report, with_row_position
 from lintel.operators.quantiles import OrderStatistics
 from lintel.sources.scratch import materialize
-from lintel.sources.tables import small_frame
 
 # The value that fills each column's gaps; None leaves them as they are.
 Fills = dict[str, float | None]

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Collection, Sequence
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql.types import NumericType, StringType, StructField
 
+from lintel.frames import with_columns
 from lintel.functions.missing import finite, is_floating, without_nan
 from lintel.functions.sql import col, literal, quote
 
@@ -34,11 +34,6 @@ def drop_columns(df: DataFrame, names: Collection[str]) -> DataFrame:
     return df.select(*(col(name) for name in df.columns if name not in names))
 
 
-def with_columns(df: DataFrame, expressions: Mapping[str, str]) -> DataFrame:
-    """The table with columns added, or replaced in place, from SQL expressions."""
-    return df.withColumns({name: F.expr(text) for name, text in expressions.items()}) if expressions else df
-
-
 def nan_to_null(df: DataFrame) -> DataFrame:
     """The table with null as its only missing value."""
     return with_columns(df, {field.name: without_nan(field) for field in df.schema if is_floating(field)})
@@ -57,17 +52,3 @@ def stack_categories(df: DataFrame, columns: Sequence[str], *keep: str) -> DataF
     """One ``(column_name, level)`` row per cell of the text ``columns``, beside the ``keep`` expressions."""
     cells = ", ".join(f"{literal(name)}, {quote(name)}" for name in columns)
     return df.selectExpr(*keep, f"stack({len(columns)}, {cells}) AS (column_name, level)")
-
-
-def with_costly_column(df: DataFrame, name: str, value: Column) -> DataFrame:
-    """Add a column that is computed once per row, whatever is done with it later.
-
-    The optimiser copies a projected expression into every filter that mentions it, once for each
-    mention. It leaves the output of a generator alone.
-    """
-    return df.withColumn(name, F.explode(F.array(value)))
-
-
-def with_blank_row(df: DataFrame) -> DataFrame:
-    """The table plus one row of nulls, so that a report that skips nulls has its rows without data too."""
-    return df.unionByName(df.sparkSession.sql("SELECT 1").select(), allowMissingColumns=True)

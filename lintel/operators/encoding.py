@@ -12,9 +12,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lintel.frames import with_blank_row
 from lintel.functions.missing import finite
 from lintel.functions.sql import col, literal, named, quote
-from lintel.operators.columns import stack_categories, with_blank_row
+from lintel.operators.columns import stack_categories
 from lintel.operators.joins import lookup_join
 from lintel.operators.ordering import running_totals
 from lintel.operators.quantiles import OrderStatistics

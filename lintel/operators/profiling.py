@@ -7,9 +7,10 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from lintel.frames import with_blank_row
 from lintel.functions.missing import finite
 from lintel.functions.sql import col, literal, named, percent, pick, quote, settled
-from lintel.operators.columns import column_kind, stack_categories, stack_numbers, with_blank_row
+from lintel.operators.columns import column_kind, stack_categories, stack_numbers
 from lintel.operators.ordering import rank_report, with_rank
 from lintel.operators.quantiles import QUARTILES, OrderStatistics
 

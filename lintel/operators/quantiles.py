@@ -15,11 +15,10 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lintel.frames import small_frame, with_columns
 from lintel.functions.missing import finite
 from lintel.functions.sql import col, literal, named, pick, quote
-from lintel.operators.columns import with_columns
 from lintel.operators.ordering import running_totals
-from lintel.sources.tables import small_frame
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 BINS_PER_PASS = 2048

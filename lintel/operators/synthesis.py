@@ -8,6 +8,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lintel.frames import with_costly_column
 from lintel.functions.draws import SEED, Distribution, Draws, whole
 from lintel.functions.missing import finite
 from lintel.functions.sql import col, literal
@@ -26,8 +27,10 @@ def synthesize_table(
 ) -> DataFrame:
     """Rows with keys 1 to ``n`` and columns drawn independently from their distributions."""
     tasks = max(spark.sparkContext.defaultParallelism, math.ceil(n / ROWS_PER_TASK))
-    keys = spark.range(1, n + 1, numPartitions=tasks).toDF(key)
-    return keys.select(key, *(draw(Draws(key, name, seed)).alias(name) for name, draw in columns.items()))
+    table = spark.range(1, n + 1, numPartitions=tasks).toDF(key)
+    for name, draw in columns.items():
+        table = with_costly_column(table, name, draw(Draws(key, name, seed)))
+    return table
 
 
 def linear_target(

@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Row, SparkSession
 
+from lintel.frames import union_all
 from lintel.operators import charts, correlation, profiling
 from lintel.plans.housing import KEY, TARGET, clean, measures, unique_homes, unique_measures
 from lintel.sources.scratch import checkpoint
-from lintel.sources.tables import union_all
 
 
 def price_line_series(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lintel.concurrency import run_jobs
+from lintel.frames import union_all
 from lintel.operators import cleaning, encoding, profiling
 from lintel.plans.housing import CATEGORIES, DELIVERY, KEY, ROLES, clean, measures, unique_homes
 from lintel.sources.csv import read_written_csv, write_csv
 from lintel.sources.scratch import checkpoint, materialize
 from lintel.sources.store import Store
-from lintel.sources.tables import read_table, union_all
+from lintel.sources.tables import read_table
 
 
 def clean_homes(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -6,12 +6,12 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lintel.frames import union_all, with_blank_row
 from lintel.operators import bootstrap, metrics, roc
-from lintel.operators.columns import with_blank_row
 from lintel.operators.joins import salted_join
 from lintel.operators.ordering import top_k
 from lintel.plans.housing import KEY, LOGGED_PRICES, LOGGED_PROBABILITIES, unique_homes
-from lintel.sources.tables import read_table, union_all
+from lintel.sources.tables import read_table
 
 WORST_ERRORS = 5
 

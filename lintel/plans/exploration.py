@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lintel.concurrency import map_jobs, run_jobs
+from lintel.frames import union_all
 from lintel.operators import charts, cleaning, correlation, ordering, profiling, quantiles
 from lintel.operators.columns import columns_of_kind, nan_to_null
 from lintel.plans.housing import CATEGORIES, KEY, TARGET, clean, measures, unique_homes, unique_measures
 from lintel.sources.scratch import checkpoint, materialize
 from lintel.sources.store import Store
-from lintel.sources.tables import read_table, union_all
+from lintel.sources.tables import read_table
 
 DESCRIBED_TABLES = ("homes", "customer", "orders", "lineitem", "events")
 REPORTED_PERCENTILES = (2.5, 25.0, 50.0, 75.0, 97.5)

@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 from lintel.functions.draws import SEED, choice, integers, log_normal, normal, weighted_choice, zero_inflated
 from lintel.operators import sampling, synthesis
 from lintel.plans.housing import HOME_SCHEMA, KEY, TARGET, unique_homes
-from lintel.sources.scratch import checkpoint
+from lintel.sources.scratch import checkpoint, materialize
 from lintel.sources.tables import read_table
 
 # How each column of an invented home is distributed. Weights are percentages.
@@ -72,8 +72,8 @@ def invent_homes(spark: SparkSession, n: int, seed: int = SEED) -> DataFrame:
     """A raw housing table of ``n`` invented homes with gaps and copies, shuffled by ``row_pos``."""
     drawn = synthesis.synthesize_table(spark, n, HOME_DISTRIBUTIONS, KEY, seed)
     priced = synthesis.linear_target(drawn, KEY, **PRICE_RULE, seed=seed).withColumnRenamed("target", TARGET)
-    gappy = synthesis.inject_nulls(priced.to(StructType.fromDDL(HOME_SCHEMA)), KEY, GENERATED_GAPS, seed)
-    return sampling.shuffle_rows(synthesis.inject_duplicates(checkpoint(gappy), KEY, COPIES, seed), seed)
+    gappy = synthesis.inject_nulls(materialize(priced.to(StructType.fromDDL(HOME_SCHEMA))), KEY, GENERATED_GAPS, seed)
+    return sampling.shuffle_rows(synthesis.inject_duplicates(gappy, KEY, COPIES, seed), seed)
 
 
 def generate_homes(spark: SparkSession, data_dir: str) -> DataFrame:

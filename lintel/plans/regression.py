@@ -5,13 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lintel.frames import union_all
 from lintel.functions.sql import literal
 from lintel.models.linear import NormalEquations
 from lintel.models.selection import score_models
 from lintel.operators.metrics import regression_metrics, stack_models
 from lintel.plans.housing import KEY, TARGET, clean, home_features, readable, value_task
 from lintel.sources.store import Store
-from lintel.sources.tables import read_table, union_all
+from lintel.sources.tables import read_table
 
 RIDGE_ALPHA = 1.0
 TOP_FEATURES = 3

@@ -14,6 +14,7 @@ from lintel.explain.completion import check_replies, complete_prompts
 from lintel.explain.endpoints import Endpoint, RecordedEndpoint, first_answers
 from lintel.explain.prompts import REPLY_FIELDS
 from lintel.explain.validation import validate_json
+from lintel.frames import small_frame
 from lintel.functions.dates import utc_day
 from lintel.functions.missing import is_floating
 from lintel.functions.sql import named, percent
@@ -27,7 +28,7 @@ from lintel.plans.classification import LOGISTIC_MODELS
 from lintel.plans.housing import DELIVERY, KEY, NUMBERS_AS_TEXT
 from lintel.sources.scratch import materialize
 from lintel.sources.store import Store
-from lintel.sources.tables import read_table, small_frame, table_path
+from lintel.sources.tables import read_table, table_path
 from lintel.streaming.feeds import first_arrivals, read_feed
 from lintel.streaming.sinks import DISK_STATE, append_rows, catch_up, keep_report, route_rows
 from lintel.streaming.upsert import UpsertTable

@@ -38,7 +38,8 @@ def read_feed(store: Store, name: str, path: str, schema: str, batches: int = MI
             store.publish(name, table.write.option("maxRecordsPerFile", rows_per_file).parquet)
         path = store.current(name)
     batch_bytes = max(1, min(MAX_BATCH_BYTES, math.ceil(store.files.size(path) / batches)))
-    return spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes).parquet(path)
+    # By default Spark ignores a new file whose modification time is a week behind the newest one.
+    return spark.readStream.schema(schema).options(maxBytesPerTrigger=batch_bytes, maxFileAge="36500d").parquet(path)
 
 
 def first_arrivals(stream: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -6,9 +6,9 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from lintel.frames import small_frame
 from lintel.operators import ordering
 from lintel.sources.store import Store
-from lintel.sources.tables import small_frame
 from tests import odd_tables
 
 

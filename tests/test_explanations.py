@@ -15,6 +15,8 @@ from lintel.explain import completion, prompts
 from lintel.explain.endpoints import HttpEndpoint
 from lintel.explain.validation import validate_json
 from lintel.functions.text import WHITE_SPACE
+from lintel.models.features import Encoder, Feature
+from lintel.models.linear import LinearModel
 from lintel.plans import explanation
 from tests import odd_tables
 from tests.support import expected_frame, physical_plan, run_sql
@@ -107,6 +109,16 @@ def test_blocked_prompts_never_reach_the_endpoint(frame):
     assert sorted(map(tuple, side_by_side.collect())) == [(1, "fine at 0", "fine at 0", False), (2, None, None, None)]
 
 
+def test_predictions_are_explained_by_an_endpoint_at_both_temperatures(frame):
+    model = LinearModel(Encoder((Feature("x", "x"), Feature("note_a", "note", "a"))), (1.0, 0.0), 0.0, logistic=True)
+    df = frame("id int, x double, note string", [(1, 2.0, "a"), (2, None, "pat@example.com")])
+    answered, blocked = sorted(completion.explain_predictions(model, df, "id", echo).collect())
+    assert answered.reply_t0.endswith('"note":"a"}\n\nPredicted Class: 1\nPredicted Probability: 0.8808 at 0.0')
+    assert answered.reply_t7.endswith("0.8808 at 0.7")
+    assert (answered.status, answered.status_t7, answered.next_step) == ("parse_error", "parse_error", "null")
+    assert (blocked.probability, blocked.status, blocked.reply_t0, blocked.reply_t7) == (0.5, "blocked", None, None)
+
+
 def test_without_an_endpoint_nothing_is_shuffled_or_sent_to_python(spark):
     requests = spark.range(3).selectExpr("id", "'' AS system_prompt", "'Predicted Class: 0' AS user_prompt")
     checked = completion.check_replies(completion.complete_prompts(requests))

@@ -201,6 +201,10 @@ def test_the_workflow_resumes_after_a_stop(spark, homes, store, monkeypatch, cap
     assert explained.probability[scores.home_id].tolist() == scores.probability.tolist()
     assert pairwise_auc(homes.label, explained.probability) >= 0.9
 
+    store.write("test_scores", store.read("test_scores").selectExpr("home_id", "label", "label AS probability"))
+    assert stages.run_all_stages(spark, homes.dir, store.root).where("test_auc = 1").count() == 1
+    assert [len(store.versions(stage.result)) for stage in stages.STAGES.values()] == [1, 1, 2, 2, 1]
+
 
 @pytest.mark.slow
 def test_boosting_scores(spark, homes):

@@ -6,6 +6,7 @@ import pytest
 from pyspark.ml.classification import DecisionTreeClassifier
 from pyspark.ml.functions import array_to_vector
 
+from lintel.frames import small_frame
 from lintel.models import selection
 from lintel.models.base import FEATURES, LABEL, classify, fit_model
 from lintel.models.features import Encoder
@@ -15,7 +16,6 @@ from lintel.models.storage import load_model, save_model
 from lintel.models.trees import Boosting, Forest, Tree
 from lintel.operators.sampling import stratified_folds, train_test_split
 from lintel.sources.scratch import checkpoint
-from lintel.sources.tables import small_frame
 from tests.support import newton_logistic, pairwise_auc, rows
 
 LEARNERS = [Logistic(), Tree(max_depth=3, criterion="entropy"), Forest(8, 4), Boosting(5)]
