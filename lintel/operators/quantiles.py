@@ -24,6 +24,7 @@ QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 BINS_PER_PASS = 2048
 
 # The bins of the first scan: for 64-bit integers 1024 even ones, for doubles ones that widen by 1%.
+# The offset lifts the logarithm of the smallest double above zero, so that the two signs stay apart.
 _LEADING_BITS = "shiftright(value, 54)"
 _SIGN_AND_MAGNITUDE = "IF(value = 0, 0L, IF(value < 0, -1L, 1L) * floor(100 * ln(abs(value)) + 80000))"
 _NULL_BIN = -(2**40)
@@ -91,12 +92,11 @@ class OrderStatistics:
             spans = self._subdivide(unsettled) if unsettled else []
         return found
 
-    def quantiles(self, probs: Sequence[float], columns: Sequence[str] | None = None) -> dict[str, list[float | None]]:
+    def quantiles(self, probs: Sequence[float]) -> dict[str, list[float | None]]:
         """Per column, the value at position ``p * (n - 1)`` for each ``p``; None without values."""
         if not all(0 <= p <= 1 for p in probs):
             raise ValueError(f"Probabilities must lie between 0 and 1: {probs}")
-        columns = self.columns if columns is None else columns
-        places = {name: [p * (self.count(name) - 1) for p in probs] for name in columns if self.count(name)}
+        places = {name: [p * (count - 1) for p in probs] for name, count in self._counts.items()}
         values = self.values_at({name: {*map(math.floor, at), *map(math.ceil, at)} for name, at in places.items()})
 
         def interpolate(name: str, place: float) -> float:
@@ -105,12 +105,12 @@ class OrderStatistics:
 
         return {
             name: [interpolate(name, place) for place in places[name]] if name in places else [None] * len(probs)
-            for name in columns
+            for name in self.columns
         }
 
-    def medians(self, columns: Sequence[str] | None = None) -> dict[str, float | None]:
+    def medians(self) -> dict[str, float | None]:
         """Per column, its median; None without values."""
-        return {name: median for name, (median,) in self.quantiles([0.5], columns).items()}
+        return {name: median for name, (median,) in self.quantiles([0.5]).items()}
 
     def _subdivide(self, spans: Sequence[_Span]) -> list[_Span]:
         """Cut all spans into even bins. A span's two ends always land in different ones."""
