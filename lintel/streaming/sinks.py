@@ -31,24 +31,42 @@ _MOUNTED_PROGRESS = {
     f"{_STREAMING}.checkpoint.fileChecksum.enabled": "false",
 }
 
+# Each state partition is saved in every batch, and a report of few groups would leave most of them empty.
+REPORT_STATE_PARTITIONS = 4
+
 _STARTING = threading.Lock()
 
 
-def catch_up(writer: DataStreamWriter, store: Store, name: str, settings: Mapping[str, str] | None = None) -> None:
-    """Process everything that the source holds now, then return. ``settings`` apply to this stream only."""
-    defaults = {**(_MOUNTED_PROGRESS if store.files.scheme == "file" else {}), **(settings or {})}
-    with _STARTING, _session_defaults(store.spark, defaults):
-        query = writer.option("checkpointLocation", store.path(f"_progress/{name}")).trigger(availableNow=True).start()
+def catch_up(
+    writer: DataStreamWriter,
+    store: Store,
+    name: str,
+    defaults: Mapping[str, str] | None = None,
+    state_partitions: int | None = None,
+) -> None:
+    """Process everything that the source holds now, then return.
+
+    ``defaults`` are settings for this stream alone, used unless the session has made its own choice.
+    """
+    spark = store.spark
+    wanted = {**(_MOUNTED_PROGRESS if store.files.scheme == "file" else {}), **(defaults or {})}
+    writer = writer.option("checkpointLocation", store.path(f"_progress/{name}")).trigger(availableNow=True)
+    with _STARTING:
+        settings = {key: value for key, value in wanted.items() if spark.conf.get(key, None) is None}
+        if state_partitions is not None:
+            settings["spark.sql.shuffle.partitions"] = str(state_partitions)
+        with _temporary_settings(spark, settings):
+            query = writer.start()
     try:
         query.awaitTermination()
     finally:
         query.stop()
 
 
-def append_rows(stream: DataFrame, store: Store, name: str, settings: Mapping[str, str] | None = None) -> DataFrame:
+def append_rows(stream: DataFrame, store: Store, name: str, defaults: Mapping[str, str] | None = None) -> DataFrame:
     """Append the stream to a Parquet table, each row exactly once, and return that table."""
     path = store.path(name)
-    catch_up(stream.writeStream.format("parquet").option("path", path), store, name, settings)
+    catch_up(stream.writeStream.format("parquet").option("path", path), store, name, defaults)
     return store.spark.read.schema(stream.schema).parquet(path)
 
 
@@ -57,7 +75,7 @@ def route_rows(
     store: Store,
     name: str,
     routes: Mapping[str, Callable[[DataFrame], DataFrame]],
-    settings: Mapping[str, str] | None = None,
+    defaults: Mapping[str, str] | None = None,
 ) -> None:
     """Append each batch to several tables, read with ``Store.read_appended``. A replayed batch is not added twice."""
 
@@ -70,24 +88,31 @@ def route_rows(
         finally:
             batch.unpersist()
 
-    catch_up(stream.writeStream.foreachBatch(deliver), store, name, settings)
+    catch_up(stream.writeStream.foreachBatch(deliver), store, name, defaults)
 
 
 def keep_report(aggregate: DataFrame, store: Store, name: str) -> DataFrame:
-    """Store a small streaming aggregate anew after every batch, and return its final state."""
-    writer = aggregate.writeStream.outputMode("complete")
-    catch_up(writer.foreachBatch(lambda report, n: store.publish(name, report.write.parquet, n)), store, name)
+    """Store a streaming aggregate of few groups anew after every batch, and return its final state."""
+
+    def publish(report: DataFrame, batch_id: int) -> None:
+        store.publish(name, report.write.parquet, batch_id)
+
+    writer = aggregate.writeStream.outputMode("complete").foreachBatch(publish)
+    catch_up(writer, store, name, state_partitions=REPORT_STATE_PARTITIONS)
     return store.read(name)
 
 
 @contextmanager
-def _session_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
-    """Lend the session those settings that it does not have. A stream copies them when it starts."""
-    unset = [key for key in defaults if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, defaults[key])
+def _temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for a moment. A stream copies them when it starts."""
+    before = {key: spark.conf.get(key, None) for key in settings}
     try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
         yield
     finally:
-        for key in unset:
-            spark.conf.unset(key)
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

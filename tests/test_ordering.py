@@ -32,6 +32,15 @@ def test_running_totals_carry_over_ranges_and_blocks(frame, many_ranges):
     assert_same_rows(ordering.running_totals(counts, ["g"], ["v"], ["n"]).collect(), expected)
 
 
+def test_positions_and_totals_survive_the_loss_of_all_shuffle_files(spark, many_ranges):
+    counts = spark.range(5000).groupBy(F.expr("hash(id) % 700").alias("v")).count()
+    totals = ordering.running_totals(ordering.with_row_position(counts, ["v"]), [], ["v"], ["count"])
+    before = rows(totals)
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    assert rows(totals) == before
+
+
 def test_a_much_repeated_row_is_numbered_by_several_tasks(frame, many_ranges, monkeypatch):
     monkeypatch.setattr(ordering, "COPIES_PER_CHUNK", 10)
     numbered = ordering.number_copies(frame("a int, b string", [(1, None)] * 95 + [(2, "x")] * 10), "copy")
