@@ -42,3 +42,14 @@ def with_costly_column(df: DataFrame, name: str, value: Column) -> DataFrame:
 def with_blank_row(df: DataFrame) -> DataFrame:
     """The table plus one row of nulls, so that a report that skips nulls has its rows without data too."""
     return df.unionByName(df.sparkSession.sql("SELECT 1").select(), allowMissingColumns=True)
+
+
+def at_cluster_width(df: DataFrame) -> DataFrame:
+    """The table in no more partitions than a shuffle or the cluster's cores would use.
+
+    Sketches and top-k lists are made per partition and merged by one task. This keeps their number
+    tied to the size of the cluster instead of the size of the data.
+    """
+    spark = df.sparkSession
+    shuffle_width = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return df.coalesce(max(shuffle_width, spark.sparkContext.defaultParallelism))

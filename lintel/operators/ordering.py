@@ -15,6 +15,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lintel.frames import at_cluster_width
 from lintel.functions.missing import without_nan
 from lintel.functions.sql import col, named, pick, quote
 from lintel.sources.scratch import checkpoint
@@ -91,7 +92,7 @@ def running_totals(counts: DataFrame, by: Sequence[str], order_by: Order, column
 def head_rows(df: DataFrame, order_by: Order, n: int = 5, name: str = "row_pos") -> DataFrame:
     """The first ``n`` rows with their positions. A short head needs no sort of the table."""
     if n <= TOP_K_LIMIT:
-        first = rank_report(df.orderBy(*_sort_keys(order_by)).limit(n), order_by, name)
+        first = rank_report(at_cluster_width(df).orderBy(*_sort_keys(order_by)).limit(n), order_by, name)
         return first.withColumn(name, F.expr(f"bigint({quote(name)} - 1)"))
     return _position_all(df, order_by, name).where(col(name) < n)
 

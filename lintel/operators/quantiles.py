@@ -15,7 +15,7 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lintel.frames import small_frame, with_columns
+from lintel.frames import at_cluster_width, small_frame, with_columns
 from lintel.functions.missing import finite
 from lintel.functions.sql import col, literal, named, pick, quote
 from lintel.operators.ordering import running_totals
@@ -190,7 +190,8 @@ def approx_group_quantiles(
         for name in columns
     )
     return (
-        df.groupBy(*keys)
+        at_cluster_width(df)
+        .groupBy(*keys)
         .agg(*named(_summaries=f"array({summaries})"))
         .select(*keys, F.inline("_summaries"))
         .where("n_values > 0")
@@ -208,7 +209,7 @@ def with_quantile_bins(
     ``2 / bins`` of the values of ``cut_on``. So a frequent value never shares its bin.
     """
     probs = [step / bins for step in range(bins + 1)]
-    sketched = (df if cut_on is None else cut_on).approxQuantile(list(bin_of), probs, 1 / (4 * bins))
+    sketched = at_cluster_width(df if cut_on is None else cut_on).approxQuantile(list(bin_of), probs, 1 / (4 * bins))
     all_splits = []
     for cuts in sketched:
         splits = [-math.inf]

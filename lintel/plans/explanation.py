@@ -11,7 +11,7 @@ from lintel.functions.sql import named, percent
 from lintel.models.storage import load_model, save_model
 from lintel.operators.joins import salted_join
 from lintel.plans.classification import FOREST, VALUE_MODEL
-from lintel.plans.housing import KEY, ROLES, clean, unique_homes, value_task
+from lintel.plans.housing import KEY, clean, model_inputs, unique_homes, value_task
 from lintel.sources.store import Store
 from lintel.sources.tables import read_table
 
@@ -31,7 +31,8 @@ def explain_predictions(
     homes = clean(spark, data_dir).rows
     if not store.has(VALUE_MODEL):
         save_model(value_task(homes).fit(FOREST), store, VALUE_MODEL)
-    explanations = completion.explain_predictions(load_model(store, VALUE_MODEL), homes, KEY, endpoint)
+    model = load_model(store, VALUE_MODEL)
+    explanations = completion.explain_predictions(model, homes, KEY, endpoint, model_inputs(homes))
     return store.write("explanations", explanations).select(
         KEY, "probability", "predicted_class", "status", "prediction_label", "confidence_level", "reply_t0", "reply_t7"
     )
@@ -45,7 +46,7 @@ def pii_gate(spark: SparkSession, data_dir: str) -> DataFrame:
 def build_prompts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the system and the user prompt that ask for an explanation of each logged prediction of model a."""
     log = read_table(spark, data_dir, "score_log").where("prob_a BETWEEN 0 AND 1").select("score_id", KEY, "prob_a")
-    features = [name for name in read_table(spark, data_dir, "homes").columns if name not in ROLES]
+    features = model_inputs(read_table(spark, data_dir, "homes"))
     scored = salted_join(log, unique_homes(spark, data_dir, *features), KEY)
     return prompts.build_prompts(scored, features, "prob_a").select(
         "score_id", KEY, "features_json", "prediction_lines", "user_prompt", "system_prompt"

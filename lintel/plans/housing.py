@@ -70,8 +70,13 @@ def clean(spark: SparkSession, data_dir: str) -> CleanedTable:
     return clean_table(read_table(spark, data_dir, "homes"), coerce=NUMBERS_AS_TEXT, keyed=True)
 
 
+def model_inputs(homes: DataFrame) -> list[str]:
+    """The columns that models learn from and prompts show: all that have no other role."""
+    return [name for name in homes.columns if name not in ROLES]
+
+
 def home_features(cleaned: DataFrame) -> Encoder:
-    """The unscaled model features: all columns without another role, with the levels of all homes."""
+    """The unscaled features of the model inputs, with the levels of all homes."""
     return Encoder.discover(cleaned, exclude=ROLES)
 
 

@@ -20,8 +20,6 @@ def spark():
         .config("spark.driver.memory", "4g")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
-        # The tables are tiny, so compiling code takes longer than running it.
-        .config("spark.driver.extraJavaOptions", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m")
         .config("spark.sql.codegen.cache.maxEntries", "2000")
         # Far from UTC, so that any result that depends on the session's time zone comes out wrong.
         .config("spark.sql.session.timeZone", "Pacific/Auckland")

@@ -3,8 +3,11 @@
 All prompts, contact details, keys and replies here are made up for the tests. No test opens a connection.
 """
 
+import io
 import json
 import re
+from urllib.error import HTTPError
+from urllib.request import Request
 
 import pytest
 from hypothesis import HealthCheck, given, settings
@@ -12,7 +15,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from lintel.explain import completion, prompts
-from lintel.explain.endpoints import HttpEndpoint
+from lintel.explain.endpoints import HttpEndpoint, send_request
 from lintel.explain.validation import validate_json
 from lintel.functions.text import WHITE_SPACE
 from lintel.models.features import Encoder, Feature
@@ -158,6 +161,14 @@ def test_the_http_endpoint_sends_each_call_once_and_survives_failures(frame, sto
     assert "made-up-key" not in repr(endpoint)
 
 
+def test_a_refused_request_still_gives_its_status_and_body(monkeypatch):
+    def refuse(request, timeout):
+        raise HTTPError(request.full_url, 429, "Too Many Requests", {}, io.BytesIO(b"slow down"))
+
+    monkeypatch.setattr("urllib.request.urlopen", refuse)
+    assert send_request(Request("https://models.invalid/chat"), 15) == (429, "slow down")
+
+
 def test_the_endpoint_comes_from_the_environment():
     assert HttpEndpoint.from_environment({}) is None
     with pytest.raises(ValueError, match="LLM_API_URL"):
