@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StringType
@@ -11,7 +13,8 @@ from lintel.functions.sql import col, named, quote
 BROADCAST_BYTES = 64 * 2**20
 BYTES_PER_FIELD = 16
 ROWS_PER_SALT = 100_000
-MAX_SALTED_KEYS = 10_000
+# A salt also takes at least this share of all rows, so fewer than 1 / SHARE_PER_SALT keys need several.
+SHARE_PER_SALT = 1e-5
 
 
 def fits_broadcast(n_rows: int, n_columns: int, text_bytes: int = 0) -> bool:
@@ -47,11 +50,13 @@ def salted_join(
     """
     if how not in ("inner", "left"):
         raise ValueError(f"A salted join is 'inner' or 'left', not '{how}'.")
-    key = col(on)
-    counts = rows.groupBy(key).count() if key_counts is None else key_counts
-    # Beyond the most frequent keys, each one has too small a share to hold a task up, and joins unsalted.
-    frequent = counts.where(f"count > {ROWS_PER_SALT}").orderBy(F.desc("count"), key).limit(MAX_SALTED_KEYS)
-    salts = F.broadcast(frequent.select(*named(_key=quote(on), _salts=f"ceil(count / {ROWS_PER_SALT})")))
+    counts = rows.groupBy(col(on)).count() if key_counts is None else key_counts
+    n_rows, most = counts.selectExpr("coalesce(sum(count), 0)", "coalesce(max(count), 0)").first()
+    per_salt = max(ROWS_PER_SALT, math.ceil(n_rows * SHARE_PER_SALT))
+    if most <= per_salt:
+        return rows.join(table, on, how)
+    frequent = counts.where(f"count > {per_salt}")
+    salts = F.broadcast(frequent.select(*named(_key=quote(on), _salts=f"ceil(count / {per_salt})")))
 
     def with_salt(side: DataFrame, salt: str) -> DataFrame:
         matched = side.join(salts, F.expr(f"{quote(on)} <=> _key"), "left")
