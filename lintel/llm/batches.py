@@ -14,6 +14,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 SLICE_BYTES = 2**20
+# Every row counts as this much longer than its text, which bounds the rows of a slice too.
+ROW_BYTES = 16
 
 Columns = Mapping[str, Any]
 
@@ -44,7 +46,7 @@ def map_slices(
 def slices(batches: Iterator[pa.RecordBatch], slice_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Runs of whole rows that hold at most ``slice_bytes`` of ``text``, not counting their first row."""
     for batch in batches:
-        sizes = pc.binary_length(batch["text"]).fill_null(0).to_numpy()
+        sizes = pc.binary_length(batch["text"]).fill_null(0).to_numpy() + ROW_BYTES
         firsts = run_starts(np.cumsum(sizes, dtype=np.int64) // slice_bytes)
         for first, length in zip(firsts, np.diff(firsts, append=len(batch))):
             yield batch.slice(first, length)

@@ -8,14 +8,19 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lintel.llm.contamination import find_contamination
+from lintel.llm.near_copies import near_duplicate_classes
+from lintel.llm.near_vectors import near_duplicate_vectors
 from lintel.llm.packing import pack_documents
 from lintel.llm.repeats import remove_repeated_passages
+from lintel.llm.toxicity import ToxicityModel, fit_toxicity
 from lintel.sources.tables import read_table
 
+TOXIC_FROM = 0.7
+
 
 def default_tokenizer() -> str:
     """The path of the byte-level tokenizer in the folder that ``TOKENIZER_DIR`` names."""
@@ -47,3 +52,34 @@ def benchmark_decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
         "sha2(array_join(sort_array(CAST(item_ids AS array<string>)), ','), 256) AS items_sha256",
         "n_hit > 0 AS contaminated",
     )
+
+
+def near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each document the class of its near copies, and mark the one of each class that stays."""
+    return near_duplicate_classes(read_table(spark, data_dir, "documents"))
+
+
+def embedding_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Link embeddings of the same label whose cosine is 0.93 or more, and mark the one of each group that stays."""
+    return near_duplicate_vectors(read_table(spark, data_dir, "embeddings"))
+
+
+def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
+    """The classifier that the labelled documents teach, with a third of them held out."""
+    labels = read_table(spark, data_dir, "labels").where(~_in_fold(1, of=3)).selectExpr("doc_id", "toxic AS label")
+    return fit_toxicity(read_table(spark, data_dir, "documents"), labels)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document for toxicity, and mark those whose labels the classifier has not seen."""
+    scores = toxicity_model(spark, data_dir).score(read_table(spark, data_dir, "documents"))
+    return scores.select("doc_id", _in_fold(1, of=3).alias("held_out"), "score", _predicted(TOXIC_FROM))
+
+
+def _in_fold(fold: int, of: int) -> Column:
+    """Whether a document falls in a fold, by a checksum of its id that any other tool can repeat."""
+    return (F.crc32(F.col("doc_id").cast("string")) % of).eqNullSafe(fold)
+
+
+def _predicted(threshold: float) -> Column:
+    return (F.col("score") >= threshold).cast("int").alias("predicted")

@@ -30,6 +30,12 @@ def rows_except(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
     return _filter(docs, verdicts, "left_anti")
 
 
+def one_row_each(docs: DataFrame) -> DataFrame:
+    """One row for each :func:`identity`: the one whose text sorts first."""
+    first = F.min_by(F.struct("*"), F.coalesce(F.col("text").cast("string"), F.lit("")))
+    return docs.groupBy(identity().alias("id")).agg(first.alias("row")).select("row.*")
+
+
 def _filter(docs: DataFrame, verdicts: DataFrame, how: str) -> DataFrame:
     """The texts stay where they are if the ids measure small enough to broadcast, and are shuffled otherwise."""
     unused_name = "_" * max(map(len, docs.columns)) + "id"
