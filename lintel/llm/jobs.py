@@ -7,18 +7,25 @@ the operators themselves for the texts, spans and token ids.
 from __future__ import annotations
 
 import os
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lintel.llm.contamination import find_contamination
+from lintel.llm.credentials import SHAPE_KINDS, find_secrets
+from lintel.llm.extraction import extract_main_text
+from lintel.llm.identifiers import IDENTIFIER_KINDS
 from lintel.llm.near_copies import near_duplicate_classes
 from lintel.llm.near_vectors import near_duplicate_vectors
 from lintel.llm.packing import pack_documents
+from lintel.llm.privacy import find_personal_data
+from lintel.llm.quality import cut_at_quantile, fit_quality
 from lintel.llm.repeats import remove_repeated_passages
 from lintel.llm.toxicity import ToxicityModel, fit_toxicity
 from lintel.sources.tables import read_table
 
+GOOD_FROM = 0.3
 TOXIC_FROM = 0.7
 
 
@@ -76,6 +83,51 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scores.select("doc_id", _in_fold(1, of=3).alias("held_out"), "score", _predicted(TOXIC_FROM))
 
 
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document for quality, with a fifth of the labels held out.
+
+    ``kept`` drops as large a share of the corpus, from the bottom of the ranking, as the labels call poor.
+    """
+    docs = read_table(spark, data_dir, "documents")
+    labels = read_table(spark, data_dir, "labels").where(~_in_fold(0, of=5)).selectExpr("doc_id", "quality AS label")
+    model = fit_quality(docs, labels)
+    ranked = cut_at_quantile(model.score(docs), model.poor_share)
+    return ranked.select("doc_id", _in_fold(0, of=5).alias("held_out"), "score", _predicted(GOOD_FROM), "strength", "kept")
+
+
+def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the places in each document where a password, token or key stands."""
+    return _span_report(find_secrets(read_table(spark, data_dir, "documents")), SHAPE_KINDS)
+
+
+def personal_data_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the places in each document where personal data stands, or a word that gives it away."""
+    return _span_report(find_personal_data(read_table(spark, data_dir, "documents")), IDENTIFIER_KINDS)
+
+
+def html_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extract the article of every web page."""
+    texts = extract_main_text(read_table(spark, data_dir, "pages"))
+    return texts.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def _span_report(found: DataFrame, kinds: Sequence[str]) -> DataFrame:
+    """Per document: counts and a digest of the spans of fixed shape, and all spans as ``kind:start:end``."""
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
+
+    def of_kinds(*wanted: str) -> Column:
+        return F.filter("spans", lambda span: span.kind.isin(*wanted))
+
+    return found.select(
+        "doc_id",
+        *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in kinds),
+        F.sha2(listed(of_kinds(*kinds)), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
 def _in_fold(fold: int, of: int) -> Column:
     """Whether a document falls in a fold, by a checksum of its id that any other tool can repeat."""
     return (F.crc32(F.col("doc_id").cast("string")) % of).eqNullSafe(fold)

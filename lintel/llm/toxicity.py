@@ -41,8 +41,10 @@ IDENTITY_TERMS = (
 
 # A word counts as itself and as each of its prefixes of so many bytes, which covers its inflections.
 STEM_BYTES = (4, 5, 6, 7, 8)
-# One use of a term weighs half in a text of this many words, more in shorter and less in longer ones.
-TYPICAL_WORDS = 300
+# A term reaches half its full weight at about one use in this many words.
+HALF_WEIGHT_WORDS = 100
+# A toxic example counts as this many clean ones, as they are rare and a miss costs more than a false alarm.
+TOXIC_EMPHASIS = 3.0
 
 _ROW_BITS = np.uint64(2**20 - 1)
 _SENTENCE = re.compile(r"[^.!?\n]+")
@@ -114,7 +116,7 @@ def _features(texts: pa.Array, terms: np.ndarray) -> tuple[np.ndarray, np.ndarra
     """The rows, term numbers and values of a sparse matrix. Values saturate with the count, as in BM25."""
     words = Words(texts, FOLDED)
     hashes, rows, counts = _term_counts(words, terms)
-    return rows, np.searchsorted(terms, hashes), counts / (counts + 0.5 + 0.5 * words.counts[rows] / TYPICAL_WORDS)
+    return rows, np.searchsorted(terms, hashes), counts / (counts + 0.2 + words.counts[rows] / HALF_WEIGHT_WORDS)
 
 
 def _score(part: pa.RecordBatch, terms: np.ndarray, weights: np.ndarray, intercept: float) -> Columns:
@@ -199,21 +201,22 @@ def _descend(encoded: pa.Table, penalty: np.ndarray, sparsity: float) -> tuple[n
     all_values = encoded["values"].combine_chunks().flatten().to_numpy()[order].astype(np.float64)
 
     weights, intercept = np.zeros(len(penalty)), float(np.log((labels.sum() + 0.5) / ((1 - labels).sum() + 0.5)))
-    logits = np.full(len(labels), intercept)
+    logits, emphasis = np.full(len(labels), intercept), np.where(labels == 1, TOXIC_EMPHASIS, 1.0)
     active = np.arange(len(weights))
     for sweep in range(_MAX_SWEEPS):
         before = weights.copy()
         for term in active:
             rows, values = all_rows[bounds[term] : bounds[term + 1]], all_values[bounds[term] : bounds[term + 1]]
-            chances = sigmoid(logits[rows])
-            slope = values @ (chances - labels[rows]) + sparsity + penalty[term] @ weights
-            curvature = values**2 @ (chances * (1 - chances)) + penalty[term, term] + 1e-6
+            chances, weighted = sigmoid(logits[rows]), values * emphasis[rows]
+            slope = weighted @ (chances - labels[rows]) + sparsity + penalty[term] @ weights
+            curvature = (weighted * values) @ (chances * (1 - chances)) + penalty[term, term] + 1e-6
             step = max(min(-slope / curvature, 1.0), -1.0, -weights[term])
             weights[term] += step
             logits[rows] += step * values
         # Half an example of each label keeps the intercept finite when the labels are all alike.
-        chances = sigmoid(np.append(logits, intercept))
-        step = float(np.clip((labels.sum() + 0.5 - chances.sum()) / (chances @ (1 - chances)), -1, 1))
+        chances, blank = sigmoid(logits), sigmoid(intercept)
+        slope = emphasis @ (chances - labels) + blank - 0.5
+        step = float(np.clip(-slope / (emphasis @ (chances * (1 - chances)) + blank * (1 - blank)), -1, 1))
         intercept += step
         logits += step
 
