@@ -4,9 +4,20 @@ from __future__ import annotations
 
 import sys
 
+import numpy as np
+import pyarrow as pa
 from pyspark import cloudpickle
 
 
 def ship_with_tasks(module_name: str) -> None:
     """Send a module's functions along with the tasks that use them, so executors need no install."""
     cloudpickle.register_pickle_by_value(sys.modules[module_name])
+
+
+def as_matrix(lists: pa.ListArray) -> np.ndarray:
+    """A column of equally long lists of numbers as the rows of a matrix, with NaN for nulls."""
+    values = lists.flatten().to_numpy(zero_copy_only=False)
+    return values.reshape(len(lists), len(values) // max(len(lists), 1))
+
+
+ship_with_tasks(__name__)
