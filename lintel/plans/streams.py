@@ -7,7 +7,6 @@ Each job catches up with its feed and returns the stored result. Run again with
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from lintel.concurrency import run_jobs
 from lintel.explain.completion import check_replies, complete_prompts
@@ -59,7 +58,7 @@ def stream_merge_listings(spark: SparkSession, data_dir: str, output_dir: str |
     start = homes.selectExpr("*", "timestamp(NULL) AS recorded_at", "bigint(NULL) AS delivery_id")
     table = UpsertTable(store, "current_homes", KEY, newest_by=("recorded_at", "delivery_id"))
     _, listings = run_jobs(spark, lambda: table.create(start), lambda: _feed(store, data_dir, "listing_feed"))
-    catch_up(nan_to_null(listings.select(*start.columns)).writeStream.foreachBatch(table.merge), store, table.name)
+    catch_up(nan_to_null(listings.select(*start.columns)), table.merge, store, table.name)
     return table.read()
 
 
@@ -102,23 +101,20 @@ def stream_explain_requests(
 ) -> DataFrame:
     """Gate, answer and validate requests as they arrive, and store one checked explanation for each.
 
-    The ``endpoint`` defaults to the recorded answers.
+    The ``endpoint`` defaults to the recorded answers, which are reduced to the first of each request up front.
     """
     store = Store(spark, output_dir)
-
-    def recorded(batch: DataFrame) -> Endpoint:
-        """Only the answers in the batch's range of ids, so that a batch need not read the whole archive."""
-        low, high = batch.selectExpr("min(request_id)", "max(request_id)").first()
+    if endpoint is None:
         responses = read_table(spark, data_dir, "endpoint_responses").where("temperature = 0")
-        return RecordedEndpoint(first_answers(responses.where(F.col("request_id").between(low, high))))
+        endpoint = RecordedEndpoint(materialize(first_answers(responses)))
 
     def explain(batch: DataFrame) -> DataFrame:
-        checked = check_replies(complete_prompts(batch, endpoint or recorded(batch)))
+        checked = check_replies(complete_prompts(batch, endpoint))
         return checked.select("request_id", "source", "status", *REPLY_FIELDS)
 
     name = "request_explanations"
     requests = _feed(store, data_dir, "explain_requests").select("request_id", "system_prompt", "user_prompt")
-    catch_up(requests.writeStream.foreachBatch(lambda batch, n: store.append(name, explain(batch), n)), store, name)
+    catch_up(requests, lambda batch, n: store.append(name, explain(batch), n), store, name)
     stored = store.read_appended(name)
     return stored.select("request_id", "source", "status", "prediction_label", "confidence_level")
 

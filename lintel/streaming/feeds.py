@@ -7,7 +7,7 @@ from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, TimestampType
 
@@ -29,8 +29,9 @@ def read_feed(store: Store, name: str, path: str, schema: str, batches: int = MI
 
     A folder is read in place, and files that arrive later are picked up by the next run. A single
     file cannot be read in pieces, so it is first cut into several, kept in the store as ``name``.
+    The stream has a session of its own, so that its settings cannot reach other jobs.
     """
-    spark = store.spark
+    spark = _copy_of(store.spark)
     if not store.files.is_folder(path):
         if not store.has(name):
             table = spark.read.schema(schema).parquet(path)
@@ -55,6 +56,14 @@ def first_arrivals(stream: DataFrame, columns: Sequence[str]) -> DataFrame:
     return marked.mapInArrow(_thin, marked.schema).dropDuplicates([_FINGERPRINT]).drop(_FINGERPRINT)
 
 
+def _copy_of(spark: SparkSession) -> SparkSession:
+    session = spark.newSession()
+    for key, value in spark.conf.getAll.items() - session.conf.getAll.items():
+        if session.conf.isModifiable(key):
+            session.conf.set(key, value)
+    return session
+
+
 def _comparable(field: StructField) -> str:
     """SQL for a value whose JSON text is equal exactly when the values are."""
     if isinstance(field.dataType, TimestampType):

@@ -5,12 +5,9 @@ Progress is kept in the store too, so running the same job again continues where
 
 from __future__ import annotations
 
-import threading
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable, Mapping
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql import DataFrame
 
 from lintel.concurrency import map_jobs
 from lintel.sources.store import Store
@@ -34,29 +31,33 @@ _MOUNTED_PROGRESS = {
 # Each state partition is saved in every batch, and a report of few groups would leave most of them empty.
 REPORT_STATE_PARTITIONS = 4
 
-_STARTING = threading.Lock()
+BatchSink = Callable[[DataFrame, int], None]
 
 
 def catch_up(
-    writer: DataStreamWriter,
+    stream: DataFrame,
+    sink: BatchSink | str,
     store: Store,
     name: str,
     defaults: Mapping[str, str] | None = None,
     state_partitions: int | None = None,
+    output_mode: str = "append",
 ) -> None:
-    """Process everything that the source holds now, then return.
+    """Send everything that the source holds now to ``sink``, a function or the path of a Parquet table.
 
-    ``defaults`` are settings for this stream alone, used unless the session has made its own choice.
+    ``defaults`` are used unless the user has made another choice. They are set on the stream's session,
+    which is its own if the stream comes from :func:`~lintel.streaming.feeds.read_feed`.
     """
-    spark = store.spark
-    wanted = {**(_MOUNTED_PROGRESS if store.files.scheme == "file" else {}), **(defaults or {})}
-    writer = writer.option("checkpointLocation", store.path(f"_progress/{name}")).trigger(availableNow=True)
-    with _STARTING:
-        settings = {key: value for key, value in wanted.items() if spark.conf.get(key, None) is None}
-        if state_partitions is not None:
-            settings["spark.sql.shuffle.partitions"] = str(state_partitions)
-        with _temporary_settings(spark, settings):
-            query = writer.start()
+    settings = stream.sparkSession.conf
+    for key, value in {**(_MOUNTED_PROGRESS if store.files.scheme == "file" else {}), **(defaults or {})}.items():
+        if settings.get(key, None) is None:
+            settings.set(key, value)
+    if state_partitions is not None:
+        settings.set("spark.sql.shuffle.partitions", state_partitions)
+
+    writer = stream.writeStream.outputMode(output_mode).trigger(availableNow=True)
+    writer = writer.option("checkpointLocation", store.path(f"_progress/{name}"))
+    query = writer.start(sink, "parquet") if isinstance(sink, str) else writer.foreachBatch(sink).start()
     try:
         query.awaitTermination()
     finally:
@@ -66,7 +67,7 @@ def catch_up(
 def append_rows(stream: DataFrame, store: Store, name: str, defaults: Mapping[str, str] | None = None) -> DataFrame:
     """Append the stream to a Parquet table, each row exactly once, and return that table."""
     path = store.path(name)
-    catch_up(stream.writeStream.format("parquet").option("path", path), store, name, defaults)
+    catch_up(stream, path, store, name, defaults)
     return store.spark.read.schema(stream.schema).parquet(path)
 
 
@@ -88,7 +89,7 @@ def route_rows(
         finally:
             batch.unpersist()
 
-    catch_up(stream.writeStream.foreachBatch(deliver), store, name, defaults)
+    catch_up(stream, deliver, store, name, defaults)
 
 
 def keep_report(aggregate: DataFrame, store: Store, name: str) -> DataFrame:
@@ -97,22 +98,5 @@ def keep_report(aggregate: DataFrame, store: Store, name: str) -> DataFrame:
     def publish(report: DataFrame, batch_id: int) -> None:
         store.publish(name, report.write.parquet, batch_id)
 
-    writer = aggregate.writeStream.outputMode("complete").foreachBatch(publish)
-    catch_up(writer, store, name, state_partitions=REPORT_STATE_PARTITIONS)
+    catch_up(aggregate, publish, store, name, state_partitions=REPORT_STATE_PARTITIONS, output_mode="complete")
     return store.read(name)
-
-
-@contextmanager
-def _temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Change session settings for a moment. A stream copies them when it starts."""
-    before = {key: spark.conf.get(key, None) for key in settings}
-    try:
-        for key, value in settings.items():
-            spark.conf.set(key, value)
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
