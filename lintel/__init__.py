@@ -1,3 +1,3 @@
 """Lintel: clean, profile, model and explain large tables with Spark."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

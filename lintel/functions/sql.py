@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import math
 import re
+import zlib
 from collections.abc import Sequence
 from typing import Any
 
@@ -15,6 +16,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _PLAIN_TEXT = re.compile(r"[\w .,-]*", re.ASCII)
+_TEXTS_PER_BUCKET = 8
 
 
 def quote(name: str) -> str:
@@ -42,6 +44,18 @@ def pick(values: Sequence[Any], index: str) -> str:
     return f"{literal(values)}[{index}]"
 
 
+def place_among(texts: Sequence[str], value: str) -> str:
+    """The place, from 1, of the ``value`` expression among constant ``texts``; 0 if it is none of them.
+
+    Spark searches both arrays and maps entry by entry, so the texts are dealt into small maps by checksum.
+    """
+    buckets: list[list[str]] = [[] for _ in range(math.ceil(len(texts) / _TEXTS_PER_BUCKET))]
+    for place, text in enumerate(texts, start=1):
+        buckets[zlib.crc32(text.encode()) % len(buckets)].append(f"{literal(text)}, {place}")
+    maps = ", ".join(f"map({', '.join(entries)})" for entries in buckets)
+    return f"coalesce(array({maps})[int(coalesce(crc32({value}), 0) % {len(buckets)})][{value}], 0)"
+
+
 def col(name: str) -> Column:
     """The column with exactly this name; dots in it do not address nested fields."""
     return F.expr(quote(name))

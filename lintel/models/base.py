@@ -3,58 +3,62 @@
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass, replace
+import threading
 from typing import Protocol
 
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 
-from lintel.concurrency import run_jobs
 from lintel.functions.missing import finite
 from lintel.functions.sql import col, named
 from lintel.models.features import Encoder
 from lintel.operators.metrics import predicted_class
+from lintel.operators.sampling import Lottery
 from lintel.sources.scratch import checkpoint
 
 FEATURES = "_features"
 LABEL = "_label"
-ROWS_PER_TASK = (30_000, 250_000)
+ROWS_PER_TASK = 40_000
 
+_KEY = "_key"
 
-@dataclass(frozen=True)
-class Examples:
-    """Training rows, encoded once and checkpointed for any number of fits.
 
-    Rows are partitioned and sorted by key, because the resampling of a seeded forest follows their
-    layout. A fit thus depends neither on the order of the input nor on the loss of an executor.
-    """
+class Examples:
+    """Labelled training rows and the encoder fitted to them, for any number of fits."""
 
-    encoder: Encoder
-    rows: DataFrame
-    n_rows: int
-    concurrent_fits: int = 1
+    def __init__(self, encoder: Encoder, labelled: DataFrame, n_rows: int):
+        self.encoder, self.labelled, self.n_rows = encoder, labelled, n_rows
+        self._vectors: DataFrame | None = None
+        self._encoding = threading.Lock()
 
     @classmethod
     def build(cls, features: Encoder, train: DataFrame, key: str, target: str) -> Examples:
-        """Fit the filling and scaling of ``features`` on ``train``, and encode it."""
-        encoder, (rows, n_rows) = run_jobs(
-            train.sparkSession, lambda: features.fit(train), lambda: _arranged(train, key, target)
-        )
-        return cls(encoder, _as_vectors(encoder.encode(rows, FEATURES), FEATURES), n_rows)
-
-    @classmethod
-    def from_encoded(cls, encoder: Encoder, train: DataFrame, key: str, target: str, column: str) -> Examples:
-        """Examples from rows whose ``column`` already holds the features of ``encoder``."""
-        rows, n_rows = _arranged(train, key, target)
-        return cls(encoder, _as_vectors(rows, column), n_rows)
-
-    def shared_by(self, fits: int) -> Examples:
-        """The same examples for one of ``fits`` that run together and so divide the cores between them."""
-        return replace(self, concurrent_fits=self.concurrent_fits * fits)
+        """Fit the filling and scaling of ``features`` on the rows of ``train`` that have a target."""
+        labelled = with_label(train, target).withColumn(_KEY, col(key))
+        statistics = features.summarise(labelled)
+        if not statistics.n_rows:
+            raise ValueError(f"There are no rows with a '{target}' to train on.")
+        return cls(features.fit_to(statistics), labelled, statistics.n_rows)
+
+    def at_most(self, n_rows: int, seed: int) -> Examples:
+        """A random sample of exactly ``n_rows`` of the examples, or all of them if there are no more."""
+        if self.n_rows <= n_rows:
+            return self
+        (drawn,) = Lottery(self.labelled, _KEY, ["fit"], seed).winners([("fit", n_rows)])
+        return Examples(self.encoder, self.labelled.where(drawn), n_rows)
 
     def vectors(self) -> DataFrame:
-        """The feature vectors and labels, in no more partitions than this fit can use."""
-        return self.rows.coalesce(task_count(self.rows, self.n_rows, self.concurrent_fits))
+        """The sparse feature vectors and the labels, encoded and checkpointed on first use.
+
+        The resampling of a seeded forest follows the layout of the rows. They are therefore partitioned and
+        sorted by key, into a number of tasks that follows from their count alone. A fit depends on the data
+        and the seed, not on the order of the input, the size of the cluster or the loss of an executor.
+        """
+        with self._encoding:
+            if self._vectors is None:
+                n_tasks = math.ceil(self.n_rows / ROWS_PER_TASK)
+                laid_out = self.labelled.repartition(n_tasks, _KEY).sortWithinPartitions(_KEY)
+                self._vectors = checkpoint(self.encoder.vectorize(laid_out, FEATURES).select(FEATURES, LABEL))
+            return self._vectors
 
 
 class Model(Protocol):
@@ -83,25 +87,6 @@ def classify(model: Model, df: DataFrame) -> DataFrame:
     return model.score(df, "probability").select("*", *named(predicted_class=predicted_class("probability")))
 
 
-def task_count(df: DataFrame, n_rows: int, concurrent_jobs: int = 1) -> int:
-    """Enough tasks to bound their size, and beyond that as many as have cores and are worth starting."""
-    fewest, most = ROWS_PER_TASK
-    cores = df.sparkSession.sparkContext.defaultParallelism // concurrent_jobs
-    return max(1, math.ceil(n_rows / most), min(cores, math.ceil(n_rows / fewest)))
-
-
 def with_label(train: DataFrame, target: str) -> DataFrame:
     """The rows that have a ``target``, with it as the double column that learners read."""
     return train.selectExpr("*", f"{finite(target)} AS {LABEL}").where(f"{LABEL} IS NOT NULL")
-
-
-def _arranged(train: DataFrame, key: str, target: str) -> tuple[DataFrame, int]:
-    labelled = with_label(train, target)
-    n_rows = labelled.count()
-    if n_rows == 0:
-        raise ValueError(f"There are no rows with a '{target}' to train on.")
-    return labelled.repartition(task_count(train, n_rows), col(key)).sortWithinPartitions(col(key)), n_rows
-
-
-def _as_vectors(rows: DataFrame, features: str) -> DataFrame:
-    return checkpoint(rows.select(array_to_vector(col(features)).alias(FEATURES), LABEL))

@@ -6,15 +6,15 @@ import math
 from collections.abc import Collection
 from dataclasses import astuple, dataclass, replace
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.ml.feature import OneHotEncoder, VectorAssembler
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from lintel.concurrency import run_jobs
 from lintel.frames import small_frame
 from lintel.functions.missing import finite
-from lintel.functions.sql import literal, pick, quote
+from lintel.functions.sql import col, literal, pick, place_among, quote
 from lintel.operators.columns import columns_of_kind
 from lintel.operators.encoding import learn_indicators
-from lintel.operators.profiling import moments
 from lintel.operators.quantiles import OrderStatistics
 
 _TABLE_SCHEMA = (
@@ -37,11 +37,15 @@ class Feature:
         """The standardised form of a raw value."""
         return (value - self.mean) / self.deviation
 
+    @property
+    def filled_sql(self) -> str:
+        """SQL for a numeric feature with its gaps filled."""
+        return f"coalesce({finite(self.column)}, {literal(self.fill)})"
+
     @property
     def scaled_sql(self) -> str:
         """SQL for a numeric feature, filled and standardised."""
-        filled = f"coalesce({finite(self.column)}, {literal(self.fill)})"
-        return f"(({filled} - {literal(self.mean)}) / {literal(self.deviation)})"
+        return f"(({self.filled_sql} - {literal(self.mean)}) / {literal(self.deviation)})"
 
 
 @dataclass(frozen=True)
@@ -93,8 +97,7 @@ class Encoder:
 
     def active_indicator(self, column: str) -> str:
         """SQL for which of a column's indicators is on, counting from 1; 0 if none is."""
-        levels = [feature.level for feature in self.indicators[column]]
-        return f"coalesce(int(array_position({literal(levels)}, {quote(column)})), 0)"
+        return place_among([feature.level for feature in self.indicators[column]], quote(column))
 
     def without(self, names: Collection[str]) -> Encoder:
         """The encoder less the named features."""
@@ -102,24 +105,49 @@ class Encoder:
 
     def fit(self, train: DataFrame) -> Encoder:
         """The same features with the exact medians, means and population deviations of ``train``."""
-        numeric = [feature.column for feature in self.numbers]
-        medians, summaries, shares = run_jobs(
-            train.sparkSession,
-            lambda: OrderStatistics.of(train, numeric).medians(),
-            lambda: {row.column_name: row for row in _summarise(train, numeric)},
-            lambda: self._indicator_shares(train),
-        )
-        return Encoder(
-            tuple(
-                _fit_number(each, medians[each.column], summaries[each.column])
-                if each.level is None
-                else _fit_indicator(each, shares.get(each, 0.0))
-                for each in self.features
-            )
-        )
+        return self.fit_to(self.summarise(train))
+
+    def summarise(self, train: DataFrame) -> OrderStatistics:
+        """One scan's worth of all that fitting needs; only the exact medians may take another."""
+        codes = {column: self.active_indicator(column) for column in self.indicators}
+        return OrderStatistics.of(train, [feature.column for feature in self.numbers], codes)
+
+    def fit_to(self, statistics: OrderStatistics) -> Encoder:
+        """The same features with what :meth:`summarise` found."""
+        medians = statistics.medians([feature.column for feature in self.numbers])
+        fitted = []
+        for feature in self.numbers:
+            fill = medians[feature.column] or 0.0
+            mean, variance = statistics.moments(feature.column, fill)
+            fitted.append(replace(feature, fill=fill, mean=mean, deviation=math.sqrt(variance) or 1.0))
+        for column, features in self.indicators.items():
+            tallies = statistics.tallies(column)
+            for place, feature in enumerate(features, start=1):
+                share = tallies.get(place, 0) / max(statistics.n_rows, 1)
+                fitted.append(replace(feature, mean=share, deviation=math.sqrt(share * (1 - share)) or 1.0))
+        return Encoder(tuple(fitted))
+
+    def vectorize(self, df: DataFrame, name: str) -> DataFrame:
+        """Add the features as a sparse vector for the learners: the numbers filled, the indicators 0 or 1.
+
+        Centring would fill in all the zeros, so scaling is left to the learners that need it.
+        """
+        numbers = {f"_number{i}": F.expr(feature.filled_sql) for i, feature in enumerate(self.numbers)}
+        codes = {}
+        for i, (column, features) in enumerate(self.indicators.items()):
+            # The last code stands for no indicator. Declaring the number of codes spares the encoder a scan.
+            code = F.expr(f"pmod({self.active_indicator(column)} - 1, {len(features) + 1})")
+            declared = {"ml_attr": {"type": "nominal", "num_vals": len(features) + 1}}
+            codes[f"_code{i}"] = code.alias(f"_code{i}", metadata=declared)
+        flags = [f"{code}_flags" for code in codes]
+        parts = df.withColumns(numbers).select("*", *codes.values())
+        if codes:
+            parts = OneHotEncoder(inputCols=list(codes), outputCols=flags).fit(parts).transform(parts)
+        assembled = VectorAssembler(inputCols=[*numbers, *flags], outputCol=name).transform(parts)
+        return assembled.select(*map(col, df.columns), col(name).alias(name, metadata={"ml_attr": {}}))
 
     def encode(self, df: DataFrame, name: str = "features") -> DataFrame:
-        """Add the features as an ``array<double>`` column."""
+        """Add the standardised features as a dense ``array<double>`` column."""
         parts = [f"array({', '.join(feature.scaled_sql for feature in self.numbers)})"]
         active = []
         for i, (column, features) in enumerate(self.indicators.items()):
@@ -138,30 +166,3 @@ class Encoder:
     def to_table(self, spark: SparkSession) -> DataFrame:
         """One row per feature: its position, name, source, fill value, mean and deviation."""
         return small_frame(spark, [(i, *astuple(each)) for i, each in enumerate(self.features)], _TABLE_SCHEMA)
-
-    def _indicator_shares(self, train: DataFrame) -> dict[Feature, float]:
-        groups = list(self.indicators.values())
-        if not groups:
-            return {}
-        active = ", ".join(map(self.active_indicator, self.indicators))
-        counts = train.selectExpr(f"posexplode(array({active}))").groupBy("pos", "col").count().collect()
-        n_rows = sum(n for group, _, n in counts if group == 0)
-        return {groups[group][place - 1]: n / n_rows for group, place, n in counts if place > 0}
-
-
-def _summarise(train: DataFrame, columns: list[str]) -> list[Row]:
-    return moments(train, columns).drop("skewness").collect() if columns else []
-
-
-def _fit_number(feature: Feature, median: float | None, summary: Row) -> Feature:
-    """Derive the moments of the filled column from those of its values, which saves a scan."""
-    if median is None or summary.minimum == summary.maximum:
-        return replace(feature, fill=median or 0.0, mean=median or 0.0, deviation=1.0)
-    n_rows = summary.n_values + summary.n_missing
-    filled, gap = summary.n_missing / n_rows, median - summary.mean
-    variance = summary.std**2 * (summary.n_values - 1) / n_rows + filled * (1 - filled) * gap**2
-    return replace(feature, fill=median, mean=summary.mean + filled * gap, deviation=math.sqrt(variance))
-
-
-def _fit_indicator(feature: Feature, share: float) -> Feature:
-    return replace(feature, mean=share, deviation=math.sqrt(share * (1 - share)) or 1.0)

@@ -2,13 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,9 +13,7 @@ from lintel.frames import small_frame
 from lintel.functions.sql import literal, pick
 from lintel.models.base import FEATURES, LABEL, Examples, with_label
 from lintel.models.features import Encoder
-from lintel.workers import ship_with_tasks
-
-ship_with_tasks(__name__)
+from lintel.models.products import cross_products
 
 INTERCEPT = "(intercept)"
 
@@ -62,35 +57,56 @@ class NormalEquations:
     to chance when features are collinear.
     """
 
-    def __init__(self, encoder: Encoder, rows: DataFrame):
-        """``rows`` holds the encoded features, as an array, and the label."""
-        self._encoder = encoder
-        width = len(encoder.features) + 2
-        augmented = rows.selectExpr(f"concat(array(1D), {FEATURES}, array({LABEL})) AS values")
-        cells = augmented.mapInArrow(_cross_products, "cell bigint, total double").groupBy("cell").sum("total")
-        sums = cells.toArrow().sort_by("cell")["sum(total)"].to_numpy()
-        if not sums.size:
+    def __init__(self, encoder: Encoder, labelled: DataFrame):
+        """``labelled`` holds the unencoded columns and the label."""
+        sums = cross_products(encoder, labelled, LABEL)
+        self.encoder, self.n_rows = encoder, int(sums[0, 0])
+        if not self.n_rows:
             raise ValueError("There are no rows to train on.")
-        sums = sums.reshape(width, width)
-        self.n_rows = int(sums[0, 0])
-        self._means = sums[0, 1:] / self.n_rows
-        self._centred = sums[1:, 1:] - np.outer(sums[0, 1:], self._means)
+        means = sums[0, 1:] / self.n_rows
+        # The sums are over indicators of 0 or 1, which are standardised only here.
+        scaling = [(0.0, 1.0) if each.level is None else (each.mean, each.deviation) for each in encoder.features]
+        shifts, scales = np.array([*scaling, (0.0, 1.0)]).T
+        self._sparse_means, self._scales = means[:-1], scales[:-1]
+        self._means = (means - shifts) / scales
+        self._centred = (sums[1:, 1:] - np.outer(sums[0, 1:], means)) / np.outer(scales, scales)
+        self._varying = np.flatnonzero(np.diag(self._centred)[:-1] > 0)
+        self._variances, self._directions = np.linalg.eigh(self._centred[np.ix_(self._varying, self._varying)])
 
     @classmethod
     def of(cls, features: Encoder, train: DataFrame, target: str) -> NormalEquations:
         """Fit the filling and scaling of ``features`` on ``train`` and sum it as it lies, with no shuffle."""
-        encoder = features.fit(train)
-        return cls(encoder, encoder.encode(with_label(train, target), FEATURES))
+        return cls(features.fit(train), with_label(train, target))
 
     def solve(self, alpha: float = 0.0) -> LinearModel:
         """Minimise squared error plus ``alpha`` times the squared coefficients; of equals, the shortest."""
-        gram, covariances = self._centred[:-1, :-1], self._centred[:-1, -1]
-        varying = np.flatnonzero(np.diag(gram) > 0)
-        system = gram[np.ix_(varying, varying)] + alpha * np.eye(len(varying))
-        coefficients = np.zeros(len(gram))
-        coefficients[varying] = np.linalg.lstsq(system, covariances[varying], rcond=_SINGULAR)[0]
+        variances, directions = self._principal(alpha)
+        coefficients = np.zeros(len(self.encoder.features))
+        coefficients[self._varying] = directions @ (self._centred[self._varying, -1] @ directions / variances)
         intercept = self._means[-1] - self._means[:-1] @ coefficients
-        return LinearModel(self._encoder, tuple(coefficients.tolist()), float(intercept))
+        return LinearModel(self.encoder, tuple(coefficients.tolist()), float(intercept))
+
+    def unexplained_shares(self) -> list[float | None]:
+        """Per feature, the share of its variance that the other features leave unexplained; None if it is constant."""
+        # Rounding leaves an exact dependence with a tiny variance of either sign.
+        variances = np.maximum(self._variances, np.finfo(float).eps * self._variances.max(initial=0))
+        inflation = (self._directions**2 / variances).sum(axis=1) * np.diag(self._centred)[self._varying]
+        shares = dict(zip(self._varying.tolist(), np.minimum(1 / inflation, 1).tolist(), strict=True))
+        return [shares.get(position) for position in range(len(self.encoder.features))]
+
+    def projection(self) -> tuple[np.ndarray, int]:
+        """The matrix M for which ``x @ M @ x`` is the leverage of a sparse row x, and the dimension of the fit."""
+        variances, directions = self._principal()
+        whitening = np.zeros((len(self.encoder.features) + 1, len(variances) + 1))
+        whitening[self._varying + 1, 1:] = directions / np.sqrt(variances) / self._scales[self._varying, None]
+        whitening[0] = [self.n_rows**-0.5, *(-self._sparse_means @ whitening[1:, 1:])]
+        return whitening @ whitening.T, whitening.shape[1]
+
+    def _principal(self, alpha: float = 0.0) -> tuple[np.ndarray, np.ndarray]:
+        """The variances, plus ``alpha``, and the directions in which the features really vary."""
+        variances = self._variances + alpha
+        real = variances > _SINGULAR * variances.max(initial=0)
+        return variances[real], self._directions[:, real]
 
 
 @dataclass(frozen=True)
@@ -101,8 +117,7 @@ class LeastSquares:
 
     def fit(self, examples: Examples) -> LinearModel:
         """Solve the normal equations."""
-        arrays = examples.rows.withColumn(FEATURES, vector_to_array(FEATURES))
-        return NormalEquations(examples.encoder, arrays).solve(self.alpha)
+        return NormalEquations(examples.encoder, examples.labelled).solve(self.alpha)
 
 
 @dataclass(frozen=True)
@@ -113,23 +128,21 @@ class Logistic:
     max_iterations: int = 1000
 
     def fit(self, examples: Examples) -> LinearModel:
-        """Run L-BFGS to convergence. MLlib penalises the mean loss, hence the division by the row count."""
+        """Run L-BFGS to convergence.
+
+        MLlib standardises the sparse vectors itself, but by the sample deviation, and it penalises the mean
+        loss. The penalty is converted for both.
+        """
+        n_rows = examples.n_rows
         fitted = LogisticRegression(
             featuresCol=FEATURES,
             labelCol=LABEL,
             family="binomial",
-            regParam=1 / (self.c * examples.n_rows),
-            standardization=False,
+            regParam=(n_rows - 1) / n_rows / (self.c * n_rows),
             maxIter=self.max_iterations,
             tol=1e-11,
         ).fit(examples.vectors())
-        coefficients = tuple(fitted.coefficients.toArray().tolist())
-        return LinearModel(examples.encoder, coefficients, fitted.intercept, logistic=True)
-
-
-def _cross_products(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The cells of X'X over one partition's rows."""
-    matrices = (batch["values"].flatten().to_numpy().reshape(batch.num_rows, -1) for batch in batches if batch.num_rows)
-    products = sum(matrix.T @ matrix for matrix in matrices)
-    if isinstance(products, np.ndarray):
-        yield pa.record_batch([np.arange(products.size), products.ravel()], names=["cell", "total"])
+        weights = list(zip(fitted.coefficients.toArray().tolist(), examples.encoder.features, strict=True))
+        coefficients = tuple(weight * feature.deviation for weight, feature in weights)
+        intercept = fitted.intercept + sum(weight * feature.mean for weight, feature in weights)
+        return LinearModel(examples.encoder, coefficients, intercept, logistic=True)

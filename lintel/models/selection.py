@@ -5,7 +5,7 @@ Filling and scaling are learned anew for every fit, so held-out rows never leak
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
@@ -17,7 +17,7 @@ from lintel.functions.draws import SEED
 from lintel.functions.sql import col, literal, named
 from lintel.models.base import Examples, Learner, Model, fit_model
 from lintel.models.features import Encoder
-from lintel.models.trees import Forest
+from lintel.models.trees import Forest, fit_size
 from lintel.operators.metrics import stack_models
 from lintel.operators.roc import classifier_metrics, roc_auc
 from lintel.operators.sampling import FOLDS, Lottery, stratified_folds
@@ -27,6 +27,7 @@ CURVE_PERCENTS = (20, 40, 60, 80, 100)
 
 # A forest is several fits already, and a deep one takes much memory, so few are grown at a time.
 _FORESTS_AT_ONCE = 4
+_FOREST_ROWS_AT_ONCE = 200_000
 
 
 @dataclass(frozen=True)
@@ -92,7 +93,7 @@ def cross_validate(task: Task, learners: Mapping[str, Learner], k: int = FOLDS,
     """
     spark = task.rows.sparkSession
     folded = stratified_folds(task.train, task.key, task.label, k, seed)
-    examples = map_jobs(spark, lambda fold: task.examples(folded.where(f"fold != {fold}")).shared_by(k), range(k))
+    examples = map_jobs(spark, lambda fold: task.examples(folded.where(f"fold != {fold}")), range(k))
 
     def validate(job: tuple[Mapping[str, Learner], int]) -> DataFrame:
         family, fold = job
@@ -103,7 +104,8 @@ def cross_validate(task: Task, learners: Mapping[str, Learner], k: int = FOLDS,
 
     jobs = [(family, fold) for fold in range(k) for family in _families(learners)]
     only_forests = all(isinstance(learner, Forest) for learner in learners.values())
-    scores = union_all(map_jobs(spark, validate, jobs, _FORESTS_AT_ONCE if only_forests else CONCURRENT_JOBS))
+    at_once = _forests_at_once(examples[0].n_rows) if only_forests else CONCURRENT_JOBS
+    scores = union_all(map_jobs(spark, validate, jobs, at_once))
     areas = ", ".join(f"max(IF(fold = {fold}, auc, NULL))" for fold in range(k))
     summary = named(n_train="sum(n_positive + n_negative)", fold_aucs=f"array({areas})")
     spread = named(mean_auc="avg(auc)", std_auc="stddev_pop(auc)")
@@ -111,14 +113,20 @@ def cross_validate(task: Task, learners: Mapping[str, Learner], k: int = FOLDS,
 
 
 def grid_search(task: Task, grid: Sequence[Learner], k: int = FOLDS, seed: int = SEED) -> tuple[DataFrame, Model]:
-    """Cross-validate every setting and refit the best, the earliest among ties, on all training rows.
+    """The report of :func:`rank_settings`, and the best setting refitted on the training rows."""
+    report = rank_settings(task, grid, k, seed)
+    return report, task.fit(grid[report.where("is_best").first().setting])
+
+
+def rank_settings(task: Task, grid: Sequence[Learner], k: int = FOLDS, seed: int = SEED) -> DataFrame:
+    """Cross-validate every setting and pick the best, the earliest among ties.
 
     The report has a row per ``setting``, its position in ``grid``, and marks one as ``is_best``.
     """
     validated = cross_validate(task, {str(i): learner for i, learner in enumerate(grid)}, k, seed)
     report = checkpoint(validated.selectExpr("int(model) AS setting", "* EXCEPT (model)"))
     best = report.orderBy(F.desc_nulls_last("mean_auc"), "setting").first().setting
-    return report.withColumn("is_best", F.col("setting") == best), task.fit(grid[best])
+    return report.withColumn("is_best", F.col("setting") == best)
 
 
 def feature_ablation(task: Task, forest: Forest, drop: int = 5) -> DataFrame:
@@ -143,12 +151,22 @@ def feature_ablation(task: Task, forest: Forest, drop: int = 5) -> DataFrame:
 
 
 def learning_curve(
-    task: Task, learner: Learner, percents: Sequence[int] = CURVE_PERCENTS, seed: int = SEED
+    task: Task,
+    learner: Learner,
+    percents: Sequence[int] = CURVE_PERCENTS,
+    seed: int = SEED,
+    keep_largest: Callable[[Model], None] | None = None,
 ) -> DataFrame:
-    """Refit on growing, nested random shares of the training rows; the ROC area on them and on the test rows."""
+    """Refit on growing, nested random shares of the training rows; the ROC area on them and on the test rows.
+
+    If the learner bounds its rows, the shares are of that bound; ``n_fit`` is the true size of each fit.
+    A model is released as soon as it has been scored, but the largest is first passed to ``keep_largest``.
+    """
     spark = task.rows.sparkSession
-    lottery = Lottery(task.train, task.key, ["curve"], seed)
-    sizes = {pct: lottery.n_rows * pct // 100 for pct in sorted(percents, reverse=True)}
+    train = task.train.where(col(task.label).isNotNull())
+    lottery = Lottery(train, task.key, ["curve"], seed)
+    largest = fit_size(learner, lottery.n_rows)
+    sizes = {pct: largest * pct // 100 for pct in sorted(percents, reverse=True)}
     shares = dict(zip(sizes, lottery.winners([("curve", size) for size in sizes.values()]), strict=True))
 
     def refit(pct: int) -> DataFrame:
@@ -156,11 +174,13 @@ def learning_curve(
         if sizes[pct] == 0:
             scored = rows.selectExpr("*", "double(NULL) AS _score")
         else:
-            examples = task.examples(task.train.where(shares[pct])).shared_by(_FORESTS_AT_ONCE)
-            scored = learner.fit(examples).score(rows, "_score")
+            model = learner.fit(task.examples(train.where(shares[pct])))
+            if keep_largest is not None and pct == max(percents):
+                keep_largest(model)
+            scored = model.score(rows, "_score")
         return checkpoint(scored.select(F.lit(pct).alias("train_pct"), "split", col(task.label), "_score"))
 
-    scores = union_all(map_jobs(spark, refit, sizes, _FORESTS_AT_ONCE))
+    scores = union_all(map_jobs(spark, refit, sizes, _forests_at_once(largest)))
     figures = named(
         n_fit="sum(IF(split = 'train', n_positive + n_negative, 0))",
         n_test=literal(task.test.count()),
@@ -170,6 +190,10 @@ def learning_curve(
     return roc_auc(scores, task.label, "_score", ["train_pct", "split"]).groupBy("train_pct").agg(*figures)
 
 
+def _forests_at_once(n_rows: int) -> int:
+    return max(1, min(_FORESTS_AT_ONCE, _FOREST_ROWS_AT_ONCE // max(n_rows, 1)))
+
+
 def _families(learners: Mapping[str, Learner]) -> list[dict[str, Learner]]:
     """Group the learners that one fit can serve."""
     families: dict[object, dict[str, Learner]] = {}

@@ -157,7 +157,11 @@ class CleanedTable:
 
 
 def clean_table(
-    df: DataFrame, coerce: Sequence[str] = (), threshold: float = SPARSE_PCT, keyed: bool = False
+    df: DataFrame,
+    coerce: Sequence[str] = (),
+    threshold: float = SPARSE_PCT,
+    keyed: bool = False,
+    never_fill: Sequence[str] = (),
 ) -> CleanedTable:
     """Fill gaps with medians, drop repeated rows, then make the ``coerce`` columns whole numbers.
 
@@ -170,7 +174,7 @@ def clean_table(
     blanks = {name: f"nullif({quote(name)}, '')" for name in columns_of_kind(df, "categorical", exclude=coerce)}
 
     def learn_fills() -> tuple[Fills, int]:
-        return _median_fills(df, columns_of_kind(df, "numeric"), threshold)
+        return _median_fills(df, columns_of_kind(df, "numeric", exclude=never_fill), threshold)
 
     def deduplicate(rows: DataFrame) -> tuple[DataFrame, Fills]:
         distinct = materialize(parse_numbers(with_columns(drop_duplicates(rows), blanks), coerce))
@@ -186,7 +190,6 @@ def clean_table(
 
 def _median_fills(df: DataFrame, columns: Sequence[str], threshold: float) -> tuple[Fills, int]:
     """The medians of the columns that have gaps, but not too many, and the table's row count."""
-    schema = df.schema
-    n_rows, *gaps = df.selectExpr("count(*)", *(f"count_if({is_missing(schema[name])})" for name in columns)).first()
-    fillable = [name for name, n in zip(columns, gaps, strict=True) if 0 < 100 * n <= threshold * n_rows]
-    return OrderStatistics.of(df, fillable).medians(), n_rows
+    statistics = OrderStatistics.of(df, columns)
+    fillable = [name for name in columns if 0 < 100 * statistics.gaps(name) <= threshold * statistics.n_rows]
+    return statistics.medians(fillable), statistics.n_rows if columns else df.count()

@@ -21,8 +21,6 @@ from lintel.operators.ordering import running_totals
 from lintel.operators.quantiles import OrderStatistics
 from lintel.sources.scratch import checkpoint
 
-MAX_INDICATORS = 2_000
-
 
 @dataclass(frozen=True)
 class Indicator:
@@ -92,9 +90,7 @@ def learn_indicators(df: DataFrame, columns: Sequence[str], drop_first: bool = T
     """The indicators of all levels, by column and level. A column's first is implied by the others."""
     if not columns:
         return []
-    found = level_counts(df, columns).select("column_name", "level").head(MAX_INDICATORS + 1)
-    if len(found) > MAX_INDICATORS:
-        raise ValueError(f"{list(columns)} have over {MAX_INDICATORS} levels; use encode_categories for them.")
+    found = level_counts(df, columns).select("column_name", "level").collect()
     return [
         Indicator(column, level, code)
         for column in columns

@@ -27,7 +27,8 @@ BINS_PER_PASS = 2048
 # The offset lifts the logarithm of the smallest double above zero, so that the two signs stay apart.
 _LEADING_BITS = "shiftright(value, 54)"
 _SIGN_AND_MAGNITUDE = "IF(value = 0, 0L, IF(value < 0, -1L, 1L) * floor(100 * ln(abs(value)) + 80000))"
-_NULL_BIN = -(2**40)
+_MISSING_BIN = -(2**40)
+_INFINITE_BIN = _MISSING_BIN + 1
 
 
 class _Span(NamedTuple):
@@ -38,6 +39,8 @@ class _Span(NamedTuple):
     size: int
     low: float
     high: float
+    mean: float
+    variance: float
 
     def holds(self, position: int) -> bool:
         return self.first <= position < self.first + self.size
@@ -53,30 +56,53 @@ class OrderStatistics:
 
     The first scan counts each column in bins that need no knowledge of its range. Every further scan
     subdivides just the bins that hold a wanted position, which narrows the search about
-    two-thousandfold. All columns share the scans, and only bin counts are collected.
+    two-thousandfold. All columns share the scans, and only bin counts are collected. The first scan
+    also yields gaps, moments and tallies, so that callers need no scans of their own for those.
     """
 
-    def __init__(self, values: DataFrame):
-        """``values`` has only finite double columns, or only bigint columns; nulls are skipped."""
+    def __init__(self, values: DataFrame, codes: Sequence[str] = ()):
+        """``values`` has only double columns, or only bigint columns; what is not finite is skipped.
+
+        The columns named in ``codes`` hold a limited set of whole numbers, each of which gets its own bin.
+        """
         self._values = values
         self.columns = values.columns
         whole_numbers = all(data_type == "bigint" for _, data_type in values.dtypes)
         coarse = _LEADING_BITS if whole_numbers else _SIGN_AND_MAGNITUDE
+        if codes:
+            coarse = f"IF({pick([name in codes for name in self.columns], 'cell')}, bigint(value), {coarse})"
         cells = [(name, 0, quote(name)) for name in self.columns]
-        self._spans, self.n_rows = self._count_bins(cells, coarse) if cells else ([], None)
+        self._spans, self._gaps, self.n_rows = self._count_bins(cells, coarse) if cells else ([], {}, None)
         self._counts = Counter()
         for span in self._spans:
             self._counts[span.column] += span.size
 
     @classmethod
-    def of(cls, df: DataFrame, columns: Sequence[str]) -> OrderStatistics:
-        """Order statistics of numeric columns of any type, skipping nulls, NaN and infinities."""
-        return cls(df.select(*named(**{name: finite(name) for name in columns})))
+    def of(cls, df: DataFrame, columns: Sequence[str], codes: Mapping[str, str] | None = None) -> OrderStatistics:
+        """Order statistics of numeric columns of any type, and tallies of the named SQL expressions ``codes``."""
+        numbers = {**{name: quote(name) for name in columns}, **(codes or {})}
+        return cls(df.select(*named(**{name: f"double({text})" for name, text in numbers.items()})), list(codes or ()))
 
     def count(self, column: str) -> int:
         """How many values the column has."""
         return self._counts[column]
 
+    def gaps(self, column: str) -> int:
+        """How many of the column's cells are null or NaN."""
+        return self._gaps.get(column, 0)
+
+    def tallies(self, code: str) -> dict[int, int]:
+        """How often a column of codes holds each of its values."""
+        return {int(span.low): span.size for span in self._spans if span.column == code}
+
+    def moments(self, column: str, fill: float) -> tuple[float, float]:
+        """The mean and population variance of the column, with ``fill`` wherever it has no finite value."""
+        parts = [(span.size, span.mean - fill, span.variance) for span in self._spans if span.column == column]
+        parts.append((self.n_rows - self.count(column), 0.0, 0.0))
+        n_rows = max(self.n_rows, 1)
+        shift = math.fsum(size * mean for size, mean, _ in parts) / n_rows
+        return fill + shift, math.fsum(size * (spread + (mean - shift) ** 2) for size, mean, spread in parts) / n_rows
+
     def values_at(self, positions: Mapping[str, Collection[int]]) -> dict[str, dict[int, float]]:
         """Per column, the value at each of the zero-based positions of its sorted values."""
         found: dict[str, dict[int, float]] = {column: {} for column in positions}
@@ -92,11 +118,12 @@ class OrderStatistics:
             spans = self._subdivide(unsettled) if unsettled else []
         return found
 
-    def quantiles(self, probs: Sequence[float]) -> dict[str, list[float | None]]:
-        """Per column, the value at position ``p * (n - 1)`` for each ``p``; None without values."""
+    def quantiles(self, probs: Sequence[float], columns: Sequence[str] | None = None) -> dict[str, list[float | None]]:
+        """Per column (by default all), the value at position ``p * (n - 1)`` for each ``p``; None without values."""
         if not all(0 <= p <= 1 for p in probs):
             raise ValueError(f"Probabilities must lie between 0 and 1: {probs}")
-        places = {name: [p * (count - 1) for p in probs] for name, count in self._counts.items()}
+        columns = self.columns if columns is None else columns
+        places = {name: [p * (self.count(name) - 1) for p in probs] for name in columns if self.count(name)}
         values = self.values_at({name: {*map(math.floor, at), *map(math.ceil, at)} for name, at in places.items()})
 
         def interpolate(name: str, place: float) -> float:
@@ -105,12 +132,12 @@ class OrderStatistics:
 
         return {
             name: [interpolate(name, place) for place in places[name]] if name in places else [None] * len(probs)
-            for name in self.columns
+            for name in columns
         }
 
-    def medians(self) -> dict[str, float | None]:
-        """Per column, its median; None without values."""
-        return {name: median for name, (median,) in self.quantiles([0.5]).items()}
+    def medians(self, columns: Sequence[str] | None = None) -> dict[str, float | None]:
+        """Per column (by default all), its median; None without values."""
+        return {name: median for name, (median,) in self.quantiles([0.5], columns).items()}
 
     def _subdivide(self, spans: Sequence[_Span]) -> list[_Span]:
         """Cut all spans into even bins. A span's two ends always land in different ones."""
@@ -120,24 +147,31 @@ class OrderStatistics:
             inside = f"{value} >= {literal(span.low)} AND {value} <= {literal(span.high)}"
             cells.append((span.column, span.first, f"IF({inside}, {value}, NULL)"))
         low, width = pick([s.low for s in spans], "cell"), pick([s.high - s.low for s in spans], "cell")
-        parts, _ = self._count_bins(cells, f"floor((value - {low}) / {width} * {BINS_PER_PASS})")
+        parts, *_ = self._count_bins(cells, f"floor((value - {low}) / {width} * {BINS_PER_PASS})")
         return parts
 
-    def _count_bins(self, cells: Sequence[tuple[str, int, str]], bin_no: str) -> tuple[list[_Span], int]:
-        """In one scan, bin each ``(column, first position, values)``. Returns the bins and the row count."""
+    def _count_bins(
+        self, cells: Sequence[tuple[str, int, str]], bin_no: str
+    ) -> tuple[list[_Span], dict[str, int], int]:
+        """In one scan, bin each ``(column, first position, values)``. Returns the bins, gaps and row count."""
+        no_value = f"IF(abs(double(raw)) = double('inf'), {_INFINITE_BIN}, {_MISSING_BIN})"
+        figures = {"low": "min(value)", "high": "max(value)", "mean": "avg(value)", "variance": "var_pop(value)"}
         bins = (
-            self._values.selectExpr(f"posexplode(array({', '.join(values for *_, values in cells)})) AS (cell, value)")
-            .groupBy("cell", F.expr(f"coalesce({bin_no}, {_NULL_BIN})"))
-            .agg(*named(low="min(value)", high="max(value)", size="count(*)"))
-            .select("cell", "low", "high", "size")
+            self._values.selectExpr(f"posexplode(array({', '.join(values for *_, values in cells)})) AS (cell, raw)")
+            .selectExpr("*", "IF(abs(double(raw)) < double('inf'), raw, NULL) AS value")
+            .groupBy("cell", F.expr(f"coalesce({bin_no}, {no_value}) AS bin"))
+            .agg(*named(size="count(*)", **figures))
             .collect()
         )
         next_position = [first for _, first, _ in cells]
         spans = []
-        for cell, low, high, size in sorted(row for row in bins if row[1] is not None):
-            spans.append(_Span(cells[cell][0], next_position[cell], size, low, high))
+        for cell, _, size, low, high, mean, variance in sorted(row for row in bins if row.low is not None):
+            # Rounding must not move the mean of equal values off them.
+            mean = min(max(mean, low), high)
+            spans.append(_Span(cells[cell][0], next_position[cell], size, low, high, mean, variance))
             next_position[cell] += size
-        return spans, sum(size for cell, _, _, size in bins if cell == 0)
+        gaps = {cells[row.cell][0]: row.size for row in bins if row.bin == _MISSING_BIN}
+        return spans, gaps, sum(row.size for row in bins if row.cell == 0)
 
 
 def quantiles(df: DataFrame, columns: Sequence[str], percents: Sequence[float]) -> DataFrame:

@@ -5,12 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lintel.frames import union_all
+from lintel.concurrency import run_jobs
+from lintel.frames import union_all, with_columns
 from lintel.functions.sql import literal
+from lintel.models import diagnostics
 from lintel.models.linear import NormalEquations
 from lintel.models.selection import score_models
+from lintel.operators.cleaning import fill_gaps
 from lintel.operators.metrics import regression_metrics, stack_models
-from lintel.plans.housing import KEY, TARGET, clean, home_features, readable, value_task
+from lintel.operators.quantiles import OrderStatistics
+from lintel.operators.sampling import train_test_split
+from lintel.plans.housing import KEY, TARGET, clean, home_features, measures, readable
 from lintel.sources.store import Store
 from lintel.sources.tables import read_table
 
@@ -23,12 +28,14 @@ def train_price_regressors(spark: SparkSession, data_dir: str, output_dir: str |
 
     Stores ``price_predictions`` for the test homes and ``price_coefficients``.
     """
-    task = value_task(clean(spark, data_dir).rows)
-    equations = NormalEquations.of(task.features, task.train, TARGET)
+    homes = clean(spark, data_dir).rows
+    rows, features = run_jobs(spark, lambda: train_test_split(homes, KEY), lambda: home_features(homes))
+    train, test = rows.where("split = 'train'"), rows.where("split = 'test'")
+    equations = NormalEquations.of(features, train, TARGET)
     models = {"ols": equations.solve(), "ridge": equations.solve(RIDGE_ALPHA)}
     tables = Store(spark, output_dir).write_all(
         {
-            "price_predictions": lambda: score_models(models, task.test).select(KEY, TARGET, *models),
+            "price_predictions": lambda: score_models(models, test).select(KEY, TARGET, *models),
             "price_coefficients": lambda: union_all(
                 model.coefficient_ranking(spark).select(F.lit(name).alias("model"), "*")
                 for name, model in models.items()
@@ -69,6 +76,25 @@ def price_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     return model.score(listings, "predicted_price").select("delivery_id", KEY, "predicted_price")
 
 
+def variance_inflation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Screen the encoded features for collinearity: how much of each one the others already explain."""
+    homes = clean(spark, data_dir).rows
+    return diagnostics.variance_inflation(home_features(homes), homes)
+
+
+def diagnose_log_price_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit the price on a log scale, and give every home's residual, leverage and influence on the fit.
+
+    The skewed inputs are tamed too: lot size enters as its logarithm, and a flag tells whether there is a pool.
+    """
+    homes = clean(spark, data_dir).rows
+    medians = OrderStatistics.of(homes, measures(homes.drop(TARGET))).medians()
+    filled = fill_gaps(homes, {name: median or 0.0 for name, median in medians.items()}).where(F.col(TARGET) > 0)
+    tamed = with_columns(filled, {"lot_area": "ln(greatest(lot_area, 1))", "has_pool": "int(pool_area > 0)"})
+    found = diagnostics.influence(home_features(tamed), tamed.withColumn("log_price", F.ln(TARGET)), KEY, "log_price")
+    return found.withColumnRenamed("fitted", "fitted_log_price")
+
+
 def _price_equations(spark: SparkSession, data_dir: str) -> NormalEquations:
     homes = clean(spark, data_dir).rows
     return NormalEquations.of(home_features(homes), homes, TARGET)

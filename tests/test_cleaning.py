@@ -1,7 +1,5 @@
 """Gap filling, deduplication, type repair and category encoding."""
 
-import pytest
-
 from lintel.operators import cleaning, columns, encoding
 from lintel.plans import cleaning as cleaning_jobs
 from lintel.plans import preparation
@@ -61,12 +59,11 @@ def test_null_unseen_and_first_levels_encode_as_zeros(frame):
     assert rows(encoded) == [(1, 0, 0), (2, 0, 0), (3, 0, 0), (4, 0, 1)]
 
 
-def test_a_huge_vocabulary_gets_codes_but_no_indicators(spark, many_ranges):
-    df = spark.range(encoding.MAX_INDICATORS + 1).selectExpr("id", "format_string('%05d', id) AS c")
-    with pytest.raises(ValueError, match="encode_categories"):
-        encoding.learn_indicators(df, ["c"])
+def test_thousands_of_levels_all_get_codes_and_indicators(spark, many_ranges):
+    df = spark.range(2500).selectExpr("id", "format_string('%05d', id) AS c")
+    assert [each.code for each in encoding.learn_indicators(df, ["c"])] == list(range(1, 2500))
     coded, _ = encoding.encode_categories(df, ["c"])
-    assert coded.where("id = c").count() == encoding.MAX_INDICATORS + 1
+    assert coded.where("id = c").count() == 2500
 
 
 def test_codes_widen_at_127_levels(spark):

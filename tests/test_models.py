@@ -3,11 +3,11 @@
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark import SparkContext
 from pyspark.ml.classification import DecisionTreeClassifier
-from pyspark.ml.functions import array_to_vector
 
 from lintel.frames import small_frame
-from lintel.models import selection
+from lintel.models import base, selection
 from lintel.models.base import FEATURES, LABEL, classify, fit_model
 from lintel.models.features import Encoder
 from lintel.models.linear import LeastSquares, Logistic
@@ -74,7 +74,7 @@ def test_a_tree_splits_like_the_gini_classifier_and_keeps_finer_leaves(task):
     examples = task.examples()
     tree = Tree(max_depth=3, min_split=40).fit(examples)
     gini = DecisionTreeClassifier(featuresCol=FEATURES, labelCol=LABEL, maxDepth=3, minInstancesPerNode=20)
-    vectors = tree.score(tree.encoder.encode(task.train), "p").withColumn(FEATURES, array_to_vector("features"))
+    vectors = tree.encoder.vectorize(tree.score(task.train, "p"), FEATURES)
     fitted = gini.fit(examples.vectors())
     assert fitted.transform(vectors).where("prediction != int(p > 0.5)").count() == 0
     assert tree.members[0].numNodes > fitted.numNodes
@@ -86,6 +86,41 @@ def test_a_forest_repeats_whatever_the_row_order(task):
     assert rows(first.score(task.test, "p").select("id", "p")) == rows(second.score(task.test, "p").select("id", "p"))
 
 
+def test_a_forest_over_several_partitions_repeats_on_any_cluster(task, monkeypatch, settings):
+    monkeypatch.setattr(base, "ROWS_PER_TASK", 70)
+
+    def scores_with(cores):
+        monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
+        settings({"spark.sql.shuffle.partitions": str(cores)})
+        examples = task.examples(task.train.repartition(cores))
+        assert examples.vectors().rdd.getNumPartitions() == 5
+        return rows(Forest(8, 4).fit(examples).score(task.test, "p").select("id", "p"))
+
+    assert scores_with(2) == scores_with(7)
+
+
+def test_only_trees_that_would_grow_with_the_data_learn_from_a_bounded_sample(task):
+    examples = task.examples()
+    deep, shallow = Tree(max_rows=50).fit(examples), Tree(max_depth=3, max_rows=50).fit(examples)
+    assert (deep.n_fit, shallow.n_fit, examples.at_most(50, seed=1).vectors().count()) == (50, 320, 50)
+    assert deep.members[0].numNodes < 100 and deep.score(task.rows, "p").where("p IS NOT NULL").count() == 400
+    bounded, whole = (Forest(8, None, max_rows=max_rows).fit(examples) for max_rows in (20, 1000))
+    assert (bounded.n_fit, whole.n_fit) == (20, 320) and bounded.sizes == whole.sizes == (2, 2, 2, 2)
+    curve = selection.learning_curve(task, Tree(max_rows=50), percents=[40, 100])
+    assert rows(curve.select("n_fit", "n_test")) == [(20, 80), (50, 80)]
+
+
+def test_compared_models_have_the_figures_worked_by_hand(frame):
+    train = [("train", 1, 0.9, 0.5), ("train", 0, 0.6, 0.5), ("train", 0, 0.2, 0.5), ("train", 1, 0.7, 0.5)]
+    test = [("test", label, sharp, 0.5) for label, sharp in [(1, 0.8), (1, 0.4), (0, 0.4), (0, 0.1), (0, 0.6)]]
+    scores = frame("split string, label int, sharp double, flat double", train + test)
+    # Of the six test pairs, 'sharp' orders four rightly and ties one.
+    assert rows(selection.compare_models(scores, ["sharp", "flat"])) == [
+        ("flat", 4, 5, 0.5, 0.6, 0.5),
+        ("sharp", 4, 5, 0.75, 0.6, 0.75),
+    ]
+
+
 def test_the_first_trees_of_a_forest_are_a_smaller_forest(task):
     forest = Forest(8, 3).fit(task.examples(), stops=[3])
     scores = forest.score_first_trees(task.test, {"three": 3, "eight": 8})
