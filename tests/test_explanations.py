@@ -139,21 +139,23 @@ def test_the_http_endpoint_sends_each_call_once_and_survives_failures(frame, sto
         with sent.open("a") as log:
             log.write(json.dumps([request.full_url, request.get_header("Authorization"), timeout, body]) + "\n")
         prompt = body["messages"][1]["content"]
-        if prompt == "slow":
-            raise TimeoutError
+        if prompt in ("slow", "odd"):
+            raise TimeoutError if prompt == "slow" else ValueError
         return 429 if prompt == "busy" else 200, json.dumps({"choices": [{"message": {"content": prompt.upper()}}]})
 
-    endpoint = HttpEndpoint("https://models.invalid/chat", "small", "made-up-key", tasks=2, transport=transport)
-    requests = frame(REQUESTS, [(i, "be brief", text) for i, text in enumerate(["hi", "slow", "busy", "555-123-4567"])])
+    endpoint = HttpEndpoint("https://models.invalid/chat", "small", "made-up-key", concurrency=2, transport=transport)
+    texts = ["hi", "slow", "busy", "odd", "555-123-4567"]
+    requests = frame(REQUESTS, [(i, "be brief", text) for i, text in enumerate(texts)])
     replies = sorted(completion.store_replies(requests, "request_id", store, "replies", endpoint).collect())
     assert [(row.source, row.remote_text) for row in replies] == [
         ("remote", "HI"),
         ("fallback", None),
         ("fallback", None),
+        ("fallback", None),
         ("blocked", None),
     ]
     calls = [json.loads(line) for line in sent.read_text().splitlines()]
-    assert sorted(body["messages"][1]["content"] for *_, body in calls) == ["busy", "hi", "slow"]
+    assert sorted(body["messages"][1]["content"] for *_, body in calls) == ["busy", "hi", "odd", "slow"]
     for url, authorization, timeout, body in calls:
         assert (url, authorization, timeout) == ("https://models.invalid/chat", "Bearer made-up-key", 15)
         assert (body["model"], body["temperature"], body["max_tokens"]) == ("small", 0, 512)
@@ -161,6 +163,42 @@ def test_the_http_endpoint_sends_each_call_once_and_survives_failures(frame, sto
     assert "made-up-key" not in repr(endpoint)
 
 
+def test_tasks_hold_a_bounded_number_of_calls(frame):
+    endpoint = HttpEndpoint(
+        "https://models.invalid", "small", "made-up", concurrency=16, calls_per_task=5, transport=lambda *_: (200, "")
+    )
+    calls = frame(REQUESTS, [(i % 20, "", "") for i in range(27)]).selectExpr("*", "0D temperature", "9 max_tokens")
+    answered = endpoint(calls)
+    per_task = [row["count"] for row in answered.groupBy("_metadata.file_path").count().collect()]
+    assert max(per_task) <= 5 and sum(per_task) == answered.where("http_status = 200").count() == 27
+
+
+@pytest.mark.parametrize("url, key", [("models.invalid", "made-up-key"), ("https://models.invalid", "made-up\nkey")])
+def test_a_faulty_address_or_key_is_refused_before_any_call(url, key):
+    with pytest.raises(ValueError):
+        HttpEndpoint(url, "small", key)
+
+
+def test_a_stopped_explanation_asks_again_only_for_new_prompts(frame, store):
+    model = LinearModel(Encoder((Feature("x", "x"),)), (1.0,), 0.0, logistic=True)
+    asked = []
+
+    def stopping_once(calls):
+        asked.append(sorted((row.id, row.temperature) for row in calls.collect()))
+        if len(asked) == 2:
+            raise ConnectionAbortedError
+        return echo(calls)
+
+    def run(second_x):
+        df = frame("id int, x double", [(1, 2.0), (2, second_x)])
+        return sorted(completion.explain_predictions(model, df, "id", stopping_once, store=store).collect())
+
+    with pytest.raises(ConnectionAbortedError):
+        run(3.0)
+    assert ['"x":4.0' in row.reply_t0 for row in run(4.0)] == [False, True]
+    assert asked[2:] == [[(2, 0.0)], [(1, 0.7), (2, 0.7)]]
+
+
 def test_a_refused_request_still_gives_its_status_and_body(monkeypatch):
     def refuse(request, timeout):
         raise HTTPError(request.full_url, 429, "Too Many Requests", {}, io.BytesIO(b"slow down"))
