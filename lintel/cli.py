@@ -1,4 +1,4 @@
-"""The command line: list the jobs, run one, or run the workflow's stages."""
+"""The command line: list the jobs, run one, run the workflow's stages, or find an output."""
 
 from __future__ import annotations
 
@@ -8,11 +8,12 @@ import logging
 import sys
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
-from lintel.explain.endpoints import HttpEndpoint
+from lintel.explain.endpoints import CONCURRENCY, HttpEndpoint
 from lintel.plans.catalog import jobs
-from lintel.plans.stages import STAGES, Workflow
+from lintel.plans.stages import STAGE_ORDER, Workflow
+from lintel.sources.receipts import MissingInput
 from lintel.sources.store import MissingOutput, Store
 
 
@@ -25,34 +26,50 @@ def main(argv: Sequence[str] | None = None) -> int:
             print(f"{name:28}{inspect.getdoc(job).splitlines()[0]}")
         return 0
 
-    endpoint = HttpEndpoint.from_environment() if arguments.live else None
-    if arguments.live and endpoint is None:
-        parser.error("--live needs LLM_API_KEY, LLM_API_URL and LLM_MODEL in the environment")
-    logging.basicConfig(format="%(asctime)s %(message)s")
-    logging.getLogger("lintel").setLevel(logging.INFO)
-    store = Store(SparkSession.builder.appName("lintel").getOrCreate(), arguments.output)
     try:
-        result = arguments.action(arguments, store, endpoint)
-    except MissingOutput as error:
+        arguments.action(arguments, parser)
+    except (MissingInput, MissingOutput) as error:
         print(f"lintel: {error}", file=sys.stderr)
         return 1
-    result.show(arguments.show, truncate=40)
     return 0
 
 
-def _run_job(arguments: argparse.Namespace, store: Store, endpoint: HttpEndpoint | None) -> DataFrame:
-    job = jobs()[arguments.job]
-    offered = {"output_dir": store.root, "endpoint": endpoint}
+def _run_job(arguments: argparse.Namespace, parser: argparse.ArgumentParser) -> None:
+    job, endpoint, store = jobs()[arguments.job], _endpoint(arguments, parser), _store(arguments)
+    offered = {"output_dir": store.root, "endpoint": endpoint, "concurrency": arguments.concurrency}
     options = {name: value for name, value in offered.items() if name in inspect.signature(job).parameters}
-    return store.write(f"results/{arguments.job}", job(store.spark, arguments.input, **options))
+    result = store.write(f"results/{arguments.job}", job(store.spark, arguments.input, **options))
+    result.show(arguments.show, truncate=40)
 
 
-def _run_stages(arguments: argparse.Namespace, store: Store, endpoint: HttpEndpoint | None) -> DataFrame:
-    workflow = Workflow(arguments.input, store, endpoint)
+def _run_stages(arguments: argparse.Namespace, parser: argparse.ArgumentParser) -> None:
+    endpoint, store = _endpoint(arguments, parser), _store(arguments)
+    workflow = Workflow(arguments.input, store, endpoint, arguments.csv, arguments.tune)
     if arguments.only is None:
-        return workflow.run(arguments.redo)
-    workflow.run_stage(arguments.only, arguments.redo)
-    return store.read(STAGES[arguments.only].result)
+        result = workflow.run(arguments.redo)
+    elif arguments.only in workflow.stages:
+        workflow.run_stage(arguments.only, arguments.redo)
+        result = store.read(workflow.stages[arguments.only].result)
+    else:
+        parser.error(f"with these options the stages are {', '.join(workflow.stages)}")
+    result.show(arguments.show, truncate=40)
+
+
+def _print_path(arguments: argparse.Namespace, parser: argparse.ArgumentParser) -> None:
+    print(_store(arguments).current(arguments.name))
+
+
+def _endpoint(arguments: argparse.Namespace, parser: argparse.ArgumentParser) -> HttpEndpoint | None:
+    endpoint = HttpEndpoint.from_environment(concurrency=arguments.concurrency) if arguments.live else None
+    if arguments.live and endpoint is None:
+        parser.error("--live needs LLM_API_KEY, LLM_API_URL and LLM_MODEL in the environment")
+    return endpoint
+
+
+def _store(arguments: argparse.Namespace) -> Store:
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("lintel").setLevel(logging.INFO)
+    return Store(SparkSession.builder.appName("lintel").getOrCreate(), arguments.output)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -60,6 +77,7 @@ def _parser() -> argparse.ArgumentParser:
     common.add_argument("--input", required=True, help="the folder of the <table>.parquet inputs")
     common.add_argument("--output", required=True, help="the folder for all outputs")
     common.add_argument("--live", action="store_true", help="ask the hosted model that the environment names")
+    common.add_argument("--concurrency", type=int, default=CONCURRENCY, metavar="N", help="most open calls to it")
     common.add_argument("--show", type=int, default=20, metavar="N", help="how many result rows to print")
 
     parser = argparse.ArgumentParser(prog="lintel", description="Clean, profile, model and explain housing tables.")
@@ -68,8 +86,14 @@ def _parser() -> argparse.ArgumentParser:
     run = commands.add_parser("run", parents=[common], help="run one job and store its result")
     run.add_argument("job", choices=jobs(), metavar="JOB")
     run.set_defaults(action=_run_job)
-    stages = commands.add_parser("stages", parents=[common], help="run or resume the five-stage workflow")
-    stages.add_argument("--only", choices=STAGES, help="run just this stage")
+    stages = commands.add_parser("stages", parents=[common], help="run or resume the workflow")
+    stages.add_argument("--csv", action="store_true", help="take the input as a folder of housing CSV files")
+    stages.add_argument("--tune", action="store_true", help="search for the best forest before training")
+    stages.add_argument("--only", choices=STAGE_ORDER, help="run just this stage")
     stages.add_argument("--redo", action="store_true", help="run finished stages again")
     stages.set_defaults(action=_run_stages)
+    path = commands.add_parser("path", help="print the folder of an output's current version")
+    path.add_argument("name", metavar="NAME")
+    path.add_argument("--output", required=True, help="the folder for all outputs")
+    path.set_defaults(action=_print_path)
     return parser

@@ -7,6 +7,7 @@ from itertools import product
 from pyspark.sql import DataFrame, SparkSession
 
 from lintel.concurrency import run_jobs
+from lintel.frames import small_frame
 from lintel.functions.sql import literal, pick
 from lintel.models import selection
 from lintel.models.base import Learner, Model, classify
@@ -22,6 +23,7 @@ from lintel.sources.store import Store
 from lintel.sources.tables import read_table
 
 VALUE_MODEL = "value_model"
+GRID_REPORT = "forest_grid"
 
 LOGISTIC_MODELS = {"baseline": Logistic(c=1.0), "strong": Logistic(c=0.01)}
 CONTROLLED_TREE = Tree(max_depth=5, min_split=20)
@@ -67,12 +69,14 @@ def train_value_classifier(spark: SparkSession, data_dir: str, output_dir: str |
 def train_tree_models(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Train four trees, a forest and boosted trees, and compare their fit on training and held-out homes.
 
-    Stores ``tree_scores`` for every home and ``forest_top_features``.
+    Stores ``tree_scores`` for every home, ``forest_top_features``, and ``fit_sizes``: the rows that each model saw.
     """
     task = _task(spark, data_dir)
     models = selection.fit_models(task, TREE_MODELS)
+    fit_sizes = [(name, model.n_fit) for name, model in models.items()]
     tables = Store(spark, output_dir).write_all(
         {
+            "fit_sizes": lambda: small_frame(spark, fit_sizes, "model string, n_fit bigint"),
             "tree_scores": lambda: selection.score_models(models, task.rows).select(KEY, "split", "label", *models),
             "forest_top_features": lambda: models["forest"].importances(spark).where("importance_rank <= 5"),
         }
@@ -84,15 +88,29 @@ def tune_and_save_forest(spark: SparkSession, data_dir: str, output_dir: str | N
     """Cross-validate eighteen forest settings, save the best with its preprocessing, and prove that it reloads."""
     store = Store(spark, output_dir)
     task = _task(spark, data_dir)
-    report, best = selection.grid_search(task, FOREST_GRID)
-    _save_and_verify(best, task.test, store)
+    report = store_forest_search(task, store)
+    _save_and_verify(task.fit(chosen_forest(store)), task.test, store)
+    return report
+
+
+def store_forest_search(task: Task, store: Store) -> DataFrame:
+    """Cross-validate the forest settings, and store each one's fold results with the winner marked."""
+    report = selection.rank_settings(task, FOREST_GRID)
     settings = {
         "n_trees": [forest.n_trees for forest in FOREST_GRID],
         "max_depth": [forest.max_depth or 0 for forest in FOREST_GRID],
         "min_leaf": [forest.min_leaf for forest in FOREST_GRID],
     }
     described = (f"int({pick(values, 'setting')}) AS {name}" for name, values in settings.items())
-    return store.write("forest_grid", report.selectExpr(*described, "n_train", "fold_aucs", "mean_auc", "is_best"))
+    return store.write(GRID_REPORT, report.selectExpr(*described, "n_train", "fold_aucs", "mean_auc", "is_best"))
+
+
+def chosen_forest(store: Store) -> Forest:
+    """The winner of the stored search, or the standard forest where there has been none."""
+    if not store.has(GRID_REPORT):
+        return FOREST
+    winner = store.read(GRID_REPORT).where("is_best").first()
+    return Forest(winner.n_trees, winner.max_depth or None, winner.min_leaf)
 
 
 def logistic_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:

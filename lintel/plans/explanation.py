@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from lintel.explain import completion, offline, prompts
-from lintel.explain.endpoints import Endpoint, HttpEndpoint, RecordedEndpoint, answer_text, first_answers
+from lintel.explain.endpoints import CONCURRENCY, Endpoint, HttpEndpoint, RecordedEndpoint, answer_text, first_answers
 from lintel.explain.validation import validate_json
 from lintel.functions.sql import named, percent
 from lintel.models.storage import load_model, save_model
 from lintel.operators.joins import salted_join
-from lintel.plans.classification import FOREST, VALUE_MODEL
+from lintel.plans.classification import VALUE_MODEL, chosen_forest
 from lintel.plans.housing import KEY, clean, model_inputs, unique_homes, value_task
 from lintel.sources.store import Store
 from lintel.sources.tables import read_table
@@ -30,9 +30,9 @@ def explain_predictions(
     store = Store(spark, output_dir)
     homes = clean(spark, data_dir).rows
     if not store.has(VALUE_MODEL):
-        save_model(value_task(homes).fit(FOREST), store, VALUE_MODEL)
+        save_model(value_task(homes).fit(chosen_forest(store)), store, VALUE_MODEL)
     model = load_model(store, VALUE_MODEL)
-    explanations = completion.explain_predictions(model, homes, KEY, endpoint, model_inputs(homes))
+    explanations = completion.explain_predictions(model, homes, KEY, endpoint, model_inputs(homes), store=store)
     return store.write("explanations", explanations).select(
         KEY, "probability", "predicted_class", "status", "prediction_label", "confidence_level", "reply_t0", "reply_t7"
     )
@@ -72,13 +72,18 @@ def complete_prompts(
     return _stored_replies(Store(spark, output_dir), data_dir, "replies", endpoint)
 
 
-def complete_prompts_live(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def complete_prompts_live(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    concurrency: int = CONCURRENCY,
+) -> DataFrame:
     """Send every unblocked prompt to the hosted model that the environment names, and store the replies.
 
     Without ``LLM_API_KEY`` nothing is sent, and the replies are the stock ones with source 'offline'.
     Those are stored apart, so that a later run with a key still asks for real ones.
     """
-    endpoint = HttpEndpoint.from_environment()
+    endpoint = HttpEndpoint.from_environment(concurrency=concurrency)
     name = "live_replies" if endpoint else "offline_replies"
     return _stored_replies(Store(spark, output_dir), data_dir, name, endpoint)
 

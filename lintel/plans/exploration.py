@@ -22,16 +22,23 @@ INSPECTED_POSITIONS = (0, 1, 2, 3, 4, 10, 100, 500)
 def explore_homes(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Run the whole exploration, store every report and chart table, and return each numeric column's profile."""
     store = Store(spark, output_dir)
-    raw = read_table(spark, data_dir, "homes")
-    raw_reports = {
-        "null_report": lambda: cleaning.null_report(raw),
-        "duplicate_report": lambda: cleaning.duplicate_report(raw),
-        "null_drift": lambda: cleaning.null_drift(raw, cleaning.drop_duplicates(raw)),
-    }
-    _, profile = run_jobs(
-        spark, lambda: store.write_all(raw_reports), lambda: _explore_cleaned(clean(spark, data_dir).rows, store)
+
+    def clean_and_explore() -> DataFrame:
+        homes = clean(spark, data_dir).rows
+        return run_jobs(spark, lambda: explore_cleaned(homes, store), lambda: store.write("cleaned_homes", homes))[0]
+
+    return run_jobs(spark, clean_and_explore, lambda: explore_raw(read_table(spark, data_dir, "homes"), store))[0]
+
+
+def explore_raw(raw: DataFrame, store: Store) -> None:
+    """Store the reports on the gaps and copies of a raw table."""
+    store.write_all(
+        {
+            "null_report": lambda: cleaning.null_report(raw),
+            "duplicate_report": lambda: cleaning.duplicate_report(raw),
+            "null_drift": lambda: cleaning.null_drift(raw, cleaning.drop_duplicates(raw)),
+        }
     )
-    return profile
 
 
 def describe_tables(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -136,7 +143,7 @@ def _price_report(homes: DataFrame) -> DataFrame:
     )
 
 
-def _explore_cleaned(homes: DataFrame, store: Store) -> DataFrame:
+def explore_cleaned(homes: DataFrame, store: Store) -> DataFrame:
     """Store the reports on the cleaned homes, and return their column profile."""
     columns = measures(homes)
 
@@ -176,7 +183,6 @@ def _explore_cleaned(homes: DataFrame, store: Store) -> DataFrame:
         store.write_all({"chart_box": chart.stats, "chart_box_fliers": chart.fliers})
 
     per_home = {
-        "cleaned_homes": lambda: homes,
         "chart_line": lambda: charts.line_series(homes, KEY, TARGET),
         "chart_scatter": lambda: charts.scatter_points(homes, "gr_liv_area", TARGET, "overall_qual"),
     }

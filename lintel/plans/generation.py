@@ -3,36 +3,21 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
-from lintel.functions.draws import SEED, choice, integers, log_normal, normal, weighted_choice, zero_inflated
+from lintel.functions.draws import choice, integers, log_normal, normal, weighted_choice, zero_inflated
 from lintel.operators import sampling, synthesis
-from lintel.plans.housing import HOME_SCHEMA, KEY, TARGET, unique_homes
-from lintel.sources.scratch import checkpoint, materialize
+from lintel.plans.housing import KEY, unique_homes
+from lintel.sources.scratch import checkpoint
 from lintel.sources.tables import read_table
 
-# How each column of an invented home is distributed. Weights are percentages.
-HOME_DISTRIBUTIONS = {
-    "neighborhood": weighted_choice(
-        {f"District {number}": share for number, share in enumerate((14, 13, 11, 10, 9, 9, 8, 8, 9, 9), start=1)}
-    ),
-    "bldg_type": weighted_choice({"Detached": 72, "RowEnd": 12, "TwinUnit": 6, "RowMid": 5, "Converted": 5}),
-    "house_style": weighted_choice({"OneFloor": 45, "TwoFloor": 30, "1.5Loft": 12, "Stepped": 8, "Raised Entry": 5}),
-    "overall_qual": weighted_choice({1: 1, 2: 3, 3: 5, 4: 9, 5: 14, 6: 20, 7: 20, 8: 14, 9: 9, 10: 5}),
-    "overall_cond": choice([str(rating) for rating in range(1, 11)]),
-    "year_built": integers(1900, 2022),
-    "total_bsmt_sf": normal(1000, 350, bounds=(0, 3000)),
+# How each column of the synthetic table is distributed. Weights are percentages.
+DISTRIBUTIONS = {
+    "lot_area": log_normal(9.0, 0.5),
     "gr_liv_area": normal(1500, 400, bounds=(500, 4000)),
-    "full_bath": weighted_choice({0: 3, 1: 40, 2: 50, 3: 7}),
-    "bedroom_abv_gr": weighted_choice({1: 3, 2: 15, 3: 45, 4: 28, 5: 7, 6: 2}),
+    "year_built": integers(1900, 2022),
     "garage_cars": weighted_choice({0: 5, 1: 15, 2: 55, 3: 20, 4: 5}),
+    "overall_cond": choice([str(rating) for rating in range(1, 11)]),
     "pool_area": zero_inflated(0.03, integers(100, 799)),
-    "misc_val": zero_inflated(0.05, integers(500, 14_999)),
-    "lot_area": log_normal(9.0, 0.5),
-    "sale_condition": weighted_choice(
-        {"Regular": 82, "Distressed": 7, "Unfinished": 6, "LandSwap": 1, "Bundled": 2, "Kin": 2}
-    ),
-    "alley": choice(["Cinder", "Cobbled"]),
 }
 
 # The true price: a base, dollars per unit of each column, and 300 off for each year of age in 2023.
@@ -50,14 +35,6 @@ PRICE_RULE = {
 }
 
 # The share of each column that is blanked, and the number of rows that are repeated.
-GENERATED_GAPS = {
-    "total_bsmt_sf": 0.08,
-    "garage_cars": 0.05,
-    "pool_area": 0.06,
-    "misc_val": 0.04,
-    "lot_area": 0.03,
-    "alley": 0.93,
-}
 INJECTED_GAPS = {
     "overall_qual": 0.05,
     "gr_liv_area": 0.08,
@@ -68,24 +45,10 @@ INJECTED_GAPS = {
 COPIES = 30
 
 
-def invent_homes(spark: SparkSession, n: int, seed: int = SEED) -> DataFrame:
-    """A raw housing table of ``n`` invented homes with gaps and copies, shuffled by ``row_pos``."""
-    drawn = synthesis.synthesize_table(spark, n, HOME_DISTRIBUTIONS, KEY, seed)
-    priced = synthesis.linear_target(drawn, KEY, **PRICE_RULE, seed=seed).withColumnRenamed("target", TARGET)
-    gappy = synthesis.inject_nulls(materialize(priced.to(StructType.fromDDL(HOME_SCHEMA))), KEY, GENERATED_GAPS, seed)
-    return sampling.shuffle_rows(synthesis.inject_duplicates(gappy, KEY, COPIES, seed), seed)
-
-
-def generate_homes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Invent a complete raw housing table with as many homes as the real one, to rehearse the workflow on."""
-    return invent_homes(spark, _count_homes(spark, data_dir))
-
-
 def synthesize_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Draw a table with one row per home and one column of each kind of distribution."""
-    columns = ("lot_area", "gr_liv_area", "year_built", "garage_cars", "overall_cond", "pool_area")
-    distributions = {name: HOME_DISTRIBUTIONS[name] for name in columns}
-    return synthesis.synthesize_table(spark, _count_homes(spark, data_dir), distributions)
+    n_homes = read_table(spark, data_dir, "homes").select(KEY).distinct().count()
+    return synthesis.synthesize_table(spark, n_homes, DISTRIBUTIONS)
 
 
 def linear_target(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,7 +70,3 @@ def inject_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def shuffle_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Put the raw rows in a seeded random order and give them fresh positions."""
     return sampling.shuffle_rows(read_table(spark, data_dir, "homes"))
-
-
-def _count_homes(spark: SparkSession, data_dir: str) -> int:
-    return read_table(spark, data_dir, "homes").select(KEY).distinct().count()

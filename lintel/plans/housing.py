@@ -15,6 +15,8 @@ from lintel.operators.sampling import random_split
 from lintel.sources.tables import read_table
 
 KEY = "home_id"
+# Records from CSV files may lack a home_id or share one, so they are numbered in this column.
+RECORD_KEY = "record_id"
 TARGET = "sale_price"
 ROLES = {KEY: "id", TARGET: "target", "alley": "dropped"}
 CATEGORIES = ("neighborhood", "bldg_type", "house_style", "sale_condition")
@@ -54,9 +56,14 @@ def unique_homes(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame
     return drop_duplicates(homes.select(KEY, *columns) if columns else homes)
 
 
+def key_of(homes: DataFrame) -> str:
+    """The column that tells the rows of a cleaned table apart."""
+    return RECORD_KEY if RECORD_KEY in homes.columns else KEY
+
+
 def measures(homes: DataFrame) -> list[str]:
     """The numeric columns that measure something, which the id does not."""
-    return columns_of_kind(homes, "numeric", exclude=[KEY])
+    return columns_of_kind(homes, "numeric", exclude=[KEY, RECORD_KEY])
 
 
 def unique_measures(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,17 +74,17 @@ def unique_measures(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean(spark: SparkSession, data_dir: str) -> CleanedTable:
     """The homes with gaps filled, each once, and with the condition as a whole number."""
-    return clean_table(read_table(spark, data_dir, "homes"), coerce=NUMBERS_AS_TEXT, keyed=True)
+    return clean_table(read_table(spark, data_dir, "homes"), coerce=NUMBERS_AS_TEXT, keyed=True, never_fill=[KEY])
 
 
 def model_inputs(homes: DataFrame) -> list[str]:
     """The columns that models learn from and prompts show: all that have no other role."""
-    return [name for name in homes.columns if name not in ROLES]
+    return [name for name in homes.columns if name not in (*ROLES, RECORD_KEY)]
 
 
 def home_features(cleaned: DataFrame) -> Encoder:
     """The unscaled features of the model inputs, with the levels of all homes."""
-    return Encoder.discover(cleaned, exclude=ROLES)
+    return Encoder.discover(cleaned, exclude=(*ROLES, RECORD_KEY))
 
 
 def value_task(cleaned: DataFrame, hold_out: bool = True) -> Task:
@@ -88,10 +95,10 @@ def value_task(cleaned: DataFrame, hold_out: bool = True) -> Task:
     (label, _), split, features = run_jobs(
         cleaned.sparkSession,
         lambda: above_median(cleaned, TARGET),
-        lambda: random_split(cleaned, KEY) if hold_out else F.lit("train"),
+        lambda: random_split(cleaned, key_of(cleaned)) if hold_out else F.lit("train"),
         lambda: home_features(cleaned),
     )
-    return Task(cleaned.withColumns({"split": split, "label": label}), features, KEY)
+    return Task(cleaned.withColumns({"split": split, "label": label}), features, key_of(cleaned))
 
 
 def readable(listings: DataFrame) -> DataFrame:

@@ -30,6 +30,10 @@ class Files:
         """The bytes stored at or under ``path``."""
         return self._system.getContentSummary(self._path(path)).getLength()
 
+    def exists(self, path: str) -> bool:
+        """Whether there is a file or folder at ``path``."""
+        return self._system.exists(self._path(path))
+
     def is_folder(self, path: str) -> bool:
         """Whether the existing ``path`` is a folder rather than a file."""
         return self._system.getFileStatus(self._path(path)).isDirectory()

@@ -20,6 +20,14 @@ def test_a_job_stores_its_outputs_and_its_result(odd_dir, store, capsys):
     assert store.has("homes_copy") and store.read("results/load_or_build_table").count() == 2
 
 
+def test_the_current_folder_of_an_output_is_printed(spark, store, capsys):
+    for n_rows in (1, 2):
+        store.write("numbers", spark.range(n_rows))
+    assert cli.main(["path", "numbers", "--output", store.root]) == 0
+    assert spark.read.parquet(capsys.readouterr().out.strip()).count() == 2
+    assert cli.main(["path", "letters", "--output", store.root]) == 1
+
+
 def test_going_live_needs_a_configured_service(monkeypatch, capsys):
     monkeypatch.delenv("LLM_API_KEY", raising=False)
     with pytest.raises(SystemExit):

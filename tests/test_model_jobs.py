@@ -4,12 +4,15 @@ import json
 import math
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from lintel import cli
 from lintel.models.storage import load_model
-from lintel.plans import classification, explanation, generation, preparation, regression, sql, stages, streams
+from lintel.models.trees import Forest
+from lintel.plans import classification, explanation, preparation, regression, sql, stages, streams
 from lintel.sources.store import MissingOutput
+from tests.invented_homes import invent_homes
 from tests.support import design_matrix, expected_frame, newton_logistic, pairwise_auc, ridge, rows, run_sql
 
 BOTH = pytest.mark.parametrize("homes", ["sample_dir", "odd_dir"], indirect=True)
@@ -69,6 +72,52 @@ def test_coefficients_equal_the_closed_form(spark, homes, job, alpha):
         assert ranked.coefficient.abs().round(4).is_monotonic_decreasing and len(ranked) == len(coefficients)
 
 
+@BOTH
+def test_inflation_factors_equal_a_regression_for_each_feature(spark, homes):
+    found = indexed(regression.variance_inflation(spark, homes.dir), "feature")
+    assert set(found.index) == set(homes.features.columns)
+    for name, values in homes.features.items():
+        others = homes.features.drop(columns=name)
+        errors = values - others @ np.linalg.lstsq(others, values, rcond=1e-9)[0]
+        if values.nunique() == 1 or errors.var() < 1e-8 * values.var():
+            assert found.status[name] == ("constant" if values.nunique() == 1 else "collinear")
+            assert pd.isna(found.vif[name])
+        else:
+            assert tuple(found.loc[name]) == ("ok", pytest.approx(values.var() / errors.var()))
+
+
+@BOTH
+def test_influence_equals_that_from_the_hat_matrix(spark, homes):
+    filled = homes.cleaned.fillna(homes.cleaned.median(numeric_only=True).fillna(0)).query("sale_price > 0")
+    tamed = filled.assign(lot_area=np.log(filled.lot_area.clip(lower=1)), has_pool=filled.pool_area > 0)
+    design, log_price = design_matrix(tamed, tamed, tamed).assign(one=1.0).to_numpy(), np.log(filled.sale_price)
+    hat = design @ np.linalg.pinv(design, rcond=1e-9)
+    residual, leverage, dimension = log_price - hat @ log_price, np.diag(hat), round(np.trace(hat))
+    error_variance = (residual**2).sum() / (len(filled) - dimension)
+    remainder = np.where(leverage > 0.999999, np.nan, 1 - leverage)
+
+    found = indexed(regression.diagnose_log_price_model(spark, homes.dir))
+    distance = residual**2 * leverage / (dimension * error_variance * remainder**2)
+    expected = [log_price, hat @ log_price, residual, leverage, distance]
+    np.testing.assert_allclose(found, np.column_stack(expected), rtol=1e-6, atol=1e-9)
+
+
+def test_thousands_of_levels_are_encoded_and_learned_from(spark, sample_dir, store, tmp_path):
+    raw = spark.read.parquet(f"{sample_dir}/homes.parquet").toPandas().drop_duplicates("home_id")
+    many = pd.concat([raw, raw]).assign(home_id=range(3000), neighborhood=[f"Area {n % 2100:04d}" for n in range(3000)])
+    many.to_parquet(tmp_path / "homes.parquet", index=False)
+    cleaned = expected_frame(tmp_path, "clean_homes").set_index("home_id").sort_index()
+
+    table = indexed(preparation.prepare_training_table(spark, str(tmp_path), store.root))
+    expected = design_matrix(cleaned, cleaned[table.split == "train"], cleaned)
+    np.testing.assert_allclose(np.stack(table.features), expected, atol=1e-9)
+    encoded = indexed(preparation.one_hot_encode(spark, str(tmp_path), store.root))
+    assert (np.stack(encoded.indicators) == (expected.iloc[:, 11:] > 0)).all(axis=None)
+    assert encoded.active_names[2099][0] == "neighborhood_Area 2099"
+    scores = indexed(classification.decision_tree_scores(spark, str(tmp_path))).query("split == 'test'")
+    assert pairwise_auc(scores.label, scores.probability) >= 0.85
+
+
 @BOTH
 def test_listings_are_priced_with_the_training_statistics(spark, homes):
     coefficients, intercept = ridge(homes.features, homes.cleaned.sale_price, 1)
@@ -105,7 +154,7 @@ def test_regressor_figures_follow_from_the_stored_predictions(spark, homes, stor
 
 
 def test_regression_recovers_the_signal_planted_in_invented_homes(spark, tmp_path):
-    generation.invent_homes(spark, 1500).drop("row_pos").write.parquet(str(tmp_path / "homes.parquet"))
+    invent_homes(spark, 1500).drop("row_pos").write.parquet(str(tmp_path / "homes.parquet"))
     for row in regression.train_price_regressors(spark, str(tmp_path)).collect():
         assert row.test_r2 >= 0.86 and row.top_features[:2] == ["overall_qual", "gr_liv_area"]
 
@@ -247,3 +296,4 @@ def test_tuning_saves_the_best_of_eighteen_forests(spark, homes, store):
     assert len(grid.drop_duplicates(["n_trees", "max_depth", "min_leaf"])) == 18
     assert grid.mean_auc.min() >= 0.87 and best.mean_auc == grid.mean_auc.max() >= 0.91
     assert sum(load_model(store, classification.VALUE_MODEL).sizes) == best.n_trees
+    assert classification.chosen_forest(store) == Forest(best.n_trees, best.max_depth or None, best.min_leaf)

@@ -9,6 +9,7 @@ import pytest
 
 from lintel.operators import sampling, synthesis
 from lintel.plans import generation, preparation
+from tests.invented_homes import GAPS, invent_homes
 from tests.support import expected_frame, rows
 
 
@@ -89,8 +90,9 @@ class TestJobs:
 
     def test_injected_nulls(self, spark):
         blanked = self.by_home(generation.inject_nulls(spark, self.data_dir))
-        for name, share in generation.INJECTED_GAPS.items():
-            assert blanked[name].isna().sum() == self.n * round(100 * share) // 100
+        percents = {"overall_qual": 5, "gr_liv_area": 8, "year_built": 3, "full_bath": 6, "bedroom_abv_gr": 4}
+        for name, percent in percents.items():
+            assert blanked[name].isna().sum() == self.n * percent // 100
             assert (blanked[name].isna() | (blanked[name] == self.homes[name])).all()
         overlap = blanked.isna().corr().to_numpy() - np.eye(5)
         assert np.abs(overlap).max() < 5 / math.sqrt(self.n)
@@ -126,9 +128,9 @@ class TestJobs:
         assert np.abs(table.corr().to_numpy() - np.eye(7)).max() < 5 / math.sqrt(self.n)
 
     def test_generated_homes_have_exactly_the_planted_defects(self, spark):
-        table = generation.generate_homes(spark, self.data_dir).toPandas().drop(columns="row_pos")
+        table = invent_homes(spark, self.n).toPandas().drop(columns="row_pos")
         distinct = table.drop_duplicates()
         assert (len(table), len(distinct)) == (self.n + 30, self.n)
-        gaps = {name: self.n * round(100 * share) // 100 for name, share in generation.GENERATED_GAPS.items()}
+        gaps = {name: self.n * round(100 * share) // 100 for name, share in GAPS.items()}
         assert {name: n for name, n in distinct.isna().sum().items() if n} == gaps
         assert distinct.overall_qual.corr(distinct.sale_price) > 0.55
