@@ -9,6 +9,7 @@ and short paragraphs that a line-by-line decision would lose.
 from __future__ import annotations
 
 import math
+import re
 from collections import Counter
 
 import numpy as np
@@ -24,6 +25,14 @@ LINK_SHARE = 0.7
 SIBLING_SHARE = 0.2
 # Content counts this many times where the page's headline stands.
 HEADLINE_WEIGHT = 3
+# A headline may stand this many lines ahead of its article.
+HEADLINE_REACH = 3
+
+# Titles with which a part of a page announces that it is not the article.
+_FURNITURE_TITLE = re.compile(
+    r"(\d+ |reader |leave a )?(comments?|responses|reply|replies)( \(\d+\))?:?|advertisement|related (articles|posts)",
+    re.IGNORECASE,
+)
 
 
 def extract_main_text(pages: DataFrame, sigma: float = 1.0) -> DataFrame:
@@ -46,17 +55,15 @@ def extract_main_text(pages: DataFrame, sigma: float = 1.0) -> DataFrame:
 
 def main_text(html: str, sigma: float = 1.0) -> str:
     """The article of one page."""
-    lines, blocks = read_lines(html)
-    if not lines:
+    page = _Page(*read_lines(html))
+    eligible = page.eligible_lines()
+    if not eligible.any():
         return ""
-    eligible = _eligible(lines, blocks)
-    ratios = np.array([max(len(line.text) - line.n_linked, 1) / max(line.n_tags, 1) for line in lines]) * eligible
+    ratios = np.array([max(len(line.text) - line.n_linked, 1) / max(line.n_tags, 1) for line in page.lines])
     # The root keeps one huge paragraph from being a cluster of its own.
-    smoothed = smooth(np.sqrt(ratios), sigma) * eligible
-    content = (smoothed >= cluster_threshold(smoothed)) & eligible
-    if not content.any():
-        return ""
-    return "\n".join(lines[place].text for place in np.flatnonzero(_region(lines, blocks, content) & eligible))
+    smoothed = smooth(np.sqrt(ratios * eligible), sigma) * eligible
+    region = page.region_around(smoothed >= cluster_threshold(smoothed))
+    return "\n".join(page.lines[place].text for place in np.flatnonzero(region & eligible))
 
 
 def smooth(values: np.ndarray, sigma: float) -> np.ndarray:
@@ -74,87 +81,98 @@ def cluster_threshold(values: np.ndarray) -> float:
     return threshold
 
 
-def _inside(blocks: list[Block], marked: list[bool]) -> list[bool]:
-    """Which blocks are marked or lie inside a marked one."""
-    inside = list(marked)
-    for number, block in enumerate(blocks):
-        inside[number] = inside[number] or inside[block.parent]
-    return inside
-
-
-def _totals(blocks: list[Block], amounts: list[int]) -> list[int]:
-    """Each block's amount plus those of all blocks inside it."""
-    totals = list(amounts)
-    for number in range(len(blocks) - 1, 0, -1):
-        totals[blocks[number].parent] += totals[number]
-    return totals
-
-
-def _eligible(lines: list[Line], blocks: list[Block]) -> np.ndarray:
-    """Which lines the markup does not rule out as furniture, as navigation or as lying outside the article."""
-    own_chars = [0] * len(blocks)
-    for line in lines:
-        own_chars[line.block] += 0 if blocks[line.block].tag in HEADINGS else len(line.text) - line.n_linked
-    chars = _totals(blocks, own_chars)
-    mains, headlines = (_totals(blocks, [block.tag == tag for block in blocks]) for tag in ("main", "h1"))
-    in_article, in_main = (_inside(blocks, [block.tag == tag for block in blocks]) for tag in ("article", "main"))
-
-    def is_furniture(number: int, block: Block) -> bool:
-        # A marked element can also be a wrapper around the whole page, or hold the article's own headline.
-        wraps = block.tag in ("html", "body") or mains[number]
-        wraps = wraps or block.tag in CONTAINERS and headlines[number] and chars[number] > chars[0] / 2
-        heads_article = in_article[number] and (block.tag == "header" or headlines[number])
-        return not wraps and not heads_article
-
-    furniture = _inside(blocks, [block.furniture and is_furniture(number, block) for number, block in enumerate(blocks)])
-    eligible = np.array([not furniture[line.block] and not _is_navigation(line, blocks[line.block]) for line in lines])
-    for declared in (in_main, in_article):
-        within = eligible & [declared[line.block] for line in lines]
-        if any(lines[place].n_linked < LINK_SHARE * len(lines[place].text) for place in np.flatnonzero(within)):
-            eligible = within | eligible & [blocks[line.block].tag == "h1" and in_main[line.block] for line in lines]
-    return eligible
-
-
-def _is_navigation(line: Line, block: Block) -> bool:
-    return line.n_linked >= LINK_SHARE * len(line.text) and block.tag != "p" and block.tag not in HEADINGS
-
-
-def _region(lines: list[Line], blocks: list[Block], content: np.ndarray) -> np.ndarray:
-    """Which lines belong to the element that the ``content`` lines favour, to its like, or to its headline."""
-    n_lines, has_children = Counter(line.block for line in lines), {block.parent for block in blocks}
-    # A container with a single line and no blocks inside it is just a paragraph.
-    containers = [0] * len(blocks)
-    for number, block in enumerate(blocks):
-        groups = number in has_children or n_lines[number] > 1 or block.tag in ("article", "main")
-        containers[number] = number if block.tag in CONTAINERS and groups else containers[block.parent]
-
-    votes = Counter()
-    for place in np.flatnonzero(content):
-        votes[containers[lines[place].block]] += len(lines[place].text)
-    for container in {containers[line.block] for line in lines if blocks[line.block].tag == "h1"}:
-        votes[container] *= HEADLINE_WEIGHT
-    ((best, most),) = votes.most_common(1)
-
-    article = best
-    while article and blocks[article].tag != "article":
-        article = blocks[article].parent
-    chosen = [number == (article or best) for number in range(len(blocks))]
-    if not article:
-        # Sections, and elements that share a class, are parts of one text however short they are.
-        least = 0 if blocks[best].tag == "section" or blocks[best].css_class else SIBLING_SHARE * most
-        chosen = [block == blocks[best] and votes[number] >= least for number, block in enumerate(blocks)]
-    inside = _inside(blocks, chosen)
-    region = np.array([inside[line.block] for line in lines])
-
-    if not article:
-        # Without a declared article, thin blocks before the first and after the last of its own lines go.
-        own = np.flatnonzero(region & (content | [chosen[containers[line.block]] for line in lines]))
-        if blocks[best].tag in ("html", "body"):
-            prose = np.array([blocks[line.block].tag == "p" or blocks[line.block].tag in HEADINGS for line in lines])
-            own = own[(content | prose)[own]]
-        region[: own[0]] = region[own[-1] + 1 :] = False
-    headlines = [place for place, line in enumerate(lines) if blocks[line.block].tag == "h1"]
-    if not region[headlines].any():
-        first = int(region.argmax())
-        region[[place for place in headlines if first - 3 <= place < first][-1:]] = True
-    return region
+class _Page:
+    """The lines of a page in the tree of its blocks. Masks run over either the blocks or the lines."""
+
+    def __init__(self, lines: list[Line], blocks: list[Block]):
+        self.lines, self._blocks = lines, blocks
+        self._block_of = np.array([line.block for line in lines], int)
+        self._sizes = np.array([len(line.text) for line in lines], int)
+        self._linked = np.array([line.n_linked for line in lines], int)
+        self._headlines = self._tagged("h1")[self._block_of]
+        self._prose = self._tagged("p", *HEADINGS)[self._block_of]
+
+    def eligible_lines(self) -> np.ndarray:
+        """The lines that the markup does not rule out as furniture, as navigation or as lying outside the article."""
+        links = self._linked >= LINK_SHARE * self._sizes
+        eligible = ~self._inside(self._furniture())[self._block_of] & (self._prose | ~links)
+        for tag in ("main", "article"):
+            declared = eligible & self._inside(self._tagged(tag))[self._block_of]
+            # A page also calls its teasers and comments articles, so a headline elsewhere casts doubt on them.
+            trusted = (declared & self._headlines).any() or not (eligible & self._headlines).any()
+            if trusted and (declared & ~links).any():
+                eligible = declared
+        return eligible
+
+    def region_around(self, content: np.ndarray) -> np.ndarray:
+        """The lines of the element that the ``content`` lines favour, of elements like it, and its headline."""
+        container_of = self._containers()[self._block_of]
+        votes = np.bincount(container_of, self._sizes * content, len(self._blocks))
+        votes[container_of[self._headlines]] *= HEADLINE_WEIGHT
+        best = article = int(votes.argmax())
+        while article and self._blocks[article].tag != "article":
+            article = self._blocks[article].parent
+
+        chosen = np.arange(len(votes)) == article if article else self._alike(best, votes)
+        region = self._inside(chosen)[self._block_of]
+        if not article:
+            # Thin blocks before the first and after the last line of the text itself are left out.
+            loose = self._blocks[best].tag in ("html", "body")
+            own = np.flatnonzero(region & (content | chosen[container_of] & (self._prose | (not loose))))
+            region[: own[0]] = region[own[-1] + 1 :] = False
+        if not (region & self._headlines).any():
+            ahead = np.arange(max(region.argmax() - HEADLINE_REACH, 0), region.argmax())
+            region[ahead[self._headlines[ahead]][-1:]] = True
+        return region
+
+    def _furniture(self) -> np.ndarray:
+        """The blocks that are marked or titled as furniture, unless they wrap the article or hold its headline."""
+        marked = np.array([block.furniture for block in self._blocks])
+        for place, line in enumerate(self.lines):
+            parent = self._blocks[line.block].parent
+            # Blocks are numbered as they open, so a line opens its parent if the line before lies in an earlier one.
+            marked[parent] |= bool(_FURNITURE_TITLE.fullmatch(line.text)) and self.lines[place - 1].block < parent
+
+        body_text = (self._sizes - self._linked) * ~self._tagged(*HEADINGS)[self._block_of]
+        chars = self._totals(np.bincount(self._block_of, body_text, len(marked)))
+        has_main, has_headline = (self._totals(self._tagged(tag)) > 0 for tag in ("main", "h1"))
+        holds_story = self._tagged(*CONTAINERS) & has_headline & (chars > chars[0] / 2)
+        heads_article = self._inside(self._tagged("article", "main")) & (self._tagged("header") | has_headline)
+        return marked & ~(self._tagged("html", "body") | has_main | holds_story | heads_article)
+
+    def _containers(self) -> np.ndarray:
+        """For each block, the nearest one around it that groups paragraphs rather than being one."""
+        groups = (np.bincount(self._block_of, minlength=len(self._blocks)) > 1) | self._tagged("article", "main")
+        groups[[block.parent for block in self._blocks]] = True
+        containers = np.zeros(len(self._blocks), int)
+        for number, block in enumerate(self._blocks):
+            containers[number] = number if groups[number] and block.tag in CONTAINERS else containers[block.parent]
+        return containers
+
+    def _alike(self, best: int, votes: np.ndarray) -> np.ndarray:
+        """The best block and those of its siblings with the same tag and class that continue its text."""
+        model = self._blocks[best]
+        alike = np.array([block == model for block in self._blocks])
+        beside_headline = any(block.tag == "h1" and block.parent == model.parent for block in self._blocks)
+        in_wrapper = self._blocks[model.parent].tag not in ("html", "body")
+        if not (model.css_class or model.tag == "section" or beside_headline and in_wrapper):
+            strong = np.flatnonzero(alike & (votes >= SIBLING_SHARE * votes[best]))
+            alike[: strong[0]] = alike[strong[-1] + 1 :] = False
+        return alike
+
+    def _tagged(self, *tags: str) -> np.ndarray:
+        return np.array([block.tag in tags for block in self._blocks])
+
+    def _inside(self, marked: np.ndarray) -> np.ndarray:
+        """The blocks that are marked or lie inside a marked one."""
+        inside = marked.tolist()
+        for number, block in enumerate(self._blocks):
+            inside[number] = inside[number] or inside[block.parent]
+        return np.array(inside)
+
+    def _totals(self, amounts: np.ndarray) -> np.ndarray:
+        """Each block's amount plus those of all blocks inside it."""
+        totals = amounts.tolist()
+        for number in range(len(totals) - 1, 0, -1):
+            totals[self._blocks[number].parent] += totals[number]
+        return np.array(totals)

@@ -1,5 +1,7 @@
 """Main-text extraction on made-up pages of many shapes."""
 
+import re
+
 import numpy as np
 import pytest
 from hypothesis import given, settings
@@ -16,15 +18,18 @@ REPLIES = "".join(f'<div><div><a href="/u">reader{n}</a></div><p>{prose(n + 9, 2
 
 PAGES = {
     "semantic": f"<header><h1>Site</h1></header><nav>{MENU}</nav><article>{STORY}</article><aside>{FIRST}</aside>",
-    "named": f'<div id="topMenu">{MENU}</div><div class="post">{STORY}</div><div class="comment-list">{REPLIES * 3}</div>',
+    "named": f'<div id="topMenu">{MENU}</div><div class="post">{STORY}</div><div class="comments">{REPLIES * 3}</div>',
     "unmarked": f"<div>{MENU}</div><div>{ASIDE}</div><div>{STORY}</div><div>{MENU}{REPLIES}</div><div>{ASIDE}</div>",
     "table": f"<table><tr><td>{MENU}<td>{STORY}<td>{ASIDE}<tr><td>{ASIDE}</table>",
     "bare": f"<body>{MENU}{STORY}{MENU}<div>(c) Site</div></body>",
     "divs only": f"<div>{MENU}</div><div>{STORY.replace('p>', 'div>')}</div><div>{ASIDE}</div>",
     "wrapped": f'<form><div class="sidebar-layout"><div>{STORY}</div><div class="sidebar">{ASIDE}</div></div></form>',
     "interrupted": "<article>" + STORY.replace("<h2>", f'<div class="ad">{ASIDE}</div>{MENU}<form>Join</form><h2>'),
-    "own header": "<article><header>" + STORY.replace("</h1>", "</h1></header>") + f"<footer>{ASIDE}</footer></article>",
+    "own header": "<article><header>" + STORY.replace("</h1>", "</h1></header>") + f"<footer>{ASIDE}</footer>",
     "split": "<main>" + STORY.replace("</h1>", "</h1><section>").replace("<h2>", "</section><section><h2>") + "</main>",
+    "boxed": f"<div>{ASIDE}</div><div>" + re.sub("<(p|h2)>.*?</(p|h2)>", r"<div>\g<0></div>", STORY) + "</div>",
+    "titled replies": f"<div>{STORY}<div><h3>12 Comments</h3>{REPLIES * 3}</div></div>",
+    "replies as articles": f"<div>{STORY}</div><div><article><p>{ASIDE}</p></article></div>",
     "teasers": f"<article>{STORY}</article><article><h3>Next</h3><p>{ASIDE}</p></article>",
     "hidden": f'<div role="main">{STORY}<p hidden>{FIRST}</p><script>"</p>"</script><![odd]><!-- <p>x --></div>',
     "unclosed": f"<title>Tab</title><article>{STORY.replace('</p>', '')}<a href='/cut",
@@ -37,7 +42,7 @@ def test_the_article_is_found(shape):
 
 
 def test_inline_markup_references_and_white_space():
-    page = "<article><p> Fish\n &amp;&nbsp;<b>ch</b>ips, <a href=x>see</a> &#8364;5 &lt;b&gt; </p><ul><li>one<li>two</ul>"
+    page = "<article><p> Fish\n &amp;&nbsp;<b>ch</b>ips, <a href=x>see</a> &#8364;5 &lt;b&gt; <ul><li>one<li>two</ul>"
     assert main_text(page) == "Fish & chips, see €5 <b>\none\ntwo"
 
 
@@ -48,10 +53,11 @@ def test_smoothing_and_clustering():
 
 
 TAGS = "p div article main section nav header li td tr h1 svg a body form br".split()
+MARKUP = [f"<{end}{tag}>" for tag in TAGS for end in ("", "/")]
 
 
 @settings(deadline=None, max_examples=500)
-@given(st.lists(st.sampled_from([*(f"<{end}{tag}>" for tag in TAGS for end in ("", "/")), *["text", ASIDE] * 6, "<", "&"])))
+@given(st.lists(st.sampled_from([*MARKUP, *["text", ASIDE] * 6, "<", "&"])))
 def test_any_markup_gives_trimmed_lines(pieces):
     text = main_text("".join(pieces))
     assert not text or all(line and line == line.strip() for line in text.split("\n"))
@@ -61,5 +67,6 @@ def test_every_row_gets_a_text(frame):
     deep = "<div>" * 5_000 + f"<p>{FIRST}</p>" * 1_000
     cases = [(1, PAGES["semantic"], EXPECTED)] * 2 + [(None, None, ""), (2, "", ""), (3, f"<nav>{MENU}</nav>", "")]
     cases += [(4, "plain text", "plain text"), (5, deep, "\n".join([FIRST] * 1_000))]
-    pages = frame("page_id long, url string, html string, text int", [(page_id, None, html, 0) for page_id, html, _ in cases])
+    rows = [(page_id, None, html, 0) for page_id, html, _ in cases]
+    pages = frame("page_id long, url string, html string, text int", rows)
     assert bag(extract_main_text(pages).collect()) == bag((page_id, None, text) for page_id, _, text in cases)
