@@ -26,6 +26,7 @@ from lintel.sources.scratch import materialize
 KNOTS = (0, 0.02, 0.05, 0.15, 0.5, 0.85, 0.95, 0.98, 1)
 PAIRS_PER_LABEL = 2
 LEAST_PAIRS = 10_000
+_REWEIGHTINGS = 2
 _MAX_NEWTON_STEPS = 50
 
 
@@ -117,7 +118,12 @@ def _fit_strengths(
     """The model under which the winners most likely beat the losers, and the strengths that it gives the rows."""
     knots = np.quantile(statistics, KNOTS, axis=0) if len(statistics) else np.zeros((len(KNOTS), len(STATISTICS)))
     features = _features(statistics, knots)
-    weights = _logistic_fit(features[winners] - features[losers], np.ones(len(winners)), ridge)
+    differences, wins = features[winners] - features[losers], np.ones(len(winners))
+    weights = _logistic_fit(differences, wins, ridge)
+    # A plain ridge spreads weight over features that help only by chance. Penalising the small ones more prunes them.
+    for _ in range(_REWEIGHTINGS):
+        scales = np.sqrt(np.abs(weights) / (np.abs(weights).max() or 1))
+        weights = scales * _logistic_fit(differences * scales, wins, ridge)
     return QualityModel(knots, weights), features @ weights
 
 
