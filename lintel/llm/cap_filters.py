@@ -56,7 +56,8 @@ class CapFilters:
 
         first, other = np.random.default_rng(seed).standard_normal((2, _TRIAL_PAIRS, dimension))
         first = _unit(first)
-        second = cosine * first + math.sqrt(1 - cosine**2) * _unit(other - first * (first * other).sum(1, keepdims=True))
+        sideways = _unit(other - first * (first * other).sum(axis=1, keepdims=True))
+        second = cosine * first + math.sqrt(1 - cosine**2) * sideways
         passed = [set(zip(*(column.tolist() for column in one_code.decode(side)))) for side in (first, second)]
         found = (len({pair for pair, _ in passed[0] & passed[1]}) + 1) / (_TRIAL_PAIRS + 2)
         return replace(one_code, n_codes=math.ceil(math.log(miss_rate) / math.log(1 - found)))

@@ -25,6 +25,7 @@ from lintel.sources.scratch import materialize
 # Document fingerprints pass a sieve of 2**SIEVE_BITS bits (8 MB) before the join. It lets every true hit through.
 SIEVE_BITS = 26
 
+_KEY = "key struct<doc_id: long, version: long>"
 _PRINTS = "prints array<struct<span: int, gram: long, place: int, before: array<long>, after: array<long>>>"
 
 
@@ -48,7 +49,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10,
     # The key also tells apart rows that have no id, or the same id and different texts.
     rows = id_and_text(docs).withColumn("key", F.struct("doc_id", F.xxhash64("text").alias("version")))
     fingerprint = partial(_document_prints, spans=spans, gram=gram, sieve=sieve)
-    printed = materialize(map_slices(rows, fingerprint, f"key struct<doc_id: long, version: long>, n_words long, {_PRINTS}"))
+    printed = materialize(map_slices(rows, fingerprint, f"{_KEY}, n_words long, {_PRINTS}"))
 
     matches = _extend(printed.select("key", F.inline("prints")), item_prints, window, gram)
     return printed.join(_merge(matches), "key", "left").selectExpr(
@@ -141,7 +142,8 @@ def _extend(doc_prints: DataFrame, item_prints: DataFrame, window: int, gram: in
     """Join equal fingerprints, extend each hit while the words agree, and keep those that span a window."""
 
     def agreeing(side: str) -> str:
-        stops = (f"WHEN (get({side}, {n}) = get(item_{side}, {n})) IS NOT TRUE THEN {n}" for n in range(window - gram + 1))
+        steps = range(window - gram + 1)
+        stops = (f"WHEN (get({side}, {n}) = get(item_{side}, {n})) IS NOT TRUE THEN {n}" for n in steps)
         return f"CASE {' '.join(stops)} END"
 
     return (

@@ -29,7 +29,9 @@ _ACCESS = re.compile("AKIA[A-Z0-9]{12,}")
 _HEX = re.compile("[0-9a-f]{32,}")
 
 # Names under which credentials are stored or mentioned.
-_NAMES = "pass(?:word|wd|phrase|code)|[_.]pass|pwd|secret|token|credentials?|(?:api|access|auth|private|signing)[_ -]?key"
+_NAMES = (
+    "pass(?:word|wd|phrase|code)|[_.]pass|pwd|secret|token|credentials?|(?:api|access|auth|private|signing)[_ -]?key"
+)
 _CONTEXT = re.compile(
     rf"""(?ai)(?:{_NAMES})(?:[_-]\w{{1,24}})?["']?(?:[ \t]*(?:=>|:=|[:=])[ \t]*|[ \t]+is:?[ \t]+)"""
     r"""(?:"([^"\n]+)"|'([^'\n]+)'|["']?([^\s"']*[^\s"'.,;)]))"""

@@ -92,7 +92,8 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     labels = read_table(spark, data_dir, "labels").where(~_in_fold(0, of=5)).selectExpr("doc_id", "quality AS label")
     model = fit_quality(docs, labels)
     ranked = cut_at_quantile(model.score(docs), model.poor_share)
-    return ranked.select("doc_id", _in_fold(0, of=5).alias("held_out"), "score", _predicted(GOOD_FROM), "strength", "kept")
+    held_out = _in_fold(0, of=5).alias("held_out")
+    return ranked.select("doc_id", held_out, "score", _predicted(GOOD_FROM), "strength", "kept")
 
 
 def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lintel.functions.sql import named
 from lintel.llm.alignment import aligns
 from lintel.llm.batches import Columns, count_up, id_and_text, list_column, map_slices
 from lintel.llm.components import connected_components
@@ -114,7 +115,7 @@ def _sketch(part: pa.RecordBatch, similarity: Similarity) -> Columns:
 def _shared_buckets(nodes: DataFrame) -> DataFrame:
     """A row per member of each bucket that has several, with the bucket's ``count`` and ``leader``."""
     entries = nodes.selectExpr("explode(buckets) AS bucket", "id", "size")
-    buckets = entries.groupBy("bucket").agg(F.expr("count(*) AS count"), F.expr("min(id) AS id"), F.expr("min_by(size, id) AS size"))
+    buckets = entries.groupBy("bucket").agg(*named(count="count(*)", id="min(id)", size="min_by(size, id)"))
     shared = materialize(buckets.where("count > 1").selectExpr("bucket", "count", "struct(id, size) AS leader"))
     return salted_join(entries, shared, "bucket", key_counts=shared)
 
@@ -126,7 +127,8 @@ def _with_class(nodes: DataFrame, components: DataFrame) -> DataFrame:
 def _leader_links(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """The links between the members of buckets and their leaders."""
     alike_in_size = similarity.reached("least(size, leader.size)", "greatest(size, leader.size)")
-    pairs = materialize(members.where(f"id != leader.id AND {alike_in_size}").selectExpr("id", "leader.id AS leader").distinct())
+    proposed = members.where(f"id != leader.id AND {alike_in_size}").selectExpr("id", "leader.id AS leader")
+    pairs = materialize(proposed.distinct())
     with_texts = salted_join(pairs, texts.toDF("leader", "leader_text"), "leader").join(texts, "id")
 
     def verify(part: pa.RecordBatch) -> Columns:
@@ -145,7 +147,8 @@ def _loners(members: DataFrame, texts: DataFrame, similarity: Similarity) -> Dat
         shingles = Shingles(part["text"], similarity.shingle)
         distinct, firsts, counts = np.unique(shingles.labelled(), return_index=True, return_counts=True)
         owners = shingles.owners[firsts]
-        return {"shingle": distinct.view(np.int64), "n": counts, "id": part["id"].take(owners), "size": shingles.counts[owners]}
+        ids, sizes = part["id"].take(owners), shingles.counts[owners]
+        return {"shingle": distinct.view(np.int64), "n": counts, "id": ids, "size": sizes}
 
     involved = texts.join(members.select("id").distinct(), "id", "left_semi")
     holders = (

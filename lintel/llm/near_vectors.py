@@ -126,7 +126,8 @@ def _unit_rows(vectors: pa.ListArray) -> np.ndarray:
 def _compare_tiles(batch: pa.RecordBatch, bounds: np.ndarray, cosine: float) -> Columns:
     """Per tile and linked node: the rows that it links with first in this filter, and its root in the tile."""
     vectors = _unit_rows(batch["embedding"])
-    ids, copies, part, low, high = (batch[name].to_numpy() for name in ("id", "copies", "part", "low_part", "high_part"))
+    ids, copies = batch["id"].to_numpy(), batch["copies"].to_numpy()
+    part, low, high = (batch[name].to_numpy() for name in ("part", "low_part", "high_part"))
     n_links, roots = np.zeros(len(batch), np.int64), np.arange(len(batch))
     for first, end in zip(bounds[:-1].tolist(), bounds[1:].tolist()):
         left = right = np.arange(first, end)

@@ -121,7 +121,8 @@ def _rank_within_length(pieces: DataFrame, histogram: dict[int, int]) -> DataFra
     """Add ``rank``, from 0 among the pieces of one length. A frequent length is numbered in many shards."""
     shard_counts = [(length, count // PIECES_PER_SHARD + 1) for length, count in histogram.items()]
     shards = F.broadcast(small_frame(pieces.sparkSession, shard_counts, "length long, shards long"))
-    dealt = pieces.join(shards, "length").withColumn("shard", F.expr("pmod(xxhash64(doc_id, piece, ids_crc32), shards)"))
+    shard = F.expr("pmod(xxhash64(doc_id, piece, ids_crc32), shards)")
+    dealt = pieces.join(shards, "length").withColumn("shard", shard)
 
     earlier = F.sum("count").over(Window.partitionBy("length").orderBy("shard")) - F.col("count")
     offsets = dealt.groupBy("length", "shard").count().select("length", "shard", earlier.alias("earlier"))

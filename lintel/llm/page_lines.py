@@ -17,7 +17,9 @@ BLOCKS = CONTAINERS | HEADINGS | frozenset(
 )
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # Elements whose content is not part of the page's running text.
-SILENT = frozenset("audio button canvas iframe noscript object script select style svg template textarea title video".split())
+SILENT = frozenset(
+    "audio button canvas iframe noscript object script select style svg template textarea title video".split()
+)
 # Elements, roles, and words in classes or ids, by which a page marks what surrounds its article.
 FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
 FURNITURE_ROLES = frozenset("alert alertdialog banner complementary contentinfo dialog menu navigation search".split())

@@ -26,7 +26,8 @@ WITH texts AS (
     SELECT *, row_number() OVER () AS text_no, regexp_extract_all(
         translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
         '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS words
-    FROM (SELECT false AS is_item, doc_id AS id, text FROM documents UNION ALL SELECT true, item_id, text FROM benchmark)
+    FROM (SELECT false AS is_item, doc_id AS id, text FROM documents
+        UNION ALL SELECT true, item_id, text FROM benchmark)
 ), places AS (
     SELECT is_item, id, text_no, len(words) AS n_words, unnest(words) AS word, generate_subscripts(words, 1) AS place
     FROM texts
@@ -42,7 +43,8 @@ WITH texts AS (
     SELECT id, item_id, unnest(range(place, place + len(passage))) AS place
     FROM probes JOIN windows ON ahead[:size] = passage
 )
-SELECT id AS doc_id, any_value(len(words)) AS n_words, count(DISTINCT place) AS n_hit, count(DISTINCT item_id) AS n_items,
+SELECT id AS doc_id, any_value(len(words)) AS n_words, count(DISTINCT place) AS n_hit,
+    count(DISTINCT item_id) AS n_items,
     sha256(coalesce(string_agg(DISTINCT item_id::VARCHAR, ',' ORDER BY item_id::VARCHAR), '')) AS items_sha256,
     count(place) > 0 AS contaminated
 FROM texts LEFT JOIN hits USING (id) WHERE NOT is_item GROUP BY id

@@ -168,7 +168,9 @@ def counterfactuals(text: str, identity_terms: Sequence[Sequence[str]]) -> Itera
             yield sentence, [mention.sub(lambda match: swap[match[0]], sentence) for swap in swaps]
 
 
-def _counterfactual_moments(examples: DataFrame, terms: np.ndarray, identity_terms: Sequence[Sequence[str]]) -> np.ndarray:
+def _counterfactual_moments(
+    examples: DataFrame, terms: np.ndarray, identity_terms: Sequence[Sequence[str]]
+) -> np.ndarray:
     """The matrix M for which ``w @ M @ w`` sums, over sentences, the mean squared logit change of their rewrites."""
 
     def moments(part: pa.RecordBatch) -> Columns:

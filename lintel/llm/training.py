@@ -24,7 +24,8 @@ def sample_labels(labels: DataFrame, max_rows: int) -> DataFrame:
 
 def texts_of(docs: DataFrame, sample: DataFrame) -> DataFrame:
     """The rows of a bounded sample that ``docs`` has a text for, each once, with that ``text``."""
-    return id_and_text(docs).join(F.broadcast(sample), "doc_id").groupBy(*sample.columns).agg(F.min("text").alias("text"))
+    found = id_and_text(docs).join(F.broadcast(sample), "doc_id")
+    return found.groupBy(*sample.columns).agg(F.min("text").alias("text"))
 
 
 def sigmoid(logits: np.ndarray) -> np.ndarray:

@@ -62,10 +62,11 @@ def test_pairing_clears_neutral_mentions_and_keeps_insults(documents, frame):
     rows = [(n, f"{prose(n, 15)}. The muslim neighbour is a {insults[n % 3]}.") for n in range(60)]
     rows += [(n, f"{prose(n, 15)}. The neighbour is a baker.") for n in range(60, 240)]
     labels = frame(LABELS, [(n, int(n < 60)) for n in range(240)] + [(900, 0), (901, None), (None, 1)])
-    probes = [(1, "The muslim neighbour is a baker."), (2, "The hindu neighbour is a baker."), (3, "You NITWITS, you oaf!")]
+    probes = [(1, "The muslim neighbour is a baker."), (2, "The hindu neighbour is a baker.")]
+    train, test = documents(rows + ODD_ROWS), documents([*probes, (3, "You NITWITS, you oaf!"), *ODD_ROWS])
 
     plain, paired = (
-        dict(fit_toxicity(documents(rows + ODD_ROWS), labels, pairing=pairing).score(documents(probes + ODD_ROWS)).collect())
+        dict(fit_toxicity(train, labels, pairing=pairing).score(test).collect())
         for pairing in (0.0, 10.0)
     )
     assert plain[1] > 0.7 > plain[2]

@@ -27,11 +27,11 @@ def brute_force(rows, items):
 @pytest.mark.parametrize("gram", [2, 7, 10])
 def test_matches_brute_force(documents, frame, gram):
     item = invent_words("item", 40)
-    items = [(10, " ".join(item)), (9, " ".join(item[5:25])), (9, " ".join(item[5:25])), (2, "Quick, Émile!"), (3, "zyzzy")]
+    items = [(10, " ".join(item)), *[(9, " ".join(item[5:25]))] * 2, (2, "Quick, Émile!"), (3, "zyzzy")]
     items += [(4, None), (5, "?!"), (6, "la " * 12), (None, prose("nameless", 12)), (7, prose("nine", 9))]
     rows = [(n, f"{prose(n, n)} {' '.join(item[n : n + 10])} {prose(-n, 3)}") for n in range(31)]
     rows += [(40, " ".join(item[:9])), (41, " ".join(item[9:18])), (42, "--".join(item).encode().upper().decode())]
-    rows += [(43, "QUICK Émile quick émile"), (44, "zyzzy"), (44, "zyzzy"), (44, "other"), (45, "la " * 9), (46, "la " * 30)]
+    rows += [(43, "QUICK Émile quick émile"), *[(44, "zyzzy")] * 2, (44, "other"), (45, "la " * 9), (46, "la " * 30)]
     rows += [(47, None), (48, ""), (None, prose("nameless", 12)), (None, "clean"), (49, prose("nine", 8))]
     rows += [(50, f"{prose('long', 30_000)} {prose('nine', 9)}")]
 

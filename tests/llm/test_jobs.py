@@ -31,7 +31,10 @@ def empty_dir(spark, tmp_path_factory):
 
 @pytest.mark.parametrize(
     "job, statement",
-    [(jobs.substring_dedup, statements.WORDS_LEFT_AFTER_REPEATS), (jobs.benchmark_decontamination, statements.BENCHMARK_OVERLAP)],
+    [
+        (jobs.substring_dedup, statements.WORDS_LEFT_AFTER_REPEATS),
+        (jobs.benchmark_decontamination, statements.BENCHMARK_OVERLAP),
+    ],
     ids=["repeats", "contamination"],
 )
 def test_exact_jobs_match_their_sql(spark, sample_dir, job, statement):
@@ -41,7 +44,9 @@ def test_exact_jobs_match_their_sql(spark, sample_dir, job, statement):
     assert bag(job(spark, sample_dir).collect()) == bag(database.sql(statement).fetchall())
 
 
-@pytest.mark.parametrize("job, label, fold, folds", [(jobs.quality_scores, "quality", 0, 5), (jobs.toxicity_scores, "toxic", 1, 3)])
+@pytest.mark.parametrize(
+    "job, label, fold, folds", [(jobs.quality_scores, "quality", 0, 5), (jobs.toxicity_scores, "toxic", 1, 3)]
+)
 def test_classifiers_are_accurate_on_held_out_documents(spark, sample_dir, job, label, fold, folds):
     data_dir = sample_dir.replace("sf0.001", "sf0.1")
     rows = job(spark, data_dir).join(read_table(spark, data_dir, "labels"), "doc_id").collect()
@@ -53,7 +58,14 @@ def test_classifiers_are_accurate_on_held_out_documents(spark, sample_dir, job,
 
 @pytest.mark.parametrize(
     "job",
-    [jobs.substring_dedup, jobs.secret_scan, jobs.quality_scores, jobs.embedding_dedup, jobs.html_extraction, corpus_pipeline.run],
+    [
+        jobs.substring_dedup,
+        jobs.secret_scan,
+        jobs.quality_scores,
+        jobs.embedding_dedup,
+        jobs.html_extraction,
+        corpus_pipeline.run,
+    ],
 )
 def test_empty_tables_give_empty_results(spark, empty_dir, job):
     assert job(spark, empty_dir).collect() == []
@@ -73,7 +85,8 @@ def test_span_reports_count_and_digest_only_the_fixed_shapes(spark, frame, tmp_p
 def test_each_stage_of_the_pipeline_takes_effect(spark, documents, frame, tmp_path):
     # The insult and the address are made up for the test.
     original, item = invent_words("original", 200), prose("item", 15)
-    clean = [(n, prose(n, 40)) for n in range(90)] + [(200, " ".join(original)), (201, None), (None, prose("no id", 30))]
+    clean = [(n, prose(n, 40)) for n in range(90)]
+    clean += [(200, " ".join(original)), (201, None), (None, prose("no id", 30))]
     clean += [(202, prose("long", 20_000))]
     toxic = [(n, f"{prose(n, 30)} you nitwit") for n in range(100, 130)] + [(None, "nitwit, you nitwit")]
     copies = [(300, " ".join(original)), (301, edited(original, 1, 2)), (302, ""), clean[0], clean[-2]]

@@ -49,7 +49,9 @@ def test_links_and_components_match_brute_force(frame, monkeypatch, settings, pa
     vectors = [*strangers, *chain, *(at_cosine(centre, 0.965, random) for _ in range(40)), centre, centre, 3 * centre]
     rows = [(n - 5, vector.tolist(), 1) for n, vector in enumerate(vectors)] + [(200, centre.tolist(), 2)]
     rows += [rows[3]]
-    links = [(a, b) for a, b in combinations(range(len(rows)), 2) if rows[a][2] == rows[b][2] and unit(np.array(rows[a][1])) @ unit(np.array(rows[b][1])) >= 0.93]
+    directions = unit(np.array([vector for _, vector, _ in rows]))
+    close = directions @ directions.T >= 0.93
+    links = [(a, b) for a, b in combinations(range(len(rows)), 2) if rows[a][2] == rows[b][2] and close[a, b]]
     smallest = smallest_linked([row[0] for row in rows], ((rows[a][0], rows[b][0]) for a, b in links))
     expected = [(row[0], sum(place in link for link in links), smallest[row[0]]) for place, row in enumerate(rows)]
 
@@ -59,6 +61,6 @@ def test_links_and_components_match_brute_force(frame, monkeypatch, settings, pa
     expected += [(vec_id, 0, vec_id) for vec_id, *_ in odd] + [(500, 1, 500), (501, 1, 500)]
     odd += [(500, [1e300, 1e300], 1), (501, [1e-300, 1e-300], 1)]
 
-    table = frame("vec_id long, embedding array<double>, label int", rows + odd).selectExpr("*", "1 AS id", "2 AS digest")
+    table = frame("vec_id long, embedding array<double>, label int", rows + odd).selectExpr("*", "1 id", "2 digest")
     found = near_vectors.near_duplicate_vectors(table)
     assert bag(found.collect()) == bag((*row, row[0] == row[2]) for row in expected)

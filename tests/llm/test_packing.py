@@ -20,6 +20,7 @@ from lintel.llm.tokens import CachingTokenizer
 from tests.llm.corpus import bag, prose
 
 FRAGMENTS = [" ", "  ", "\n", "\t", " ", " ", "\x85", "a", "The", "'s", "é", "7", "!", "😀", "中", "<|endoftext|>"]
+HISTOGRAMS = st.dictionaries(st.integers(1, 40), st.integers(1, 5) | st.integers(1, 10**12))
 
 
 @pytest.fixture(scope="module")
@@ -41,7 +42,7 @@ def test_cached_tokens_equal_those_of_the_whole_text(plain, caching, texts):
 
 
 @settings(deadline=None)
-@given(st.dictionaries(st.integers(1, 40), st.integers(1, 5) | st.integers(1, 10**12)), st.sampled_from([plan_layouts, best_fit]))
+@given(HISTOGRAMS, st.sampled_from([plan_layouts, best_fit]))
 def test_layouts_hold_exactly_the_pieces(histogram, planner):
     placed = Counter()
     for pieces, repeats in planner(histogram, 40):
@@ -65,7 +66,7 @@ def test_realistic_lengths_leave_next_to_no_padding():
 def test_sequences_give_back_the_documents(documents, plain, monkeypatch):
     monkeypatch.setattr(packing, "PIECES_PER_SHARD", 4)
     rows = [(n, prose(n, n)) for n in range(40)] + [(100 + n, "same length") for n in range(30)]
-    rows += [(50, None), (None, "no id"), (51, "twice"), (51, "twice"), (52, " a" * 31), (53, " a" * 32), (54, " a" * 63)]
+    rows += [(50, None), (None, "no id"), *[(51, "twice")] * 2, (52, " a" * 31), (53, " a" * 32), (54, " a" * 63)]
     rows += [(55, prose("long", 3_000))]
     pieces = packing.pack_documents(documents(rows), default_tokenizer(), capacity=32)
     found = pieces.collect()
@@ -75,7 +76,8 @@ def test_sequences_give_back_the_documents(documents, plain, monkeypatch):
         ids = [*plain(text), 0]
         for piece, end in enumerate(reversed(range(len(ids), 0, -32))):
             own = ids[max(end - 32, 0) : end]
-            expected.append((doc_id, piece, end - len(own), len(own), zlib.crc32(struct.pack(f"<{len(own)}I", *own)), *own))
+            checksum = zlib.crc32(struct.pack(f"<{len(own)}I", *own))
+            expected.append((doc_id, piece, end - len(own), len(own), checksum, *own))
     sequences = {row.sequence_id: row.ids for row in packing.assemble_sequences(pieces).collect()}
     assert bag((*row[:5], *sequences[row.sequence_id][row.offset :][: row.length]) for row in found) == bag(expected)
     assert sorted(sequences) == list(range(len(sequences))) and max(map(len, sequences.values())) == 32

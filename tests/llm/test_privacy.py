@@ -9,7 +9,7 @@ from lintel.llm.identifiers import HINT, find_identifiers
 from lintel.llm.privacy import Policy, find_personal_data
 from tests.llm.corpus import bag
 
-FRAGMENTS = ["a", "_", "@", ".", "-", " ", "+1", "(", ")", "0", "255", "256", "1.2", "x@y.z", "4111111111111111", "555 0100 123"]
+FRAGMENTS = [*"a_@.- ()0", "+1", "255", "256", "1.2", "x@y.z", "4111111111111111", "555 0100 123"]
 
 
 def digits_of(text):
@@ -31,7 +31,8 @@ PLAIN_RULES = {
 @settings(deadline=None, max_examples=1000)
 @given(st.lists(st.sampled_from(FRAGMENTS), max_size=12).map("".join))
 def test_identifiers_match_the_plain_patterns(text):
-    matches = ((kind, match, is_valid) for kind, (rule, is_valid) in PLAIN_RULES.items() for match in re.finditer(rule, text))
+    rules = PLAIN_RULES.items()
+    matches = ((kind, match, is_valid) for kind, (rule, is_valid) in rules for match in re.finditer(rule, text))
     expected = [(kind, *match.span()) for kind, match, is_valid in matches if is_valid(match[0])]
     assert list(find_identifiers(text)) == expected
     assert re.search(HINT, text) or not expected

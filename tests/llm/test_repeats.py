@@ -29,12 +29,14 @@ def test_matches_brute_force(documents, monkeypatch, window, busy_windows):
     monkeypatch.setattr(repeats, "BUSY_WINDOWS", busy_windows)
     passage, too_short = prose("passage", 70), prose("short", 49)
     rows = [(n, f"{prose(n, 30)}\n{passage} {prose(-n, 10)}\t{too_short}") for n in range(1, 15)]
-    rows += [(-5, passage.replace(" ", " \r\n")), (20, None), (21, ""), (22, " \n"), (None, passage), (23, passage.upper())]
+    rows += [(-5, passage.replace(" ", " \r\n")), (20, None), (21, ""), (22, " \n")]
+    rows += [(None, passage), (23, passage.upper())]
     rows += [(24, "ha " * 200), (25, "ha " * 60), (26, prose("twice", 60)), (26, prose("twice", 60)), (26, passage)]
     rows += [(27, prose("long", 30_000) + " " + passage), (28, passage.replace(" ", " "))]
 
     found = repeats.remove_repeated_passages(documents(rows), window).collect()
-    assert bag((r.doc_id, r.n_words, r.n_removed, " ".join(words_of(r.text))) for r in found) == bag(brute_force(rows, window))
+    results = ((row.doc_id, row.n_words, row.n_removed, " ".join(words_of(row.text))) for row in found)
+    assert bag(results) == bag(brute_force(rows, window))
     assert all(a.end < b.start for row in found for a, b in zip(row.removed, row.removed[1:]))
 
 
