@@ -77,9 +77,15 @@ def find_personal_data(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     )
 
 
-def sanitize(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
-    """All rows and columns of ``docs``, with the texts that :func:`find_personal_data` makes."""
+def sanitize(docs: DataFrame, policy: Policy = Policy(), length_column: str | None = None) -> DataFrame:
+    """All rows and columns of ``docs``, with the texts that :func:`find_personal_data` makes.
+
+    Where a text has changed, ``length_column`` gets its new number of code points.
+    """
     row = F.col("row").withField("text", F.coalesce("found.text", "row.text"))
+    if length_column is not None:
+        recounted = F.length("found.text").cast(docs.schema[length_column].dataType)
+        row = row.withField(length_column, F.coalesce(recounted, F.col("row")[length_column]))
     return _sanitized(docs, policy).select(row.alias("row")).select("row.*")
 
 
