@@ -12,7 +12,6 @@ from __future__ import annotations
 import argparse
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from lintel.llm.contamination import drop_contaminated
 from lintel.llm.jobs import TOXIC_FROM, default_tokenizer, toxicity_model
@@ -40,11 +39,7 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def remove_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace personal data and the words that reveal it, and recount ``n_chars``. Every row stays."""
-    sanitized = sanitize(docs)
-    if "n_chars" not in docs.columns:
-        return sanitized
-    recounted = F.length("text").cast(docs.schema["n_chars"].dataType)
-    return sanitized.withColumn("n_chars", F.coalesce(recounted, "n_chars"))
+    return sanitize(docs, length_column="n_chars" if "n_chars" in docs.columns else None)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
