@@ -3,17 +3,21 @@
 from __future__ import annotations
 
 import json
-from array import array
+import re
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
+from lintel.llm.batches import bounds_of, run_starts
 from lintel.llm.words import string_column, utf8_of
 
-CACHE_BYTES = 96 * 2**20
-_BYTES_PER_ENTRY = 160
+CACHE_BYTES = 128 * 2**20
+_BYTES_PER_ENTRY = 130
+_BYTES_PER_CALL = 4096
 
+_LETTERS = np.array([bytes([byte]).isalpha() for byte in range(256)])
 # The first bytes of characters that are certainly not white space: ASCII letters and digits, and the
 # UTF-8 lead bytes other than those of the Unicode spaces.
 _STARTS_WORD = np.array(
@@ -24,56 +28,93 @@ _STARTS_WORD = np.array(
 class CachingTokenizer:
     """Gives the same ids as ``Tokenizer.encode(text, add_special_tokens=False)``, several times faster.
 
-    A byte-level tokenizer always starts a new token at a space that precedes a word. Texts are cut into
-    chunks there, and a bounded cache holds the ids of recent chunks. Any other kind of tokenizer gets
-    each text in one chunk.
+    A byte-level tokenizer always starts a new token at a space that precedes a word, and where letters
+    end. Texts are cut into chunks there, and a bounded cache holds the ids of the chunks seen so far. Any
+    other kind of tokenizer gets each text in one chunk.
     """
 
     def __init__(self, definition: str):
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._by_word = _splits_before_words(json.loads(definition))
+        parsed = json.loads(definition)
+        self._by_word = _splits_around_words(parsed)
         self._cache: dict[str, bytes] = {}
         self._cache_bytes = 0
 
+        vocabulary = self._tokenizer.get_vocab()
+        self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
+        self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
+        # No cut may fall inside a special token.
+        self._ends_letters = ~_LETTERS & (np.arange(256) < 0x80)
+        self._ends_letters[list("".join(token["content"] for token in parsed["added_tokens"]).encode())] = False
+
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The 32-bit ids of a column of texts without nulls, and the bounds of each text in them."""
         data, text_bounds = utf8_of(texts)
         is_cut = np.zeros(len(data) + 1, bool)
         is_cut[text_bounds] = True
         if self._by_word:
-            spaces = np.flatnonzero(data[:-1] == ord(" "))
-            is_cut[spaces[_STARTS_WORD[data[spaces + 1]]]] = True
+            signs = np.flatnonzero(self._ends_letters[data[1:-1]]) + 1
+            is_cut[signs[_LETTERS[data[signs - 1]] | _opens_word(data, signs)]] = True
         cuts = np.flatnonzero(is_cut)
 
         chunks = string_column(data, cuts).dictionary_encode()
-        encoded = pa.array(self._encode_chunks(chunks.dictionary), pa.large_binary()).take(chunks.indices)
+        encoded = pa.array(self._look_up(chunks.dictionary), pa.large_binary()).take(chunks.indices)
         _, offsets, ids = encoded.buffers()
         chunk_bounds = np.frombuffer(offsets, np.int64, len(cuts)) // 4
         return np.frombuffer(ids or b"", np.uint32, chunk_bounds[-1]), chunk_bounds[np.searchsorted(cuts, text_bounds)]
 
-    def _encode_chunks(self, distinct: pa.Array) -> list[bytes]:
-        if self._cache_bytes > CACHE_BYTES:
-            self._cache, self._cache_bytes = {}, 0
+    def _look_up(self, distinct: pa.Array) -> list[bytes]:
+        while self._cache_bytes > CACHE_BYTES:
+            # Frequent words come early, so the older half is the one to keep.
+            self._cache = dict(islice(self._cache.items(), len(self._cache) // 2))
+            self._cache_bytes = _footprint(self._cache)
         chunks = distinct.to_numpy(zero_copy_only=False)
         encoded = list(map(self._cache.get, chunks))
-        for place in [place for place, ids in enumerate(encoded) if ids is None]:
-            chunk = chunks[place]
-            ids = array("I", self._tokenizer.encode(chunk, add_special_tokens=False).ids).tobytes()
-            encoded[place] = self._cache[chunk] = ids
-            self._cache_bytes += _BYTES_PER_ENTRY + len(chunk) + len(ids)
+        missing = [place for place, ids in enumerate(encoded) if ids is None]
+        learned = dict(zip(chunks[missing], self._encode_chunks(distinct.take(pa.array(missing, pa.int64())))))
+        for place, ids in zip(missing, learned.values(), strict=True):
+            encoded[place] = ids
+        self._cache |= learned
+        self._cache_bytes += _footprint(learned)
         return encoded
 
+    def _encode_chunks(self, chunks: pa.Array) -> list[bytes]:
+        """The ids of each chunk. One that opens with a space and a word shares a call with those before it."""
+        data, bounds = utf8_of(chunks)
+        joins = _opens_word(np.append(data, np.uint8(0)), bounds[:-1]) & (np.diff(bounds) > 1) & self._by_word
+        calls = np.append(run_starts(np.cumsum(~joins), bounds[:-1] // _BYTES_PER_CALL), len(chunks))
+        results = [
+            np.array(self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.uint32).tobytes()
+            for text in string_column(data, bounds[calls]).to_pylist()
+        ]
+        if not joins.any():
+            return results
+        ids = b"".join(results)
+        edges = (4 * np.searchsorted(bounds_of(self._token_bytes[np.frombuffer(ids, np.uint32)]), bounds)).tolist()
+        return [ids[first:end] for first, end in zip(edges, edges[1:])]
+
+
+def _opens_word(data: np.ndarray, places: np.ndarray) -> np.ndarray:
+    return (data[places] == ord(" ")) & _STARTS_WORD[data[places + 1]]
+
+
+def _footprint(cache: dict[str, bytes]) -> int:
+    return _BYTES_PER_ENTRY * len(cache) + sum(map(len, cache)) + sum(map(len, cache.values()))
+
 
-def _splits_before_words(definition: dict) -> bool:
-    """Whether the tokens on either side of a space before a word are independent of each other."""
+def _splits_around_words(definition: dict) -> bool:
+    """Whether this is a plain byte-level tokenizer, whose special tokens cannot be mistaken for words."""
     splitter = definition.get("pre_tokenizer") or {}
-    added = definition.get("added_tokens") or []
     return (
         definition.get("normalizer") is None
         and splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not splitter.get("add_prefix_space")
-        and not any(" " in token["content"] or token["rstrip"] or token["content"][0] != "<" for token in added)
+        and not any(definition["model"].get(affix) for affix in ("continuing_subword_prefix", "end_of_word_suffix"))
+        and all(
+            re.fullmatch("<[!-~]+", token["content"]) and not any(map(token.get, ("lstrip", "rstrip", "single_word")))
+            for token in definition["added_tokens"]
+        )
     )
