@@ -7,6 +7,7 @@ numbers the pieces of each length, and looks each number up in the plan.
 
 from __future__ import annotations
 
+import math
 import zlib
 from collections.abc import Iterator
 from functools import partial
@@ -25,7 +26,7 @@ from lintel.llm.tokens import CachingTokenizer
 from lintel.sources.scratch import materialize
 
 SLICE_BYTES = 2**22
-PIECES_PER_SHARD = 2**16
+LEAST_SHARD = 256
 
 _PIECE = "doc_id long, piece int, start long, length long, ids_crc32 long"
 _SLOTS = "length long, first_rank long, end_rank long, first_sequence long, first_offset long, per_sequence long"
@@ -119,7 +120,9 @@ def _slots(layouts: list[Layout]) -> Iterator[tuple[int, ...]]:
 
 def _rank_within_length(pieces: DataFrame, histogram: dict[int, int]) -> DataFrame:
     """Add ``rank``, from 0 among the pieces of one length. A frequent length is numbered in many shards."""
-    shard_counts = [(length, count // PIECES_PER_SHARD + 1) for length, count in histogram.items()]
+    # With shards of this size, neither the pieces of a shard nor the shards of a length are many.
+    shard_size = max(LEAST_SHARD, math.isqrt(sum(histogram.values())))
+    shard_counts = [(length, count // shard_size + 1) for length, count in histogram.items()]
     shards = F.broadcast(small_frame(pieces.sparkSession, shard_counts, "length long, shards long"))
     shard = F.expr("pmod(xxhash64(doc_id, piece, ids_crc32), shards)")
     dealt = pieces.join(shards, "length").withColumn("shard", shard)

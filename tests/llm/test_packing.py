@@ -64,7 +64,7 @@ def test_realistic_lengths_leave_next_to_no_padding():
 
 
 def test_sequences_give_back_the_documents(documents, plain, monkeypatch):
-    monkeypatch.setattr(packing, "PIECES_PER_SHARD", 4)
+    monkeypatch.setattr(packing, "LEAST_SHARD", 4)
     rows = [(n, prose(n, n)) for n in range(40)] + [(100 + n, "same length") for n in range(30)]
     rows += [(50, None), (None, "no id"), *[(51, "twice")] * 2, (52, " a" * 31), (53, " a" * 32), (54, " a" * 63)]
     rows += [(55, prose("long", 3_000))]
