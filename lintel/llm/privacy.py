@@ -48,7 +48,7 @@ class Policy:
     """
 
     max_disclosure: float = 0.9
-    min_texts: int = 3
+    min_texts: int = 2
     context: int = 50
     protected: frozenset[str] = frozenset()
     broader: Mapping[str, str] = field(default_factory=dict)
