@@ -9,6 +9,8 @@ from __future__ import annotations
 import math
 from collections import Counter
 from collections.abc import Collection, Mapping, Sequence
+from itertools import groupby
+from operator import itemgetter
 from typing import NamedTuple
 
 from pyspark.ml.feature import Bucketizer
@@ -22,6 +24,8 @@ from lintel.operators.ordering import running_totals
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 BINS_PER_PASS = 2048
+# Once no more values than this are left in question, they are fetched instead of being binned again.
+FETCH_LIMIT = 16_384
 
 # The bins of the first scan: for 64-bit integers 1024 even ones, for doubles ones that widen by 1%.
 # The offset lifts the logarithm of the smallest double above zero, so that the two signs stay apart.
@@ -56,8 +60,8 @@ class OrderStatistics:
 
     The first scan counts each column in bins that need no knowledge of its range. Every further scan
     subdivides just the bins that hold a wanted position, which narrows the search about
-    two-thousandfold. All columns share the scans, and only bin counts are collected. The first scan
-    also yields gaps, moments and tallies, so that callers need no scans of their own for those.
+    two-thousandfold. All columns share the scans, and only bin counts and the last few values are
+    collected. The first scan also yields gaps, moments and tallies, which spares callers scans of their own.
     """
 
     def __init__(self, values: DataFrame, codes: Sequence[str] = ()):
@@ -140,16 +144,26 @@ class OrderStatistics:
         return {name: median for name, (median,) in self.quantiles([0.5], columns).items()}
 
     def _subdivide(self, spans: Sequence[_Span]) -> list[_Span]:
-        """Cut all spans into even bins. A span's two ends always land in different ones."""
+        """Cut all spans into single values or even bins. A span's two ends always land in different ones."""
         cells = []
         for span in spans:
             value = quote(span.column)
             inside = f"{value} >= {literal(span.low)} AND {value} <= {literal(span.high)}"
             cells.append((span.column, span.first, f"IF({inside}, {value}, NULL)"))
+        if sum(span.size for span in spans) <= FETCH_LIMIT:
+            fetched = sorted(self._stack(cells).where("raw IS NOT NULL").collect())
+            return [
+                _Span(spans[cell].column, position, 1, value, value, value, 0.0)
+                for cell, rows in groupby(fetched, itemgetter(0))
+                for position, (_, value) in enumerate(rows, spans[cell].first)
+            ]
         low, width = pick([s.low for s in spans], "cell"), pick([s.high - s.low for s in spans], "cell")
         parts, *_ = self._count_bins(cells, f"floor((value - {low}) / {width} * {BINS_PER_PASS})")
         return parts
 
+    def _stack(self, cells: Sequence[tuple[str, int, str]]) -> DataFrame:
+        return self._values.selectExpr(f"posexplode(array({', '.join(values for *_, values in cells)})) AS (cell, raw)")
+
     def _count_bins(
         self, cells: Sequence[tuple[str, int, str]], bin_no: str
     ) -> tuple[list[_Span], dict[str, int], int]:
@@ -157,7 +171,7 @@ class OrderStatistics:
         no_value = f"IF(abs(double(raw)) = double('inf'), {_INFINITE_BIN}, {_MISSING_BIN})"
         figures = {"low": "min(value)", "high": "max(value)", "mean": "avg(value)", "variance": "var_pop(value)"}
         bins = (
-            self._values.selectExpr(f"posexplode(array({', '.join(values for *_, values in cells)})) AS (cell, raw)")
+            self._stack(cells)
             .selectExpr("*", "IF(abs(double(raw)) < double('inf'), raw, NULL) AS value")
             .groupBy("cell", F.expr(f"coalesce({bin_no}, {no_value}) AS bin"))
             .agg(*named(size="count(*)", **figures))

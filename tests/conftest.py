@@ -78,6 +78,7 @@ def settings(spark):
 
 @pytest.fixture
 def many_ranges(settings, monkeypatch):
-    """Cuts even a tiny table into many ranges and blocks, as happens to a large one."""
+    """Cuts even a tiny table into many ranges, blocks and batches, as happens to a large one."""
     settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "20"})
     monkeypatch.setattr(ordering, "_BLOCK_BITS", 3)

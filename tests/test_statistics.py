@@ -17,6 +17,12 @@ from tests.support import assert_same_rows, expected_frame, rows
 NAN = float("nan")
 
 
+@pytest.fixture(params=[0, quantiles.FETCH_LIMIT])
+def either_finish(request, monkeypatch):
+    """Lets a search for positions end by binning alone, and by fetching its last values."""
+    monkeypatch.setattr(quantiles, "FETCH_LIMIT", request.param)
+
+
 @pytest.fixture
 def awkward(frame):
     """Columns with heavy ties, gaps that follow another column's values, no variation and no values."""
@@ -42,13 +48,13 @@ def as_matrix(triangle, columns):
 
 @settings(max_examples=12, deadline=None, database=None, derandomize=True, suppress_health_check=list(HealthCheck))
 @given(st.lists(st.floats(allow_nan=False, allow_infinity=False), min_size=3, max_size=25))
-def test_order_statistics_of_any_doubles(frame, values):
+def test_order_statistics_of_any_doubles(frame, either_finish, values):
     middle = len(values) // 2
     found = OrderStatistics.of(frame("x double", [(x,) for x in values]), ["x"]).values_at({"x": [0, 1, middle]})
     assert found["x"] == {at: sorted(values)[at] for at in (0, 1, middle)}
 
 
-def test_quantiles_stay_exact_over_many_passes(awkward, monkeypatch):
+def test_quantiles_stay_exact_over_many_passes(awkward, either_finish, monkeypatch):
     monkeypatch.setattr(quantiles, "BINS_PER_PASS", 16)
     table, df = awkward
     probs = [0, 0.025, 0.5, 0.999, 1]
@@ -58,12 +64,20 @@ def test_quantiles_stay_exact_over_many_passes(awkward, monkeypatch):
         assert values == pytest.approx(np.nanquantile(table[name], probs).tolist(), rel=1e-14)
 
 
-def test_order_statistics_of_the_widest_integers(frame):
+def test_order_statistics_of_the_widest_integers(frame, either_finish):
     values = [-(2**63), -(2**63) + 1, 0, 2**63 - 3, 2**63 - 2, 2**63 - 1]
     found = OrderStatistics(frame("x bigint", [(x,) for x in values])).values_at({"x": range(6)})
     assert found["x"] == dict(enumerate(values))
 
 
+def test_the_first_scan_gives_gaps_moments_and_tallies(frame):
+    df = frame("x double", [(x,) for x in (1.0, 3.0, 3.0, NAN, None, float("inf"))])
+    statistics = OrderStatistics.of(df, ["x"], {"is_three": "int(x <=> 3)"})
+    assert (statistics.n_rows, statistics.count("x"), statistics.gaps("x")) == (6, 3, 2)
+    assert statistics.moments("x", fill=1.0) == pytest.approx((5 / 3, 8 / 9))
+    assert statistics.tallies("is_three") == {0: 4, 1: 2}
+
+
 def test_group_quantiles_with_a_dominant_and_a_null_group(frame, many_ranges):
     groups = {"big": [i * i % 97 for i in range(400)], None: [1, 2, 3, 10], "one": [4]}
     df = frame("g string, x double", [(g, x) for g, xs in groups.items() for x in [*xs, None, NAN]])
@@ -90,7 +104,9 @@ def test_class_balance_lists_an_absent_class(frame):
     assert rows(balance) == [(0, 2, 100.0, False), (1, 0, 0.0, True)]
 
 
-def test_pearson_uses_the_rows_each_pair_has(awkward):
+@pytest.mark.parametrize("batch_rows", ["10000", "70"])
+def test_pearson_uses_the_rows_each_pair_has(awkward, settings, batch_rows):
+    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": batch_rows})
     table, df = awkward
     expected = (table - table.median()).corr()
     np.testing.assert_allclose(as_matrix(correlation.pearson(df, df.columns), df.columns), expected, atol=1e-5)
