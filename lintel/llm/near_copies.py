@@ -27,7 +27,7 @@ from lintel.llm.batches import Columns, count_up, id_and_text, list_column, map_
 from lintel.llm.components import connected_components
 from lintel.llm.selection import identified, one_row_each, rows_among, rows_except
 from lintel.llm.shingles import Shingles
-from lintel.llm.tiles import map_tiles
+from lintel.llm.tiles import deal_parts, map_tiles
 from lintel.operators.joins import salted_join
 from lintel.sources.scratch import materialize
 
@@ -161,39 +161,14 @@ def _loners(members: DataFrame, texts: DataFrame, similarity: Similarity) -> Dat
 
 
 def _remaining_links(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Enough links to join all classes that have near copies in a common bucket.
-
-    In a bucket too large for one task, the members of its largest class only wait to be compared with the
-    outsiders: their parts do not meet each other.
-    """
-    by_class = members.groupBy("bucket", "class_id").agg(F.sum("size").alias("size"))
-    mixed = materialize(
-        by_class.groupBy("bucket")
-        .agg(F.expr("sum(size) AS total"), F.expr("max(struct(size, class_id)) AS largest"))
-        .where("largest.size < total")
-        .selectExpr(
-            "bucket",
-            "largest.class_id AS largest_class",
-            f"ceil((total - largest.size) / {SHINGLES_PER_PART}) AS outer_parts",
-            f"if(total > {SHINGLES_PER_PART}, ceil(largest.size / {SHINGLES_PER_PART}), 0) AS inner_parts",
-        )
-    )
-    waits = "class_id = largest_class AND inner_parts > 0"
-    dealt = salted_join(members, mixed, "bucket").selectExpr(
-        "bucket",
-        "id",
-        "class_id",
-        "class_id != largest_class AS outsider",
-        f"if({waits}, outer_parts + pmod(xxhash64(id), inner_parts), pmod(xxhash64(id), outer_parts)) AS part",
-        f"if({waits}, outer_parts, outer_parts + inner_parts) AS parts_met",
-    )
+    """Enough links to join all classes that have near copies in a common bucket."""
 
     def compare(batch: pa.RecordBatch, bounds: np.ndarray) -> Columns:
         tiles = (batch.slice(first, end - first) for first, end in zip(bounds[:-1], bounds[1:]))
         links = {link for tile in tiles for link in _tile_links(tile, similarity)}
         return {"a": [a for a, _ in links], "b": [b for _, b in links]}
 
-    return map_tiles(dealt.join(texts, "id"), compare, "a long, b long")
+    return map_tiles(deal_parts(members, SHINGLES_PER_PART).join(texts, "id"), compare, "a long, b long")
 
 
 def _tile_links(tile: pa.RecordBatch, similarity: Similarity) -> list[tuple[int, int]]:

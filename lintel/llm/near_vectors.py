@@ -1,8 +1,9 @@
 """Near-duplicate embeddings: spherical-cap filters propose the pairs and exact cosines decide them.
 
 Equal vectors are one node with a weight. Nodes first meet by id alone, and a vector is sent only to the
-filters that it shares with another. A pair usually shares several filters and counts in the first of them,
-so tasks can return link counts and a spanning forest instead of pairs.
+filters where it has something to decide. A pair usually shares several filters and counts in the most
+crowded of them, so tasks can return link counts and a spanning forest instead of pairs. A tight cluster is
+thus compared once, in the filter that holds all of it, and elsewhere only with the strangers that it meets.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 from lintel.llm.batches import Columns
 from lintel.llm.cap_filters import CapFilters
 from lintel.llm.components import connected_components, smallest_reachable
-from lintel.llm.tiles import map_tiles
+from lintel.llm.tiles import deal_parts, map_tiles
 from lintel.llm.words import combine
 from lintel.operators.joins import salted_join
 from lintel.sources.scratch import materialize
@@ -81,7 +82,7 @@ def near_duplicate_vectors(
 
 
 def _shared_filters(nodes: DataFrame, filters: CapFilters) -> DataFrame:
-    """Each node with its vector, once for every filter that it shares, and the ``earlier`` ones that it shares."""
+    """Each node with its vector in the filters that need it, and the more crowded, ``earlier`` ones it passes."""
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -93,24 +94,15 @@ def _shared_filters(nodes: DataFrame, filters: CapFilters) -> DataFrame:
 
     entries = materialize(nodes.select("id", "family", "embedding").mapInArrow(decode, "bucket long, id long"))
     shared = materialize(entries.groupBy("bucket").count().where("count > 1"))
-    memberships = F.sort_array(F.collect_list(F.struct("bucket", "count"))).alias("shared")
-    return (
-        salted_join(entries, shared, "bucket", key_counts=shared)
-        .groupBy("id")
-        .agg(memberships)
-        .join(nodes, "id")
-        .selectExpr("id", "copies", "embedding", "shared.bucket AS buckets", "posexplode(shared) AS (place, own)")
-        .withColumn("parts_met", F.ceil(F.col("own.count") / VECTORS_PER_PART))
-        .selectExpr(
-            "id",
-            "copies",
-            "embedding",
-            "own.bucket",
-            "slice(buckets, 1, place) AS earlier",
-            "pmod(xxhash64(id), parts_met) AS part",
-            "parts_met",
-        )
+    crowded_first = F.sort_array(F.collect_list(F.struct("count", "bucket")), asc=False)["bucket"].alias("buckets")
+    passed = materialize(salted_join(entries, shared, "bucket", key_counts=shared).groupBy("id").agg(crowded_first))
+    # Nodes that have the same first filter are a class in all their later ones, having been compared already.
+    members = passed.selectExpr("id", "buckets[0] AS first", "explode(buckets) AS bucket").selectExpr(
+        "bucket", "id", "if(bucket = first, id, first) AS class_id", "1 AS size"
     )
+    vectors = nodes.select("id", "copies", "embedding")
+    dealt = deal_parts(members, VECTORS_PER_PART).join(passed, "id").join(vectors, "id")
+    return dealt.withColumn("earlier", F.expr("slice(buckets, 1, array_position(buckets, bucket) - 1)")).drop("buckets")
 
 
 def _unit_rows(vectors: pa.ListArray) -> np.ndarray:
@@ -126,16 +118,18 @@ def _unit_rows(vectors: pa.ListArray) -> np.ndarray:
 def _compare_tiles(batch: pa.RecordBatch, bounds: np.ndarray, cosine: float) -> Columns:
     """Per tile and linked node: the rows that it links with first in this filter, and its root in the tile."""
     vectors = _unit_rows(batch["embedding"])
-    ids, copies = batch["id"].to_numpy(), batch["copies"].to_numpy()
+    ids, copies, outsider = (np.asarray(batch[name]) for name in ("id", "copies", "outsider"))
     part, low, high = (batch[name].to_numpy() for name in ("part", "low_part", "high_part"))
     n_links, roots = np.zeros(len(batch), np.int64), np.arange(len(batch))
-    for first, end in zip(bounds[:-1].tolist(), bounds[1:].tolist()):
-        left = right = np.arange(first, end)
-        if low[first] != high[first]:
-            left, right = left[part[left] == low[first]], right[part[right] == high[first]]
+    # Most tiles are two strangers, which one pass over the batch rules out.
+    firsts, ends = bounds[:-1], bounds[1:]
+    worthwhile = (ends - firsts > 2) | ((vectors[firsts] * vectors[ends - 1]).sum(axis=1) > cosine - 1e-9)
+    for first, end in zip(firsts[worthwhile].tolist(), ends[worthwhile].tolist()):
+        tile = np.arange(first, end)
+        left, right = tile[outsider[tile] & (part[tile] == low[first])], tile[part[tile] == high[first]]
         close = vectors[left] @ vectors[right].T >= cosine
-        if left is right:
-            close &= left[:, None] < right
+        if low[first] == high[first]:
+            close &= (left[:, None] < right) | ~outsider[right]
         if not close.any():
             continue
         a, b = np.nonzero(close & ~_met_earlier(batch["earlier"].take(left), batch["earlier"].take(right)))

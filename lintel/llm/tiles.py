@@ -16,10 +16,41 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from lintel.llm.batches import Columns, run_starts
+from lintel.operators.joins import salted_join
+from lintel.sources.scratch import materialize
 
 _TILE = ("bucket", "low_part", "high_part")
 
 
+def deal_parts(members: DataFrame, part_size: int) -> DataFrame:
+    """Deal the rows ``(bucket, id, class_id, size)`` into parts of about ``part_size``, for :func:`map_tiles`.
+
+    Members of one class need not be compared. So a bucket with a single class is dropped, and in the others
+    only pairs with an ``outsider``, a member that is not in the largest class, are sure to meet in a tile.
+    """
+    by_class = members.groupBy("bucket", "class_id").agg(F.sum("size").alias("size"))
+    mixed = materialize(
+        by_class.groupBy("bucket")
+        .agg(F.expr("sum(size) AS total"), F.expr("max(struct(size, class_id)) AS largest"))
+        .where("largest.size < total")
+        .selectExpr(
+            "bucket",
+            "largest.class_id AS largest_class",
+            f"ceil((total - largest.size) / {part_size}) AS outer_parts",
+            f"if(total > {part_size}, ceil(largest.size / {part_size}), 0) AS inner_parts",
+        )
+    )
+    waits = "class_id = largest_class AND inner_parts > 0"
+    return salted_join(members, mixed, "bucket").selectExpr(
+        "bucket",
+        "id",
+        "class_id",
+        "class_id != largest_class AS outsider",
+        f"if({waits}, outer_parts + pmod(xxhash64(id), inner_parts), pmod(xxhash64(id), outer_parts)) AS part",
+        f"if({waits}, outer_parts, outer_parts + inner_parts) AS parts_met",
+    )
+
+
 def map_tiles(members: DataFrame, compare: Callable[[pa.RecordBatch, np.ndarray], Columns], ddl: str) -> DataFrame:
     """The rows that ``compare`` makes from batches of whole tiles, given the bounds of the tiles.
 
