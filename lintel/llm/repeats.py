@@ -6,7 +6,7 @@ anchor is the smallest hash among its shorter stretches: equal windows have equa
 one task, while neighbouring windows mostly share their anchor and so share a row.
 
 Two things keep the tasks even. A window that repeats within a slice of the input is settled on the
-spot, so a slice sends each window for one document only. And the windows of an anchor that is frequent
+spot, so a slice sends each window once only. And the windows of an anchor that is frequent
 all the same, such as a common line in ever different surroundings, are dealt out by their own hash.
 """
 
@@ -31,7 +31,10 @@ BUSY_SHARE = 2.0**-16
 
 
 class _Windows(NamedTuple):
-    """The windows of a slice. ``settled`` ones also occur in an earlier document of that slice."""
+    """The windows of a slice. ``settled`` ones also occur in an earlier document of that slice.
+
+    Of any other window that a text repeats, only the first occurrence is listed. It stands for them all.
+    """
 
     row: np.ndarray
     start: np.ndarray
@@ -55,7 +58,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
     # The version keeps apart different texts that were given the same id.
     rows = id_and_text(docs).withColumn("version", F.hash("text"))
     repeated = _repeated_windows(rows.where("doc_id IS NOT NULL"), window)
-    starts = repeated.groupBy("doc_id", "version").agg(F.collect_list("start").alias("starts"))
+    starts = repeated.groupBy("doc_id", "version").agg(F.collect_set("start").alias("starts"))
     return map_slices(
         rows.join(starts.hint("merge"), ["doc_id", "version"], "left"),
         partial(_cut, window=window),
@@ -108,9 +111,13 @@ def _windows(part: pa.RecordBatch, window: int) -> _Windows:
     order = np.argsort(hashes)
     ids = part["doc_id"].to_numpy()[row[order]]
     groups = run_starts(hashes[order])
-    settled = np.empty(len(order), bool)
-    settled[order] = ids > np.repeat(np.minimum.reduceat(ids, groups), np.diff(groups, append=len(order)))
-    return _Windows(row, first - words.bounds[row], hashes, anchors, settled)
+    sizes = np.diff(groups, append=len(order))
+    later = ids > np.repeat(np.minimum.reduceat(ids, groups), sizes)
+    earliest = np.repeat(np.minimum.reduceat(np.where(later, len(order), order), groups), sizes)
+
+    settled, listed = np.empty((2, len(order)), bool)
+    settled[order], listed[order] = later, (order == earliest) | (row[order] != row[earliest])
+    return _Windows(*(column[listed] for column in (row, first - words.bounds[row], hashes, anchors, settled)))
 
 
 def _loads(part: pa.RecordBatch, window: int) -> Columns:
@@ -134,7 +141,7 @@ def _runs(part: pa.RecordBatch, window: int, busy: np.ndarray) -> Columns:
     routes[found.settled] = combine(found.anchor[found.settled], part["doc_id"].to_numpy()[found.row[found.settled]])
     hashes = np.where(found.settled, 0, found.hash.view(np.int64))
 
-    firsts = run_starts(found.row, routes, found.settled)
+    firsts = run_starts(found.row, found.start - np.arange(len(routes)), routes, found.settled)
     return {
         "route": routes[firsts].view(np.int64),
         "doc_id": part["doc_id"].take(found.row[firsts]),
@@ -148,10 +155,13 @@ def _runs(part: pa.RecordBatch, window: int, busy: np.ndarray) -> Columns:
 def _cut(part: pa.RecordBatch, window: int) -> Columns:
     """Merge each text's repeated windows into intervals and cut those, each with the white space after it."""
     words = Words(part["text"], AS_WRITTEN)
+    hashes = RollingHash(words.hashes()).everywhere(window)
     texts = part["text"].cast(pa.binary()).to_pylist()
     removed = [[] for _ in texts]
     for row in np.flatnonzero(part["starts"].is_valid()):
-        starts = np.sort(part["starts"][row].values.to_numpy())
+        own = hashes[words.bounds[row] : words.bounds[row + 1] - window + 1]
+        repeated = np.sort(own[part["starts"][row].values.to_numpy()])
+        starts = np.flatnonzero(repeated.take(np.searchsorted(repeated, own), mode="clip") == own)
         apart = np.flatnonzero(np.diff(starts) > window)
         intervals = np.column_stack([starts[np.append(0, apart + 1)], starts[np.append(apart, -1)] + window])
         removed[row] = list(map(tuple, intervals.tolist()))
