@@ -15,9 +15,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lintel.frames import at_cluster_width
 from lintel.llm.batches import Columns, id_and_text, map_slices
 from lintel.llm.guessing import Guesser
+from lintel.llm.selection import top_rows
 from lintel.llm.spans import SPANS, Span, in_order, rewrite, rows_matching
 from lintel.llm.vocabulary import document_frequencies, folded_words
 
@@ -75,7 +75,7 @@ def common_words(docs: DataFrame, size: int) -> list[str]:
         return folded_words(texts.take(np.delete(np.arange(len(texts)), rows_matching(texts, _WORTH_A_SCAN))))
 
     words = document_frequencies(docs, innocent_words).where("length(term) BETWEEN 2 AND 20")
-    return [row.term for row in at_cluster_width(words).orderBy(F.desc("n_docs"), "term").limit(size).collect()]
+    return [row.term for row in top_rows(words, F.col("n_docs").cast("double"), size, "term").collect()]
 
 
 def _known_shapes(text: str) -> Iterator[Span]:

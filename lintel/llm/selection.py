@@ -1,4 +1,4 @@
-"""Applying an operator's verdicts to the table that it judged."""
+"""Choosing rows: those that an operator's verdicts name, or the best of a large table."""
 
 from __future__ import annotations
 
@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lintel.operators.joins import measures_small
+from lintel.operators.quantiles import OrderStatistics
 from lintel.sources.scratch import materialize
 
 
@@ -36,6 +37,19 @@ def one_row_each(docs: DataFrame) -> DataFrame:
     return docs.groupBy(identity().alias("id")).agg(first.alias("row")).select("row.*")
 
 
+def top_rows(rows: DataFrame, merit: Column, k: int, *tie_break: str) -> DataFrame:
+    """The ``k`` rows of greatest ``merit``, a double or bigint, in that order.
+
+    Spark's own top-k gathers ``k`` rows from every partition in one place. Finding the k-th merit first
+    leaves it only ``k`` in all, and their ties.
+    """
+    rated = materialize(rows.withColumn("merit", merit))
+    merits = OrderStatistics(rated.select("merit"))
+    if (place := merits.count("merit") - k) > 0:
+        rated = rated.where(F.col("merit") >= merits.values_at({"merit": [place - 1]})["merit"][place - 1])
+    return rated.orderBy(F.desc("merit"), *tie_break).limit(k).drop("merit")
+
+
 def _filter(docs: DataFrame, verdicts: DataFrame, how: str) -> DataFrame:
     """The texts stay where they are if the ids measure small enough to broadcast, and are shuffled otherwise."""
     unused_name = "_" * max(map(len, docs.columns)) + "id"
