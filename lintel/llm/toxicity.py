@@ -18,9 +18,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lintel.frames import at_cluster_width
 from lintel.llm.batches import Columns, bounds_of, id_and_text, list_column, map_slices, run_starts
-from lintel.llm.selection import identified, rows_except
+from lintel.llm.selection import identified, rows_except, top_rows
 from lintel.llm.training import sample_labels, sigmoid, texts_of
 from lintel.llm.words import FOLDED, Words, places_in
 from lintel.sources.scratch import materialize
@@ -152,7 +151,7 @@ def _telling_terms(examples: DataFrame, max_terms: int) -> np.ndarray:
     counts = map_slices(examples, count, "term long, texts long, toxic long", 2**21)
     totals = counts.groupBy("term").agg(F.sum("texts").alias("texts"), F.sum("toxic").alias("toxic"))
     excess = (F.col("toxic") - rate * F.col("texts")) / F.sqrt("texts")
-    best = at_cluster_width(totals.where("toxic > 1").where(excess > 0)).orderBy(excess.desc(), "term").limit(max_terms)
+    best = top_rows(totals.where("toxic > 1").where(excess > 0), excess, max_terms, "term")
     return np.sort(np.array([row.term for row in best.collect()], np.int64).view(np.uint64))
 
 

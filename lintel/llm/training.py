@@ -6,13 +6,13 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lintel.frames import at_cluster_width
 from lintel.llm.batches import id_and_text
+from lintel.llm.selection import top_rows
 
 
 def bounded_sample(rows: DataFrame, max_rows: int, *key: str) -> DataFrame:
     """At most ``max_rows`` rows, chosen by a hash of their key, so that every run picks the same."""
-    return at_cluster_width(rows).orderBy(F.xxhash64(*key), *key).limit(max_rows)
+    return top_rows(rows, F.xxhash64(*key), max_rows, *key)
 
 
 def sample_labels(labels: DataFrame, max_rows: int) -> DataFrame:
