@@ -25,7 +25,7 @@ from lintel.llm.layouts import Layout, plan_layouts
 from lintel.llm.tokens import CachingTokenizer
 from lintel.sources.scratch import materialize
 
-SLICE_BYTES = 2**22
+SLICE_BYTES = 2**21
 LEAST_SHARD = 256
 
 _PIECE = "doc_id long, piece int, start long, length long, ids_crc32 long"

@@ -13,7 +13,7 @@ from tokenizers import Tokenizer
 from lintel.llm.batches import bounds_of, run_starts
 from lintel.llm.words import string_column, utf8_of
 
-CACHE_BYTES = 128 * 2**20
+CACHE_BYTES = 64 * 2**20
 _BYTES_PER_ENTRY = 130
 _BYTES_PER_CALL = 4096
 
