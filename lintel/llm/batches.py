@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import ctypes
+import sys
 from collections.abc import Callable, Iterator, Mapping
 from typing import Any
 
@@ -17,6 +19,9 @@ SLICE_BYTES = 2**20
 # Every row counts as this much longer than its text, which bounds the rows of a slice too.
 ROW_BYTES = 16
 
+# Spark's default Arrow batches hold tens of megabytes of text, several times over and outside the JVM's heap.
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 2**22
+
 Columns = Mapping[str, Any]
 
 
@@ -32,13 +37,19 @@ def map_slices(
     ddl: str,
     slice_bytes: int = SLICE_BYTES,
 ) -> DataFrame:
-    """The rows that ``compute`` makes, as columns by name, from each slice of a table with a ``text`` column."""
+    """The rows that ``compute`` makes, as columns by name, from each slice of a table with a ``text`` column.
+
+    Unless the session has chosen a size for its Arrow batches, this sets a small one.
+    """
+    if rows.sparkSession.conf.get(_BATCH_SETTING, None) is None:
+        rows.sparkSession.conf.set(_BATCH_SETTING, str(_BATCH_BYTES))
     schema = StructType.fromDDL(ddl)
     arrow_schema = to_arrow_schema(schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, slice_bytes):
             yield pa.RecordBatch.from_pydict(compute(part), arrow_schema)
+        _return_free_memory()
 
     return rows.mapInArrow(run, schema)
 
@@ -74,3 +85,10 @@ def bounds_of(lengths: np.ndarray) -> np.ndarray:
 def list_column(values: np.ndarray | pa.Array, bounds: np.ndarray) -> pa.ListArray:
     """A column whose row ``i`` lists ``values[bounds[i]:bounds[i + 1]]``."""
     return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), values)
+
+
+def _return_free_memory() -> None:
+    """Hand freed pages back to the system. A reused worker would otherwise add up the peaks of all its operators."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and hasattr(c_library := ctypes.CDLL(None), "malloc_trim"):
+        c_library.malloc_trim(0)
