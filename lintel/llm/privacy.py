@@ -122,12 +122,14 @@ def _revealing_terms(docs: DataFrame, policy: Policy) -> DataFrame:
     )
     entities = mentions.groupBy("entity").agg(F.sum("copies").alias("n_entity"))
     terms = document_frequencies(docs, partial(_all_terms, policy=policy)).where(F.col("n_docs") >= policy.min_texts)
+    # Stored, or the next join would count the corpus's terms once to find its frequent keys and once more to run.
+    counted = materialize(salted_join(together, terms, "term"))
 
     information = F.ln(docs.count() / F.col("n_entity"))
     mutual_information = information + F.ln(F.col("n_both") / F.col("n_docs"))
     pair = F.xxhash64("entity", "term").alias("pair")
     revealing = (
-        salted_join(salted_join(together, terms, "term"), entities, "entity")
+        salted_join(counted, entities, "entity")
         .where(F.try_divide(mutual_information, information) >= policy.max_disclosure)
         .select(pair)
     )
