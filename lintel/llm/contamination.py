@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from lintel.llm.batches import Columns, bounds_of, count_up, id_and_text, list_column, map_slices
 from lintel.llm.selection import identified, rows_except
 from lintel.llm.words import FOLDED, RollingHash, Words, sliding
+from lintel.operators.joins import salted_join
 from lintel.sources.scratch import materialize
 
 # Document fingerprints pass a sieve of 2**SIEVE_BITS bits (8 MB) before the join. It lets every true hit through.
@@ -52,7 +53,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10,
     printed = materialize(map_slices(rows, fingerprint, f"{_KEY}, n_words long, {_PRINTS}"))
 
     matches = _extend(printed.select("key", F.inline("prints")), item_prints, window, gram)
-    return printed.join(_merge(matches), "key", "left").selectExpr(
+    return salted_join(printed.select("key", "n_words"), _merge(matches), "key", "left").selectExpr(
         "key.doc_id",
         "n_words",
         "coalesce(n_hit, 0L) AS n_hit",
@@ -139,7 +140,10 @@ def _walk(hashes: np.ndarray, firsts: np.ndarray, direction: int, lengths: np.nd
 
 
 def _extend(doc_prints: DataFrame, item_prints: DataFrame, window: int, gram: int) -> DataFrame:
-    """Join equal fingerprints, extend each hit while the words agree, and keep those that span a window."""
+    """Join equal fingerprints, extend each hit while the words agree, and keep those that span a window.
+
+    The join is salted, since one leaked item may stand in much of the corpus.
+    """
 
     def agreeing(side: str) -> str:
         steps = range(window - gram + 1)
@@ -147,7 +151,8 @@ def _extend(doc_prints: DataFrame, item_prints: DataFrame, window: int, gram: in
         return f"CASE {' '.join(stops)} END"
 
     return (
-        doc_prints.join(item_prints, ["span", "gram"])
+        salted_join(doc_prints, item_prints.withColumnRenamed("span", "item_span"), "gram")
+        .where("span = item_span")
         .selectExpr(
             "key",
             "item_id",
