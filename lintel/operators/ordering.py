@@ -10,23 +10,25 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 from fractions import Fraction
+from functools import partial
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from lintel.frames import at_cluster_width
 from lintel.functions.missing import without_nan
 from lintel.functions.sql import col, named, pick, quote
+from lintel.operators.joins import lookup_join
+from lintel.operators.sorted_runs import BLOCK, GROUP, PLACE, RUN, total_names, totals_within_runs
 from lintel.sources.scratch import checkpoint
 
 Order = Sequence[str | Column]
 
-BLOCK = "_block"
 TOP_K_LIMIT = 10_000
 COPIES_PER_CHUNK = 10_000
 
-_PLACE = "_place"
 _BLOCK_BITS = 20
 # monotonically_increasing_id keeps the partition above, and the row within it below, this bit.
 _ROW_BITS = 33
@@ -34,7 +36,7 @@ _ROW_BITS = 33
 
 def in_blocks(df: DataFrame, order_by: Order) -> DataFrame:
     """Add ``_block``, which cuts the sorted table into ascending runs of at most 2**20 rows."""
-    return _in_order(df, order_by, _PLACE).withColumn(BLOCK, F.shiftright(_PLACE, _BLOCK_BITS))
+    return _in_order(df, order_by, PLACE).withColumn(BLOCK, F.shiftright(PLACE, _BLOCK_BITS))
 
 
 def with_row_position(df: DataFrame, order_by: Order, name: str = "row_pos") -> DataFrame:
@@ -56,37 +58,34 @@ def rank_report(report: DataFrame, order_by: Order, name: str) -> DataFrame:
     return report.withColumn(name, F.row_number().over(Window.orderBy(*_sort_keys(order_by))))
 
 
+def group_key(by: Sequence[str]) -> str:
+    """The SQL for a text that is never null and tells the groups of ``by`` apart."""
+    microseconds = "map('timestampFormat', 'G y-M-d H:m:s.SSSSSSXXXXX', 'timestampNTZFormat', 'G y-M-d H:m:s.SSSSSS')"
+    return f"to_json(struct({', '.join(map(quote, by))}), {microseconds})" if by else "''"
+
+
 def running_totals(counts: DataFrame, by: Sequence[str], order_by: Order, columns: Sequence[str]) -> DataFrame:
-    """Add, per group, each column's sum over earlier rows, its sum over all rows and its next value.
+    """Add, per group, each count column's sum over earlier rows, its sum over all rows and its next value.
 
     They are called ``<column>_before``, ``<column>_total`` and ``<column>_next``. ``by`` and
     ``order_by`` together must tell rows apart, as they do in a table of value counts.
+
+    The sorted rows are summed where they lie. Only a group that crosses the edge of a block needs more,
+    so at most two subtotals per block are sent back to them.
     """
-    # A struct keeps null group keys joinable.
-    rows = checkpoint(in_blocks(counts, [*by, *order_by])).withColumn(BLOCK, F.struct(*map(col, by), BLOCK))
-    blocks = rows.groupBy(BLOCK).agg(
-        *named(**{name: f"sum({name})" for name in columns}),
-        *named(**{f"{name}_first": f"min_by({name}, {_PLACE})" for name in columns}),
-    )
-    group = f"PARTITION BY {', '.join(f'{BLOCK}.{quote(name)}' for name in by)}" if by else ""
-    across = f"OVER ({group} ORDER BY {BLOCK}.{BLOCK})"
-    within = f"OVER (PARTITION BY {BLOCK} ORDER BY {_PLACE})"
+    rows = checkpoint(in_blocks(counts, [*by, *order_by])).withColumn(GROUP, F.expr(group_key(by)))
+    schema = StructType([*rows.schema, *(StructField(name, LongType()) for name in total_names(columns))])
+    within_runs = rows.mapInArrow(partial(totals_within_runs, columns=columns), schema)
 
-    carried, added = [], []
+    added = []
     for name in columns:
-        carried += [
-            f"sum({name}) {across} - {name} AS {name}_before",
-            f"sum({name}) OVER ({group}) AS {name}_total",
-            f"lead({name}_first) {across} AS {name}_next",
-        ]
         added += [
-            f"{name}_before + sum({name}) {within} - {name} AS {name}_before",
-            f"{name}_total",
-            f"coalesce(lead({name}) {within}, {name}_next) AS {name}_next",
+            f"{name}_before + coalesce({name}_carried, 0) AS {name}_before",
+            f"coalesce({name}_whole, {name}_total) AS {name}_total",
+            f"coalesce({name}_next, {name}_beyond) AS {name}_next",
         ]
-    # The join and the window then share one shuffle.
-    offsets = blocks.selectExpr(BLOCK, *carried).hint("shuffle_hash")
-    return rows.join(offsets, BLOCK).selectExpr(*map(quote, counts.columns), *added)
+    carries = checkpoint(_carries(rows, by, columns))
+    return lookup_join(within_runs, carries, RUN, "left").selectExpr(*map(quote, counts.columns), *added)
 
 
 def head_rows(df: DataFrame, order_by: Order, n: int = 5, name: str = "row_pos") -> DataFrame:
@@ -150,6 +149,25 @@ def share_of(n_rows: int, fraction: float) -> Fraction:
     return n_rows * Fraction(str(fraction))
 
 
+def _carries(rows: DataFrame, by: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """For each run of a group that lies in several blocks, what the group's other runs add to its totals."""
+    runs = rows.groupBy(*map(col, by), BLOCK).agg(
+        F.min(PLACE).alias(RUN),
+        *named(**{name: f"sum({name})" for name in columns}),
+        *named(**{f"{name}_first": f"min_by({name}, {PLACE})" for name in columns}),
+    )
+    group = f"PARTITION BY {', '.join(map(quote, by))}" if by else ""
+    across = f"OVER ({group} ORDER BY {BLOCK})"
+    figures = [f"count(*) OVER ({group}) AS _runs"]
+    for name in columns:
+        figures += [
+            f"sum({name}) {across} - {name} AS {name}_carried",
+            f"sum({name}) OVER ({group}) AS {name}_whole",
+            f"lead({name}_first) {across} AS {name}_beyond",
+        ]
+    return runs.selectExpr(RUN, *figures).where("_runs > 1")
+
+
 def _position_all(df: DataFrame, order_by: Order, name: str) -> DataFrame:
     """Positions under an order that may have ties, which the rows' own content then breaks."""
     return with_row_position(number_copies(df, "_copy"), [*order_by, *df.columns, "_copy"], name).drop("_copy")

@@ -32,6 +32,13 @@ def test_running_totals_carry_over_ranges_and_blocks(frame, many_ranges):
     assert_same_rows(ordering.running_totals(counts, ["g"], ["v"], ["n"]).collect(), expected)
 
 
+def test_running_totals_leave_the_sorted_rows_where_they_are(spark, many_ranges):
+    counts = spark.range(100).selectExpr("timestamp_micros(id % 2) AS g", "id", "1 AS n")
+    totals = ordering.running_totals(counts, ["g"], ["id"], ["n"]).select("id", "n_before", "n_total")
+    assert "Exchange hashpartitioning" not in physical_plan(totals) and "Window" not in physical_plan(totals)
+    assert_same_rows(totals.collect(), [(i, i // 2, 50) for i in range(100)])
+
+
 def test_positions_and_totals_survive_the_loss_of_all_shuffle_files(spark, many_ranges):
     counts = spark.range(5000).groupBy(F.expr("hash(id) % 700").alias("v")).count()
     totals = ordering.running_totals(ordering.with_row_position(counts, ["v"]), [], ["v"], ["count"])
