@@ -6,8 +6,9 @@ anchor is the smallest hash among its shorter stretches: equal windows have equa
 one task, while neighbouring windows mostly share their anchor and so share a row.
 
 Two things keep the tasks even. A window that repeats within a slice of the input is settled on the
-spot, so a slice sends each window once only. And the windows of an anchor that is frequent
-all the same, such as a common line in ever different surroundings, are dealt out by their own hash.
+spot, so a slice sends each window once only. And the windows of an anchor that is frequent all the
+same are dealt out by their own hash. Such are a common line in ever different surroundings, and a
+licence that every slice holds.
 """
 
 from __future__ import annotations
@@ -28,6 +29,8 @@ SLICE_BYTES = 2**21
 # An anchor is busy above this many windows and this share of all windows, which bounds their number.
 BUSY_WINDOWS = 4096
 BUSY_SHARE = 2.0**-16
+# The least load that a slice reports for an anchor.
+LOAD_UNIT = 256
 
 
 class _Windows(NamedTuple):
@@ -88,9 +91,10 @@ def _repeated_windows(rows: DataFrame, window: int) -> DataFrame:
 
 def _busy_anchors(rows: DataFrame, window: int) -> np.ndarray:
     """The sorted anchors whose windows are too many for one task. They steer the shuffle, never the result."""
-    loads = materialize(map_slices(rows, partial(_loads, window=window), "anchor long, load long", SLICE_BYTES))
+    placed = rows.withColumn("place", F.monotonically_increasing_id())
+    loads = materialize(map_slices(placed, partial(_loads, window=window), "anchor long, load long", SLICE_BYTES))
     total = loads.agg(F.sum("load")).first()[0] or 0
-    by_anchor = loads.where("anchor IS NOT NULL").groupBy("anchor").agg(F.sum("load").alias("load"))
+    by_anchor = loads.groupBy("anchor").agg(F.sum("load").alias("load"))
     busy = by_anchor.where(F.col("load") > max(BUSY_WINDOWS, total * BUSY_SHARE)).collect()
     return np.sort(np.array([row.anchor for row in busy], np.int64).view(np.uint64))
 
@@ -121,14 +125,15 @@ def _windows(part: pa.RecordBatch, window: int) -> _Windows:
 
 
 def _loads(part: pa.RecordBatch, window: int) -> Columns:
-    """The unsettled windows of each anchor that recurs in a slice, and under a null anchor all the others."""
+    """How many unsettled windows each anchor has in a slice.
+
+    A small load is rounded to ``LOAD_UNIT`` or to nothing, at odds that keep its mean. Few rows are left,
+    and an anchor that is light in each slice but stands in all of them still adds up to its weight.
+    """
     found = _windows(part, window)
     anchors, loads = np.unique(found.anchor[~found.settled], return_counts=True)
-    recurs = loads > _anchor_choices(window)
-    return {
-        "anchor": [*anchors[recurs].view(np.int64).tolist(), None],
-        "load": np.append(loads[recurs], loads[~recurs].sum()),
-    }
+    reported = combine(anchors, part["place"][0].as_py()) % np.uint64(LOAD_UNIT) < loads
+    return {"anchor": anchors[reported].view(np.int64), "load": np.maximum(loads[reported], LOAD_UNIT)}
 
 
 def _runs(part: pa.RecordBatch, window: int, busy: np.ndarray) -> Columns:

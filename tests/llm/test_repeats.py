@@ -3,8 +3,10 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from lintel.llm import repeats
+from lintel.llm.batches import map_slices
 from tests.llm.corpus import bag, prose
 
 
@@ -40,6 +42,24 @@ def test_matches_brute_force(documents, monkeypatch, window, busy_windows):
     assert all(a.end < b.start for row in found for a, b in zip(row.removed, row.removed[1:]))
 
 
+def test_a_passage_that_every_slice_holds_once_is_dealt_out(documents, monkeypatch):
+    made = {}
+
+    def recording(rows, compute, *options):
+        made[compute.func] = map_slices(rows, compute, *options)
+        return made[compute.func]
+
+    monkeypatch.setattr(repeats, "map_slices", recording)
+    monkeypatch.setattr(repeats, "SLICE_BYTES", 1)
+    rows = [(n, f"own{n} {prose('licence', 150)}") for n in range(600)]
+    found = repeats.remove_repeated_passages(documents(rows))
+    assert bag(found.select("n_removed").collect()) == {(0,): 1, (150,): 599}
+
+    # Routed by anchor alone, up to 38 windows of each of the 600 texts would meet in one place.
+    loads = made[repeats._runs].groupBy("route").agg(F.sum(F.size("hashes")).alias("load"))
+    assert loads.agg(F.max("load")).first()[0] < 2 * repeats.BUSY_WINDOWS
+
+
 def test_touching_windows_merge_and_the_layout_stays(documents):
     rows = [(1, "a b"), (2, "c d"), (3, "x\n\na b c d y\tz")]
     found = repeats.remove_repeated_passages(documents(rows), window=2).where("doc_id = 3").first()
