@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from lintel.llm.batches import Columns, map_slices
-from lintel.llm.page_lines import CONTAINERS, HEADINGS, Block, Line, read_lines
+from lintel.llm.page_lines import CONTAINERS, HEADINGS, STORY_WORDS, Block, Line, name_parts, read_lines
 
 # A line with this share of its text inside links is navigation, unless it is a paragraph or heading.
 LINK_SHARE = 0.7
@@ -27,11 +27,14 @@ HEADLINE_WEIGHT = 3
 # A headline may stand this many lines ahead of its article.
 HEADLINE_REACH = 3
 
-# Titles with which a part of a page announces that it is not the article.
-_FURNITURE_TITLE = re.compile(
-    r"(\d+ |reader |leave a )?(comments?|responses|reply|replies)( \(\d+\))?:?|advertisement|related (articles|posts)",
+# Titles of what follows an article, and all titles with which a part of a page announces that it is not the article.
+_CLOSING_TITLE = re.compile(
+    r"(\d+ |reader |leave a )(comments?|responses|reply|replies):?|comments( \(\d+\))?:?|related (articles|posts)",
     re.IGNORECASE,
 )
+_FURNITURE_TITLE = re.compile(
+    rf"{_CLOSING_TITLE.pattern}|(reader )?(comments?|responses|reply|replies)( \(\d+\))?:?|advertisement", re.IGNORECASE
+)
 
 
 def extract_main_text(pages: DataFrame, sigma: float = 1.0) -> DataFrame:
@@ -94,7 +97,7 @@ class _Page:
     def eligible_lines(self) -> np.ndarray:
         """The lines that the markup does not rule out as furniture, as navigation or as lying outside the article."""
         links = self._linked >= LINK_SHARE * self._sizes
-        eligible = ~self._inside(self._furniture())[self._block_of] & (self._prose | ~links)
+        eligible = ~self._inside(self._furniture())[self._block_of] & (self._prose | ~links) & ~self._closing_lines()
         for tag in ("main", "article"):
             declared = eligible & self._inside(self._tagged(tag))[self._block_of]
             # A page also calls its teasers and comments articles, so a headline elsewhere casts doubt on them.
@@ -136,8 +139,26 @@ class _Page:
         chars = self._totals(np.bincount(self._block_of, body_text, len(marked)))
         has_main, has_headline = (self._totals(self._tagged(tag)) > 0 for tag in ("main", "h1"))
         holds_story = self._tagged(*CONTAINERS) & has_headline & (chars > chars[0] / 2)
-        heads_article = self._inside(self._tagged("article", "main")) & (self._tagged("header") | has_headline)
-        return marked & ~(self._tagged("html", "body") | has_main | holds_story | heads_article)
+        articles, page = self._tagged("article"), self._tagged("html", "body")
+        named_story = np.array([not STORY_WORDS.isdisjoint(name_parts(block.css_class)) for block in self._blocks])
+        in_story = self._inside(articles | self._tagged("main") | named_story & ~page)
+        heads_article = in_story & (self._tagged("header") | has_headline)
+        # The articles inside the one with the headline are comments on it.
+        marked |= articles & self._inside(articles & has_headline)[[block.parent for block in self._blocks]]
+        return marked & ~(page | has_main | holds_story | heads_article)
+
+    def _closing_lines(self) -> np.ndarray:
+        """The lines under a heading such as "12 Comments", up to the next of its rank or the end of its element."""
+        # Blocks are numbered as they open, so a block and all those inside it have consecutive numbers.
+        n_blocks = self._totals(np.ones(len(self._blocks), int))
+        closing, rank, within = np.zeros(len(self.lines), bool), "", range(0)
+        for place, line in enumerate(self.lines):
+            tag, parent = self._blocks[line.block].tag, self._blocks[line.block].parent
+            if line.block not in within or tag in HEADINGS and tag <= rank:
+                closes = tag in HEADINGS and tag != "h1" and _CLOSING_TITLE.fullmatch(line.text)
+                rank, within = tag, range(parent, parent + n_blocks[parent]) if closes else range(0)
+            closing[place] = line.block in within
+        return closing
 
     def _containers(self) -> np.ndarray:
         """For each block, the nearest one around it that groups paragraphs rather than being one."""

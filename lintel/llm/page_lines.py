@@ -24,10 +24,13 @@ SILENT = frozenset(
 FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
 FURNITURE_ROLES = frozenset("alert alertdialog banner complementary contentinfo dialog menu navigation search".split())
 FURNITURE_WORDS = frozenset(
-    """ad ads advert advertisement advertising adverts banner breadcrumb breadcrumbs comment comments consent cookie
-    cookies disqus footer gdpr header masthead menu modal nav navbar navigation newsletter notice pagination popup
-    promo related replies reply share sharing sidebar signup social sponsor sponsored subscribe widget""".split()
+    """ad ads adsbygoogle advert advertisement advertising adverts banner breadcrumb breadcrumbs comment commentlist
+    comments consent cookie cookies disqus footer gdpr header masthead menu modal nav navbar navigation newsletter
+    notice pagination popup promo related replies reply respond share sharing sidebar signup social sponsor sponsored
+    subscribe widget""".split()
 )
+# Words in classes by which a page marks the article itself.
+STORY_WORDS = frozenset("article entry post story".split())
 
 # A start tag ends these open elements, if they are the innermost blocks.
 _IMPLIED_ENDS = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "td": {"td", "th"}, "th": {"td", "th"}}
@@ -36,6 +39,8 @@ _NAME_PART = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 # Class names that describe a state or a topic, as in "has-sidebar" or "tag-social", and not the element's job.
 _MODIFIER = re.compile(r"(?<!\S)(?:category|has|is|no|tag|with)[-_]\S*")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+# Python refuses to read numbers of thousands of digits. Eight are enough to lie beyond the last code point.
+_LONG_REFERENCE = re.compile("&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
 
 @dataclass
@@ -67,11 +72,16 @@ class _Open(NamedTuple):
 def read_lines(html: str) -> tuple[list[Line], list[Block]]:
     """The lines and the blocks of a page, both in page order. Broken markup is tolerated."""
     reader = _LineReader()
-    reader.feed(html)
+    reader.feed(_LONG_REFERENCE.sub(r"&#\1", html))
     reader.close()
     return reader.lines, reader.blocks
 
 
+def name_parts(names: str) -> set[str]:
+    """The words, in lower case, that say what an element with these class names or ids is for."""
+    return {part.lower() for part in _NAME_PART.findall(_MODIFIER.sub("", names))} if names else set()
+
+
 class _LineReader(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
@@ -92,14 +102,14 @@ class _LineReader(HTMLParser):
             return
 
         values, outer = {name: value or "" for name, value in attrs}, self._open[-1]
-        furniture = tag in FURNITURE_TAGS or _marks_furniture(values)
+        furniture = tag in FURNITURE_TAGS or bool(values) and _marks_furniture(tag, values)
         silent = outer.silent or tag in SILENT or "hidden" in values or bool(_INVISIBLE.search(values.get("style", "")))
         block = outer.block
         if tag in BLOCKS:
             block = len(self.blocks)
             role = values.get("role")
             name = role if role in ("main", "article") and tag in ("div", "section") else tag
-            self.blocks.append(Block(name, values.get("class", ""), outer.block, furniture and tag not in HEADINGS))
+            self.blocks.append(Block(name, values.get("class", ""), outer.block, furniture))
         elif furniture and not self._open_tags["pre"] and not self._open_tags["code"]:
             silent = True
         self._open.append(_Open(tag, block, silent, outer.linked or tag == "a" and "href" in values))
@@ -148,10 +158,11 @@ class _LineReader(HTMLParser):
         self._pieces, self._n_linked = [], 0
 
 
-def _marks_furniture(values: dict[str, str]) -> bool:
-    if values.get("role") in FURNITURE_ROLES:
+def _marks_furniture(tag: str, values: dict[str, str]) -> bool:
+    if tag in HEADINGS:
+        # A heading's id spells its own text, and pages call any heading a header.
+        return tag != "h1" and not FURNITURE_WORDS.isdisjoint(name_parts(values.get("class", "")) - {"header"})
+    if values.get("role") in FURNITURE_ROLES or values.get("aria-label", "").lower() in FURNITURE_WORDS:
         return True
-    if "class" not in values and "id" not in values:
-        return False
-    names = _MODIFIER.sub("", f"{values.get('class', '')} {values.get('id', '')}")
-    return not FURNITURE_WORDS.isdisjoint(part.lower() for part in _NAME_PART.findall(names))
+    names = " ".join(values[name] for name in ("class", "id", "itemprop") if name in values)
+    return not FURNITURE_WORDS.isdisjoint(name_parts(names))

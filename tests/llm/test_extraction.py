@@ -15,6 +15,7 @@ STORY = f"<h1>Headline</h1><p>{FIRST}</p><p>Short.</p><h2>Part two</h2><p>{SECON
 EXPECTED = f"Headline\n{FIRST}\nShort.\nPart two\n{SECOND}\nEnd."
 MENU = "<ul>" + "".join(f'<li><a href="/{n}">Topic {n}</a>' for n in range(6)) + "</ul>"
 REPLIES = "".join(f'<div><div><a href="/u">reader{n}</a></div><p>{prose(n + 9, 25)}</p></div>' for n in range(4))
+BODY = STORY.removeprefix("<h1>Headline</h1>")
 
 PAGES = {
     "semantic": f"<header><h1>Site</h1></header><nav>{MENU}</nav><article>{STORY}</article><aside>{FIRST}</aside>",
@@ -33,6 +34,16 @@ PAGES = {
     "teasers": f"<article>{STORY}</article><article><h3>Next</h3><p>{ASIDE}</p></article>",
     "hidden": f'<div role="main">{STORY}<p hidden>{FIRST}</p><script>"</p>"</script><![odd]><!-- <p>x --></div>',
     "unclosed": f"<title>Tab</title><article>{STORY.replace('</p>', '')}<a href='/cut",
+    "header of a post": f'<header><h1>Site</h1></header><div class="post"><header><h1>Headline</h1></header>{BODY}',
+    "named header": f'<div class="entry-header"><h1>Headline</h1></div><div class="entry-content">{BODY}</div>',
+    "header of the site": f'<body class="post"><header><h1>Site</h1></header><div>{STORY.replace("h1>", "h2>")}</div>',
+    "labelled replies": f'<article>{STORY}<div aria-label="Comments">{REPLIES}</div><div itemprop="comment">{ASIDE}',
+    "replies under a heading": f"<article>{STORY}<h3>4 Comments</h3>{REPLIES}<h4>reader</h4><p>{ASIDE}</article>",
+    "links under a heading": "<article>" + STORY.replace("<h2>", f"<h3>Related posts</h3><p>{ASIDE}</p><h2>"),
+    "links in a box": "<article>" + STORY.replace("<p>S", f"<div>{MENU}<h3>Related posts</h3>{ASIDE}</div><p>S"),
+    "nested replies": f"<article>{STORY}<section><article><p>{prose(4, 900)}</p></article></section></article>",
+    "nested story": f"<article><article>{STORY}</article></article>",
+    "named headings": "<article>" + STORY.replace("<h2>", "<h2 id=menu class=header>") + "<h3 class=share>Tell</h3>",
 }
 
 
@@ -46,6 +57,11 @@ def test_inline_markup_references_and_white_space():
     assert main_text(page) == "Fish & chips, see €5 <b>\none\ntwo"
 
 
+def test_character_references_of_any_length_are_read():
+    nines, zeros = "9" * 5_000, "0" * 5_000
+    assert main_text(f"<p title='&#{nines};'>a&#{nines};b&#{zeros}99;&#{zeros};") == "a\ufffdbc\ufffd"
+
+
 def test_smoothing_and_clustering():
     assert smooth(np.full(3, 2.0), 1.0) == pytest.approx([2, 2, 2])
     assert smooth(np.eye(9)[4], 1.0)[3:6] == pytest.approx([0.242, 0.399, 0.242], abs=1e-3)
@@ -57,7 +73,7 @@ MARKUP = [f"<{end}{tag}>" for tag in TAGS for end in ("", "/")]
 
 
 @settings(deadline=None, max_examples=500)
-@given(st.lists(st.sampled_from([*MARKUP, *["text", ASIDE] * 6, "<", "&"])))
+@given(st.lists(st.sampled_from([*MARKUP, *["text", ASIDE] * 6, "<h2>Comments</h2>", "<", "&"])))
 def test_any_markup_gives_trimmed_lines(pieces):
     text = main_text("".join(pieces))
     assert not text or all(line and line == line.strip() for line in text.split("\n"))
