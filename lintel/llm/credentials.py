@@ -87,5 +87,5 @@ def _known_shapes(text: str) -> Iterator[Span]:
 def _hard_values(text: str, guesser: Guesser, min_bits: float) -> Iterator[Span]:
     for match in _CONTEXT.finditer(text):
         value = match[match.lastindex]
-        if not _REFERENCE.match(value) and guesser.bits(value) >= min_bits:
+        if not _REFERENCE.match(value) and guesser.is_hard(value, min_bits):
             yield Span("credential", *match.span(match.lastindex))

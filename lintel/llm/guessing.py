@@ -71,12 +71,19 @@ class Guesser:
         """The binary logarithm of the guesses that ``value`` takes."""
         return sum(segment.bits + SEGMENT_BITS for segment in self.cheapest_cut(value))
 
-    def cheapest_cut(self, value: str) -> list[Segment]:
-        """The segments that cover ``value`` at the least total cost, found in time linear in its length."""
+    def is_hard(self, value: str, min_bits: float) -> bool:
+        """Whether ``value`` takes at least ``2 ** min_bits`` guesses. An empty value never does."""
+        return self.cheapest_cut(value, below=min_bits) is None
+
+    def cheapest_cut(self, value: str, below: float = inf) -> list[Segment] | None:
+        """The segments that cover ``value`` at the least total cost, or None if that is not ``below`` so many bits.
+
+        The time is linear in the length. Costs only rise, so the search ends once every partial cut is too dear.
+        """
         per_character = brute_force_bits(value)
-        costs: list[float] = [0.0] + [inf] * len(value)
+        costs: list[float] = [0.0] + [below] * len(value)
         last: list[Segment | None] = [None] * (len(value) + 1)
-        brute_start = 0
+        brute_start = reached = 0
         for start, segments in enumerate(self.patterns(value)):
             # Brute force costs the same for every character, so only its best start so far matters.
             if costs[start] < costs[brute_start] + (start - brute_start) * per_character:
@@ -86,6 +93,9 @@ class Guesser:
                 cost = costs[segment.start] + segment.bits + SEGMENT_BITS
                 if cost < costs[segment.end]:
                     costs[segment.end], last[segment.end] = cost, segment
+                    reached = max(reached, segment.end)
+            if reached == start:
+                return None
 
         cut, end = [], len(value)
         while end:

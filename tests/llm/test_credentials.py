@@ -43,6 +43,14 @@ def test_no_cut_is_cheaper(value):
         return min((bits + SEGMENT_BITS + cheapest(end) for end, bits in options), default=0)
 
     assert GUESSER.bits(value) == pytest.approx(cheapest(0))
+    assert GUESSER.is_hard(value, cheapest(0) - 0.01) == bool(value) and not GUESSER.is_hard(value, cheapest(0) + 0.01)
+
+
+def test_a_long_value_is_priced_only_until_it_is_known_to_be_hard(monkeypatch):
+    places = GUESSER.patterns(HEX * 10)
+    assert not GUESSER.is_hard("x" * 2_000, 32) and GUESSER.is_hard("x" * 2_000 + HEX, 32)
+    monkeypatch.setattr(GUESSER, "patterns", lambda value: places)
+    assert GUESSER.is_hard(HEX * 10, 32) and len(list(places)) > len(HEX) * 9
 
 
 def test_scan_finds_shapes_and_hard_values(documents):
