@@ -9,8 +9,6 @@ elsewhere, 1 for a term that never occurs without the entity. All counts come fr
 from __future__ import annotations
 
 import re
-from bisect import bisect_left
-from collections import defaultdict
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from functools import partial
@@ -42,14 +40,13 @@ class Policy:
     """What to protect, and how strictly. Words are given with A-Z in lower case.
 
     The protected entities are all identifiers and the words in ``protected``. A term occurs with an entity
-    when it stands within ``context`` words of it. It is revealing when it does so in at least ``min_texts``
+    when it stands anywhere in the same text. It is revealing when it does so in at least ``min_texts``
     different texts and its disclosure is ``max_disclosure`` or more. ``broader`` maps a term to a more
     general one, such as a town to its region; numbers are generalised by masking their last digits.
     """
 
     max_disclosure: float = 0.9
     min_texts: int = 2
-    context: int = 50
     protected: frozenset[str] = frozenset()
     broader: Mapping[str, str] = field(default_factory=dict)
 
@@ -109,34 +106,50 @@ def _sanitized(docs: DataFrame, policy: Policy) -> DataFrame:
 def _revealing_terms(docs: DataFrame, policy: Policy) -> DataFrame:
     """For the hash (``version``) of each text that has any, its revealing ``terms``, one to a line."""
     texts = id_and_text(docs).select("text", F.xxhash64("text").alias("version"))
-    mentions = materialize(
-        map_slices(texts, partial(_mentions, policy=policy), "version long, entity string, terms array<string>")
-        .groupBy("version", F.xxhash64("entity").alias("entity"))
-        .agg(F.count("*").alias("copies"), F.first("terms").alias("terms"))
+    holders = materialize(
+        map_slices(texts, partial(_holders, policy=policy), "version long, entities array<string>, terms array<string>")
+        .groupBy("version")
+        .agg(F.count("*").alias("copies"), F.first("entities").alias("entities"), F.first("terms").alias("terms"))
     )
-    nearby = mentions.select("version", "entity", "copies", F.explode("terms").alias("term"))
-    together = materialize(
-        nearby.groupBy("entity", "term")
-        .agg(F.sum("copies").alias("n_both"), F.count("*").alias("n_texts"))
-        .where(F.col("n_texts") >= policy.min_texts)
-    )
-    entities = mentions.groupBy("entity").agg(F.sum("copies").alias("n_entity"))
-    terms = document_frequencies(docs, partial(_all_terms, policy=policy)).where(F.col("n_docs") >= policy.min_texts)
-    # Stored, or the next join would count the corpus's terms once to find its frequent keys and once more to run.
-    counted = materialize(salted_join(together, terms, "term"))
-
-    information = F.ln(docs.count() / F.col("n_entity"))
+    mentions = materialize(_mentions(holders))
+    # Stored, or the next join would count the corpus's terms once to measure them and once more to run.
+    terms = materialize(document_frequencies(docs, partial(_all_terms, policy=policy)))
+
+    # As n_both <= n_entity, a commoner term than this cannot be revealing. Rounding up allows for inexact powers.
+    n_rows = docs.count()
+    entity_rarity = n_rows / F.col("n_entity")
+    rare_enough = F.col("n_docs") <= F.ceil(F.col("n_entity") * entity_rarity ** (1 - policy.max_disclosure))
+    # A text's commonest entity has the loosest bound, which rules out most terms before any are paired.
+    loosest = holders.join(mentions.groupBy("version").agg(F.max("n_entity").alias("n_entity")), "version")
+    held = loosest.select("version", "copies", "n_entity", F.explode("terms").alias("term"))
+    rare = lookup_join(held, terms, "term").where(rare_enough).drop("n_entity")
+    candidates = materialize(rare.join(mentions, "version").where(rare_enough))
+
+    information = F.ln(entity_rarity)
     mutual_information = information + F.ln(F.col("n_both") / F.col("n_docs"))
     pair = F.xxhash64("entity", "term").alias("pair")
     revealing = (
-        salted_join(counted, entities, "entity")
+        candidates.groupBy(pair, "n_entity", "n_docs")
+        .agg(F.sum("copies").alias("n_both"), F.count("*").alias("n_texts"))
+        .where(F.col("n_texts") >= policy.min_texts)
         .where(F.try_divide(mutual_information, information) >= policy.max_disclosure)
-        .select(pair)
+        .select("pair")
     )
-    found = lookup_join(nearby.select("version", "term", pair), materialize(revealing), "pair")
+    found = lookup_join(candidates.select("version", "term", pair), materialize(revealing), "pair")
     return found.groupBy("version").agg(F.array_join(F.collect_set("term"), "\n").alias("terms"))
 
 
+def _mentions(holders: DataFrame) -> DataFrame:
+    """Each ``version`` with each ``entity`` in it, and ``n_entity``, the number of rows that hold the entity.
+
+    Entities that stand in the very same texts are revealed by the same terms. They become one, named by a hash
+    of those texts, so that a long list of addresses does not pair each of them with each of its names.
+    """
+    named = holders.select("version", "copies", F.explode("entities").alias("name"))
+    entities = named.groupBy("name").agg(F.bit_xor("version").alias("entity"), F.sum("copies").alias("n_entity"))
+    return salted_join(named, entities, "name").select("version", "entity", "n_entity").distinct()
+
+
 def _all_terms(texts: pa.Array, policy: Policy) -> tuple[pa.Array, np.ndarray]:
     """The words of the texts together with their more general forms, and the text of each."""
     words, rows = folded_words(texts)
@@ -170,21 +183,19 @@ def _read(text: str, policy: Policy) -> tuple[list[Span], list[tuple[int, int, s
     return entities, [entry for entry in words if entry[2] not in policy.protected]
 
 
-def _mentions(part: pa.RecordBatch, policy: Policy) -> Columns:
-    """A row for each text and entity in it, with the distinct terms in the entity's contexts."""
-    found: dict[tuple[int, str], set[str]] = defaultdict(set)
+def _holders(part: pa.RecordBatch, policy: Policy) -> Columns:
+    """A row for each text that holds an entity, with all its distinct entities and terms."""
+    rows, names, terms = [], [], []
     for row in _rows_to_scan(part["text"], policy):
         text = part["text"][row].as_py()
         entities, words = _read(text, policy)
-        for kind, start, end in entities:
-            place = bisect_left(words, (start,))
-            near = words[max(place - policy.context, 0) : place + policy.context]
-            found[row, canonical(kind, text[start:end])].update(*(policy.ladder(word) for *_, word in near))
-    return {
-        "version": part["version"].to_numpy()[[row for row, _ in found]],
-        "entity": [entity for _, entity in found],
-        "terms": [sorted(terms) for terms in found.values()],
-    }
+        if entities:
+            # The words inside entities count too, as they do in the document frequencies.
+            spellings = {word for *_, word in words}.union(_WORD.findall(text.encode().lower().decode()))
+            rows.append(row)
+            names.append(sorted({canonical(kind, text[start:end]) for kind, start, end in entities}))
+            terms.append(sorted({term for word in spellings for term in policy.ladder(word)}))
+    return {"version": part["version"].to_numpy()[rows], "entities": names, "terms": terms}
 
 
 def _sanitize_text(text: str, revealing: set[str], policy: Policy) -> tuple[list[Span], str | None]:

@@ -62,3 +62,21 @@ def test_revealing_terms_are_generalised_or_removed(documents):
     spans = {row.text: row.spans for row in found}
     assert spans[expected[0][1]] == [("term", 4, 11), ("term", 15, 23), ("term", 30, 34), ("email", 44, 58)]
     assert spans[expected[-1][1]] == [("phone", 2, 19), ("card", 21, 40), ("protected", 46, 50)]
+
+
+def test_a_name_reveals_an_address_from_anywhere_in_the_text(documents):
+    def letter(name, gap, address):
+        return f"{name} {'tea ' * gap}{address}"
+
+    clean = ["tea and rain"] * 200
+    texts, expected = [], []
+    # One name is never near its address, and the other in only three texts of ten.
+    for name, gaps in (("Zorblat", [300, 400]), ("Quillon", [1, 2, 3, *range(500, 507)])):
+        texts += [letter(name, gap, f"{name[0]}@example.org") for gap in gaps]
+        expected += [letter("[removed]", gap, "[email]") for gap in gaps]
+    # Standing inside the address is no evidence against a name.
+    texts += [letter("Vexmoor" if gap < 2 else "rain", gap, "vexmoor@example.org") for gap in range(10)]
+    expected += [letter("[removed]" if gap < 2 else "rain", gap, "[email]") for gap in range(10)]
+
+    found = find_personal_data(documents(list(enumerate(texts + clean)))).collect()
+    assert bag((row.doc_id, row.text) for row in found) == bag(enumerate(expected + clean))
