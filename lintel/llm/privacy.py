@@ -40,13 +40,14 @@ class Policy:
     """What to protect, and how strictly. Words are given with A-Z in lower case.
 
     The protected entities are all identifiers and the words in ``protected``. A term occurs with an entity
-    when it stands anywhere in the same text. It is revealing when it does so in at least ``min_texts``
-    different texts and its disclosure is ``max_disclosure`` or more. ``broader`` maps a term to a more
+    when it stands anywhere in the same text, and is revealing when its disclosure is ``max_disclosure`` or more.
+    So an entity of a single text is revealed by all words that hardly any other text has. To spare those, raise
+    ``min_texts``, the number of different texts that must hold both. ``broader`` maps a term to a more
     general one, such as a town to its region; numbers are generalised by masking their last digits.
     """
 
     max_disclosure: float = 0.9
-    min_texts: int = 2
+    min_texts: int = 1
     protected: frozenset[str] = frozenset()
     broader: Mapping[str, str] = field(default_factory=dict)
 

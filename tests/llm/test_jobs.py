@@ -83,14 +83,14 @@ def test_span_reports_count_and_digest_only_the_fixed_shapes(spark, frame, tmp_p
 
 
 def test_each_stage_of_the_pipeline_takes_effect(spark, documents, frame, tmp_path):
-    # The insult and the address are made up for the test.
+    # The insult, the name and the address are made up for the test.
     original, item = invent_words("original", 200), prose("item", 15)
     clean = [(n, prose(n, 40)) for n in range(90)]
     clean += [(200, " ".join(original)), (201, None), (None, prose("no id", 30))]
-    clean += [(202, prose("long", 20_000))]
+    clean += [(202, prose("long", 20_000)), (203, "write to us")]
     toxic = [(n, f"{prose(n, 30)} you nitwit") for n in range(100, 130)] + [(None, "nitwit, you nitwit")]
     copies = [(300, " ".join(original)), (301, edited(original, 1, 2)), (302, ""), clean[0], clean[-2]]
-    leaked, private = [(400, f"{prose(400, 30)} {item}")], [(500, "write to jo@example.org")]
+    leaked, private = [(400, f"{prose(400, 30)} {item}")], [(500, "write to Zorblat jo@example.org")]
     docs = documents(clean + toxic + copies + leaked + private).selectExpr("*", "bigint(length(text)) AS n_chars")
     docs.write.parquet(table_path(tmp_path, "documents"))
     frame(SCHEMAS["labels"], [(n, 1, int(n >= 100)) for n in range(130)]).write.parquet(table_path(tmp_path, "labels"))
@@ -101,7 +101,7 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, documents, frame, tmp_pa
         "toxicity": clean + copies + leaked + private,
         "near_dedup": clean + leaked + private,
         "decontamination": clean + private,
-        "pii": [*clean, (500, "write to [email]")],
+        "pii": [*clean, (500, "write to [removed] [email]")],
     }
     for stage, rows in expected.items():
         kept = Store(spark, str(tmp_path / "out")).read(stage)

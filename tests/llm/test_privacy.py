@@ -49,10 +49,11 @@ def test_revealing_terms_are_generalised_or_removed(documents):
     expected = [(n, f"Ask [removed] of county, born 198#, on {topic}: [email]") for n, topic in enumerate(topics)]
     clean = [(n, f"ask one of westwick, born 1983, on {topics[n % 4]}") for n in range(10, 70)]
     clean += [(70, None), (71, ""), (None, "no id"), (72, "version 1.2.3.400"), (73, "long " * 50_000)]
-    # Copies of one text, and a single mention, are no evidence against the words in them.
+    clean += [(n, "😀 has tea at noon") for n in range(90, 100)]
+    # In copies of one text, and beside a single mention, only the words that are rare elsewhere are revealing.
     for doc_id in (80, 80, 81, 82):
         rows.append((doc_id, "Quillon at 10.0.0.1"))
-        expected.append((doc_id, "Quillon at [ip]"))
+        expected.append((doc_id, "[removed] at [ip]"))
     rows += [(None, "😀 +1 (555) 010-0199, 4111 1111 1111 1111, has Gout")]
     expected += [(None, "😀 [phone], [card], has [protected]")]
 
@@ -80,3 +81,14 @@ def test_a_name_reveals_an_address_from_anywhere_in_the_text(documents):
 
     found = find_personal_data(documents(list(enumerate(texts + clean)))).collect()
     assert bag((row.doc_id, row.text) for row in found) == bag(enumerate(expected + clean))
+
+
+def test_an_identifier_of_a_single_text_is_protected_too(documents):
+    clean = [(n, "ask at noon") for n in range(2, 50)]
+    docs = documents([(0, "ask Zorblat at jo@example.org"), *[(1, "Quillon at 10.0.0.1")] * 2, *clean])
+
+    def changed(policy):
+        return bag((row.doc_id, row.text) for row in find_personal_data(docs, policy).collect() if row.spans)
+
+    assert changed(Policy()) == bag([(0, "ask [removed] at [email]"), *[(1, "[removed] at [ip]")] * 2])
+    assert changed(Policy(min_texts=2)) == bag([(0, "ask Zorblat at [email]"), *[(1, "Quillon at [ip]")] * 2])
