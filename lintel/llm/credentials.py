@@ -7,6 +7,7 @@ the corpus itself, which makes ordinary words cheap in whatever languages it is
 
 from __future__ import annotations
 
+import json
 import re
 from collections.abc import Iterator
 
@@ -15,15 +16,23 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lintel.frames import small_frame
 from lintel.llm.batches import Columns, id_and_text, map_slices
-from lintel.llm.guessing import Guesser
-from lintel.llm.selection import top_rows
+from lintel.llm.guessing import Guesser, spellings
 from lintel.llm.spans import SPANS, Span, in_order, rewrite, rows_matching
 from lintel.llm.vocabulary import document_frequencies, folded_words
+from lintel.llm.words import FOLDED_PATTERN
+from lintel.operators.joins import lookup_join
+from lintel.sources.scratch import materialize
 
 SHAPE_KINDS = ("assign", "access", "hex")
 KINDS = (*SHAPE_KINDS, "credential")
 
+LONGEST_WORD = 20
+# A value has dozens of spellings per character, so they are listed for about this many characters at a time.
+PIECE_SIZE = 2**12
+
+_WORD = re.compile(FOLDED_PATTERN)
 _ASSIGN = re.compile(r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""")
 _ACCESS = re.compile("AKIA[A-Z0-9]{12,}")
 _HEX = re.compile("[0-9a-f]{32,}")
@@ -43,7 +52,7 @@ _REFERENCE = re.compile(r"\$[A-Z_]+$|\$[{(]|\{\{|%\(|<[\w -]+>$|[a-z_]+(\.[a-z_]
 _WORTH_A_SCAN = f"(?i:{_NAMES}|bearer )|://[^ /]+@|AKIA|[0-9a-f]{{32}}"
 
 
-def find_secrets(docs: DataFrame, min_bits: float = 32.0, dictionary_size: int = 30_000) -> DataFrame:
+def find_secrets(docs: DataFrame, min_bits: float = 32.0) -> DataFrame:
     """Each input row's ``doc_id``, the ``spans`` of its secrets by start, and its ``redacted`` text if it has any.
 
     The kinds are 'assign' (a credential's name with a value of 8 or more characters), 'access' (an access key
@@ -52,30 +61,85 @@ def find_secrets(docs: DataFrame, min_bits: float = 32.0, dictionary_size: int =
 
     Null and empty texts have no spans. Repeated rows get repeated results.
     """
-    guesser = Guesser(common_words(docs, dictionary_size))
+    texts = id_and_text(docs).withColumn("version", F.xxhash64("text"))
+    with_ranks = lookup_join(texts, materialize(_words_in_values(texts)), "version", "left")
 
     def scan(part: pa.RecordBatch) -> Columns:
         spans, redacted = [[]] * len(part), [None] * len(part)
         for row in rows_matching(part["text"], _WORTH_A_SCAN):
             text = part["text"][row].as_py()
+            guesser = Guesser(ranks=json.loads(part["ranks"][row].as_py() or "{}"))
             if found := in_order([*_known_shapes(text), *_hard_values(text, guesser, min_bits)], KINDS):
                 spans[row], redacted[row] = found, rewrite(text, ((span, "[secret]") for span in found))
         return {"doc_id": part["doc_id"], "spans": spans, "redacted": redacted}
 
-    return map_slices(id_and_text(docs), scan, f"doc_id long, {SPANS}, redacted string")
+    return map_slices(with_ranks, scan, f"doc_id long, {SPANS}, redacted string")
 
 
-def common_words(docs: DataFrame, size: int) -> list[str]:
-    """The ``size`` words that most documents use, commonest first.
+def _words_in_values(texts: DataFrame) -> DataFrame:
+    """For the hash (``version``) of each text, the ``ranks`` of the corpus's words inside its values, as JSON."""
+    pieces = materialize(map_slices(texts, _value_pieces, "version long, text string"))
+    spelled = map_slices(pieces, _spelled, "version long, term string", PIECE_SIZE)
+    known = materialize(_ranked(texts, spelled.select("term").distinct()))
+    ranks = F.to_json(F.map_from_entries(F.collect_set(F.struct("term", "rank"))))
+    return lookup_join(spelled, known, "term").groupBy("version").agg(ranks.alias("ranks"))
 
-    Documents that may hold a secret have no say, or a much-copied secret would pass for a word.
-    """
 
-    def innocent_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-        return folded_words(texts.take(np.delete(np.arange(len(texts)), rows_matching(texts, _WORTH_A_SCAN))))
+def _ranked(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Each wanted ``term`` that the corpus uses, with its ``rank`` among all words by their number of documents.
 
-    words = document_frequencies(docs, innocent_words).where("length(term) BETWEEN 2 AND 20")
-    return [row.term for row in top_rows(words, F.col("n_docs").cast("double"), size, "term").collect()]
+    Equally common words are tried in any order, so they share their middle rank.
+    """
+    words = document_frequencies(docs, _innocent_words).where(F.length("term").between(2, LONGEST_WORD))
+    marked = words.join(wanted.withColumn("wanted", F.lit(True)), "term", "left")
+    counted = materialize(marked.select(F.when(F.col("wanted"), F.col("term")).alias("term"), "n_docs"))
+
+    # The number of different counts grows at most with the square root of the corpus.
+    ranks, n_commoner = [], 0
+    for n_docs, n_words in sorted(counted.groupBy("n_docs").count().collect(), reverse=True):
+        ranks.append((n_docs, n_commoner + (n_words + 1) // 2))
+        n_commoner += n_words
+    by_count = F.broadcast(small_frame(docs.sparkSession, ranks, "n_docs long, rank long"))
+    return counted.where("term IS NOT NULL").join(by_count, "n_docs").select("term", "rank")
+
+
+def _innocent_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The words of the texts apart from their possible secrets, and the text of each."""
+    suspects = rows_matching(texts, _WORTH_A_SCAN)
+    others = np.delete(np.arange(len(texts)), suspects)
+    blanked = pa.array([_without_values(text) for text in texts.take(suspects).to_pylist()], texts.type)
+    words, rows = folded_words(pa.concat_arrays([texts.take(others), blanked]))
+    return words, np.concatenate([others, suspects])[rows]
+
+
+def _without_values(text: str) -> str:
+    """The text without its possible secrets, wherever it repeats them, or a secret would pass for a word."""
+    values = [Span("assign", *match.span(2)) for match in _ASSIGN.finditer(text)]
+    values += [span for span in _known_shapes(text) if span.kind != "assign"] + list(_values(text))
+    if not values:
+        return text
+    folded = text.encode().lower().decode()
+    hidden = {word for _, start, end in values for word in _WORD.findall(folded, start, end)}
+    blanked = rewrite(folded, ((span, " ") for span in in_order(values, KINDS)))
+    return " ".join(word for word in _WORD.findall(blanked) if word not in hidden)
+
+
+def _value_pieces(part: pa.RecordBatch) -> Columns:
+    """The values of each text, in pieces that overlap so that every word lies wholly in one."""
+    rows, pieces = [], []
+    for row in rows_matching(part["text"], _WORTH_A_SCAN):
+        text = part["text"][row].as_py()
+        for _, start, end in _values(text):
+            for first in range(start, end, PIECE_SIZE):
+                rows.append(row)
+                pieces.append(text[first : min(first + PIECE_SIZE + LONGEST_WORD, end)])
+    return {"version": part["version"].to_numpy()[rows], "text": pieces}
+
+
+def _spelled(part: pa.RecordBatch) -> Columns:
+    terms = [list(filter(_WORD.fullmatch, spellings(piece, LONGEST_WORD))) for piece in part["text"].to_pylist()]
+    versions = np.repeat(part["version"].to_numpy(), list(map(len, terms)))
+    return {"version": versions, "term": [term for of_piece in terms for term in of_piece]}
 
 
 def _known_shapes(text: str) -> Iterator[Span]:
@@ -84,8 +148,11 @@ def _known_shapes(text: str) -> Iterator[Span]:
     yield from (Span("hex", *match.span()) for match in _HEX.finditer(text))
 
 
-def _hard_values(text: str, guesser: Guesser, min_bits: float) -> Iterator[Span]:
+def _values(text: str) -> Iterator[Span]:
     for match in _CONTEXT.finditer(text):
-        value = match[match.lastindex]
-        if not _REFERENCE.match(value) and guesser.is_hard(value, min_bits):
+        if not _REFERENCE.match(match[match.lastindex]):
             yield Span("credential", *match.span(match.lastindex))
+
+
+def _hard_values(text: str, guesser: Guesser, min_bits: float) -> Iterator[Span]:
+    return (span for span in _values(text) if guesser.is_hard(text[span.start : span.end], min_bits))

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import re
 import string
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Mapping
 from math import inf, log2
 from typing import NamedTuple
 
@@ -61,10 +61,14 @@ class Segment(NamedTuple):
 
 
 class Guesser:
-    """Prices strings for an attacker who tries ``words``, in their order, after the common values."""
+    """Prices strings for an attacker who tries ``words``, in their order, after the common values.
 
-    def __init__(self, words: Iterable[str] = ()):
+    ``ranks`` is an excerpt of a longer list that is tried next: some of its words, with their places in it from 1.
+    """
+
+    def __init__(self, words: Iterable[str] = (), ranks: Mapping[str, int] | None = None):
         self._ranks = {word: rank for rank, word in enumerate(dict.fromkeys([*COMMON_VALUES, *words]), 1)}
+        self._ranks = {word: len(self._ranks) + rank for word, rank in (ranks or {}).items()} | self._ranks
         self._longest = max(map(len, self._ranks))
 
     def bits(self, value: str) -> float:
@@ -128,6 +132,13 @@ class Guesser:
                     yield Segment("word", start, end + 1, bits + 1)
 
 
+def spellings(value: str, longest: int) -> set[str]:
+    """All words of up to ``longest`` characters that pricing ``value`` may look up."""
+    sizes = range(2, longest + 1)
+    lower = {value[start : start + size].lower() for size in sizes for start in range(len(value) - size + 1)}
+    return lower | {word.translate(LOOKALIKES) for word in lower}
+
+
 def brute_force_bits(value: str) -> float:
     """The bits per character of trying everything in the character classes that ``value`` uses."""
     used = set(value)

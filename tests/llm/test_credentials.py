@@ -75,3 +75,13 @@ def test_scan_finds_shapes_and_hard_values(documents):
     assert len(found) == len(rows)
     assert {row.doc_id: row.spans for row in found} == {None: [], **dict(enumerate(spans for _, spans in cases))}
     assert {row.redacted for row in found if row.doc_id in (0, 5, 6)} == {'😀 [secret]"', None, "the pwd is [secret]."}
+
+
+def test_every_word_of_every_document_is_in_the_dictionary(documents):
+    commoner = " ".join(f"w{n}" for n in range(31_000))
+    clean = [commoner, commoner, "a rare zyglomphax", "the secret is zyglomphax", "the secret is Zygl0mphax"]
+    clean += ["the secretary plays quorbiflex", "the token is quorbiflex"]
+    leaks = ["the pwd is j8zr3vqx1tn6, so type j8zr3vqx1tn6"] * 20
+    found = find_secrets(documents(list(enumerate(clean + leaks)))).collect()
+    expected = [None] * len(clean) + ["the pwd is [secret], so type j8zr3vqx1tn6"] * len(leaks)
+    assert {row.doc_id: row.redacted for row in found} == dict(enumerate(expected))
