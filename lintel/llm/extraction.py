@@ -3,7 +3,8 @@
 An article has much text per tag, and menus and link lists little. The ratios of a page's lines are smoothed
 with a Gaussian kernel and split into two clusters by a threshold. The lines of the upper cluster then select
 the content region: the element that holds most of their text. Taking the whole region keeps the headings
-and short paragraphs that a line-by-line decision would lose.
+and short paragraphs that a line-by-line decision would lose. Where the page declares an article, that is
+the region, and the threshold tells its text from the thin rows of links in it.
 """
 
 from __future__ import annotations
@@ -20,6 +21,8 @@ from lintel.llm.page_lines import CONTAINERS, HEADINGS, STORY_WORDS, Block, Line
 
 # A line with this share of its text inside links is navigation, unless it is a paragraph or heading.
 LINK_SHARE = 0.7
+# Inside an article, this share is enough for a line of the lower cluster, even for a paragraph.
+THIN_LINK_SHARE = 0.5
 # An element like the best one joins the region if it holds this share of that one's content.
 SIBLING_SHARE = 0.2
 # Content counts this many times where the page's headline stands.
@@ -35,6 +38,9 @@ _CLOSING_TITLE = re.compile(
 _FURNITURE_TITLE = re.compile(
     rf"{_CLOSING_TITLE.pattern}|(reader )?(comments?|responses|reply|replies)( \(\d+\))?:?|advertisement", re.IGNORECASE
 )
+# A row of links may open with a label, such as "Filed under:".
+_LABEL = re.compile(r"(?:\w+(?: \w+){0,2} ?: )?")
+_SENTENCE_END = re.compile(r"""[.:!?。！？]["'”’»)]?$""")
 
 
 def extract_main_text(pages: DataFrame, sigma: float = 1.0) -> DataFrame:
@@ -63,8 +69,11 @@ def main_text(html: str, sigma: float = 1.0) -> str:
         return ""
     ratios = np.array([max(len(line.text) - line.n_linked, 1) / max(line.n_tags, 1) for line in page.lines])
     # The root keeps one huge paragraph from being a cluster of its own.
-    smoothed = smooth(np.sqrt(ratios * eligible), sigma) * eligible
-    region = page.region_around(smoothed >= cluster_threshold(smoothed))
+    roots = np.sqrt(ratios * eligible)
+    smoothed = smooth(roots, sigma) * eligible
+    threshold = cluster_threshold(smoothed)
+    # Smoothing lifts any line beside a long paragraph, so a line is thin by its own ratio.
+    region = page.region_around(smoothed >= threshold, roots < threshold)
     return "\n".join(page.lines[place].text for place in np.flatnonzero(region & eligible))
 
 
@@ -106,7 +115,7 @@ class _Page:
                 eligible = declared
         return eligible
 
-    def region_around(self, content: np.ndarray) -> np.ndarray:
+    def region_around(self, content: np.ndarray, thin: np.ndarray) -> np.ndarray:
         """The lines of the element that the ``content`` lines favour, of elements like it, and its headline."""
         container_of = self._containers()[self._block_of]
         votes = np.bincount(container_of, self._sizes * content, len(self._blocks))
@@ -117,7 +126,9 @@ class _Page:
 
         chosen = np.arange(len(votes)) == article if article else self._alike(best, votes)
         region = self._inside(chosen)[self._block_of]
-        if not article:
+        if article:
+            region &= ~(thin & self._link_rows())
+        else:
             # Thin blocks before the first and after the last line of the text itself are left out.
             loose = self._blocks[best].tag in ("html", "body")
             own = np.flatnonzero(region & (content | chosen[container_of] & (self._prose | (not loose))))
@@ -127,6 +138,14 @@ class _Page:
             region[ahead[self._headlines[ahead]][-1:]] = True
         return region
 
+    def _link_rows(self) -> np.ndarray:
+        """The lines that are mostly links after any label, and neither sentences, headings, list items nor cells."""
+        label_sizes = np.array([_LABEL.match(line.text).end() for line in self.lines])
+        linked = (self._linked > 0) & (self._linked >= THIN_LINK_SHARE * (self._sizes - label_sizes))
+        sentences = np.array([bool(_SENTENCE_END.search(line.text[-2:])) for line in self.lines])
+        plain = self._tagged("p", *CONTAINERS - {"td"})
+        return linked & ~sentences & plain[self._block_of]
+
     def _furniture(self) -> np.ndarray:
         """The blocks that are marked or titled as furniture, unless they wrap the article or hold its headline."""
         marked = np.array([block.furniture for block in self._blocks])

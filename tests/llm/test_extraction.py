@@ -52,6 +52,18 @@ def test_the_article_is_found(shape):
     assert main_text(PAGES[shape]) == EXPECTED
 
 
+@pytest.mark.parametrize("label", ["", "Filed under: ", "Share on "])
+def test_thin_rows_of_links_are_trimmed_inside_an_article(label):
+    links = ", ".join(f'<a href="/{name}">{name}</a>' for name in ("chirper", "mail", "pinboard"))
+    row = f"<p>{label}{links}</p>"
+    assert main_text(f"<article>{row}{STORY.replace('<h2>', row + '<h2>')}{row}</article>") == EXPECTED
+
+
+def test_sentences_and_headings_with_links_stay_in_an_article():
+    more = "<h2><a href=x>Sources</a></h2><p>See <a href=y>the full report</a>.</p>"
+    assert main_text(f"<article>{STORY}{more}</article>") == f"{EXPECTED}\nSources\nSee the full report."
+
+
 def test_inline_markup_references_and_white_space():
     page = "<article><p> Fish\n &amp;&nbsp;<b>ch</b>ips, <a href=x>see</a> &#8364;5 &lt;b&gt; <ul><li>one<li>two</ul>"
     assert main_text(page) == "Fish & chips, see €5 <b>\none\ntwo"
