@@ -15,7 +15,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from lintel.explain import completion, prompts
-from lintel.explain.endpoints import HttpEndpoint, send_request
+from lintel.explain.endpoints import HttpEndpoint, RecordedEndpoint, send_request
 from lintel.explain.validation import validate_json
 from lintel.functions.text import WHITE_SPACE
 from lintel.models.features import Encoder, Feature
@@ -243,3 +243,14 @@ def test_the_live_job_answers_offline_without_a_key(spark, odd_dir, monkeypatch)
     expected = {i: ("blocked", None) if blocked[i] else ("offline", stock[i]) for i in blocked.index}
     replies = explanation.complete_prompts_live(spark, odd_dir).collect()
     assert {row.request_id: (row.source, row.reply_text) for row in replies} == expected
+
+
+def test_recorded_answers_are_joined_once_however_many_calls_there_are(frame, store):
+    body = json.dumps({"choices": [{"message": {"content": "ok"}}]})
+    schema = "request_id bigint, temperature double, http_status int, body_text string"
+    endpoint = RecordedEndpoint(frame(schema, [(n, 0.0, 200, body) for n in range(0, 30, 2)]))
+    requests = frame(REQUESTS, [(n, "system", "user") for n in range(30)])
+    for _ in range(2):
+        replies = completion.store_replies(requests, "request_id", store, "replies", endpoint, calls_per_part=10)
+        assert [row.source for row in sorted(replies.collect())] == ["remote", "fallback"] * 15
+        assert len(store.versions("replies")) == 1
