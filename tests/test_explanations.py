@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 from lintel.explain import completion, prompts
 from lintel.explain.endpoints import HttpEndpoint, RecordedEndpoint, send_request
 from lintel.explain.validation import validate_json
+from lintel.functions import strict_json
+from lintel.functions.strict_json import strings_at, strings_under
 from lintel.functions.text import WHITE_SPACE
 from lintel.models.features import Encoder, Feature
 from lintel.models.linear import LinearModel
@@ -254,3 +256,13 @@ def test_recorded_answers_are_joined_once_however_many_calls_there_are(frame, st
         replies = completion.store_replies(requests, "request_id", store, "replies", endpoint, calls_per_part=10)
         assert [row.source for row in sorted(replies.collect())] == ["remote", "fallback"] * 15
         assert len(store.versions("replies")) == 1
+
+
+def test_plain_replies_need_no_parser_and_read_the_same(frame, monkeypatch):
+    plain = ['{"a":"x","b":""}', '{ "a" :\t"é, \U0001f3e0: {}",\r\n"b": " " }']
+    rest = ['{"a":"x","b":"\t"}', '{"a":"x","b":"y",}', '{"a":"x","b":"y"}}', r'{"a":"\"","b":"y"}', '{"b":"","a":""}']
+    texts = frame("t string", [(text,) for text in [*plain, *rest, None]])
+    both = texts.select(strings_under(texts.t, ["a", "b"]), strings_at(texts.t, [["a"], ["b"]])).collect()
+    assert all(quick == parsed for quick, parsed in both)
+    monkeypatch.setattr(strict_json, "strings_at", lambda *_: F.lit(None))
+    assert {row.t for row in validate_json(texts, "t", ["a", "b"]).where("status = 'pass'").collect()} == set(plain)
