@@ -94,3 +94,12 @@ def test_stored_indicator_columns_stay_distinct(spark, odd_dir, store):
     assert len({name.lower() for name in names}) == len(names)
     assert set(names[14:]) == set(legend.stored_as)
     assert {"Ash", "ash", "Ash ", " Ash", "A.sh"} <= set(legend.level)
+
+
+def test_only_the_columns_to_be_filled_are_binned(frame, monkeypatch):
+    gapped = [1.0, 2.0, float("nan"), 4.0, 9.0]
+    df = frame("id bigint, gapped double, sparse double", [(i, value, None) for i, value in enumerate(gapped)])
+    binned, of = [], cleaning.OrderStatistics.of
+    monkeypatch.setattr(cleaning.OrderStatistics, "of", lambda df, columns: binned.extend(columns) or of(df, columns))
+    assert rows(cleaning.impute_median(df).where("id = 2")) == [(2, 3.0, None)]
+    assert binned == ["gapped"]
